@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.graphs import modularity_communities, page_rank, shortest_paths
+from tripmart.operators.communities import modularity_communities
+from tripmart.operators.graphs import page_rank, shortest_paths
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.schemas import ROUTE
 from tripmart.scratch import materialize

@@ -22,25 +22,21 @@ def _dimensions(spark: SparkSession, data_dir: str) -> star.DimensionTables:
     return star.split_members(materialize(star.build_members(inputs.valid_rows(spark, data_dir))))
 
 
-def _star(spark: SparkSession, data_dir: str, *used: star.Dimension) -> tuple[DataFrame, star.DimensionTables]:
-    """The facts keyed by the ``used`` dimensions. No report needs ``trip_key``, so none is assigned."""
-    dimensions = _dimensions(spark, data_dir)
-    return star.lookup_keys(inputs.trips(spark, data_dir), {d: dimensions[d] for d in used}), dimensions
-
-
 def trips_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact with the names of its vendor and payment type."""
-    return summaries.trips_with_labels(*_star(spark, data_dir, star.VENDOR, star.PAYMENT_TYPE))
+    """Every fact with the names that its vendor and payment type keys lead to."""
+    dimensions = _dimensions(spark, data_dir)
+    facts = star.lookup_keys(inputs.trips(spark, data_dir), {d: dimensions[d] for d in (star.VENDOR, star.PAYMENT_TYPE)})
+    return summaries.trips_with_labels(facts, dimensions)
 
 
 def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean distance and mean total per vendor name."""
-    return summaries.vendor_summary(*_star(spark, data_dir, star.VENDOR))
+    return summaries.vendor_summary(inputs.trips(spark, data_dir))
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean total per payment type name."""
-    return summaries.payment_summary(*_star(spark, data_dir, star.PAYMENT_TYPE))
+    return summaries.payment_summary(inputs.trips(spark, data_dir))
 
 
 def fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +52,7 @@ def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts by every combination of month, vendor, payment type and pickup location."""
-    return summaries.star_cube(*_star(spark, data_dir, star.VENDOR, star.PAYMENT_TYPE, star.PICKUP_LOCATION))
+    return summaries.star_cube(inputs.trips(spark, data_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

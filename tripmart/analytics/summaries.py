@@ -1,6 +1,8 @@
-"""Summaries of the star schema. They take the fact table and, where they show names, its dimensions.
+"""Summaries of the star schema.
 
-Facts are aggregated by key first, and only the few resulting rows are joined to their names.
+Those that show names take either facts with their dimensions, or trips with business ids and no
+dimensions, which are then named by the standard rule. Rows are aggregated first, and only the few
+that result are named.
 """
 
 from collections.abc import Mapping
@@ -14,8 +16,14 @@ from tripmart.plans.star import PAYMENT_TYPE, PICKUP_LOCATION, VENDOR, Dimension
 from tripmart.schemas import MEASURES
 
 
-def with_names(facts: DataFrame, dimensions: DimensionTables, *wanted: Dimension) -> DataFrame:
+def _member(dimension: Dimension, dimensions: DimensionTables | None) -> str:
+    return dimension.key if dimensions else dimension.id
+
+
+def with_names(facts: DataFrame, dimensions: DimensionTables | None, *wanted: Dimension) -> DataFrame:
     """Add the name column of each wanted dimension. A key without a member gets a null name."""
+    if not dimensions:
+        return facts.withColumns({dimension.name: dimension.label(F.col(dimension.id)) for dimension in wanted})
     for dimension in wanted:
         facts = facts.join(dimensions[dimension].select(dimension.key, dimension.name), dimension.key, "left")
     return facts
@@ -26,21 +34,21 @@ def preview(facts: DataFrame, rows: int = 20) -> DataFrame:
     return facts.orderBy("trip_key").limit(rows)
 
 
-def trips_with_labels(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
+def trips_with_labels(facts: DataFrame, dimensions: DimensionTables | None = None) -> DataFrame:
     """Each fact's date and measures, with the names of its vendor and payment type."""
     named = with_names(facts, dimensions, VENDOR, PAYMENT_TYPE)
     return named.select("trip_date", VENDOR.name, PAYMENT_TYPE.name, *MEASURES)
 
 
 def summary_by_name(
-    facts: DataFrame, dimensions: DimensionTables, dimension: Dimension, means: Mapping[str, str]
+    facts: DataFrame, dimensions: DimensionTables | None, dimension: Dimension, means: Mapping[str, str]
 ) -> DataFrame:
     """Trips and the named means of measures per member name, busiest first. Members that share a name merge."""
-    per_key = facts.groupBy(dimension.key).agg(
+    per_member = facts.groupBy(_member(dimension, dimensions)).agg(
         F.count("*").alias("trips"), *(F.sum(measure).alias(measure) for measure in means.values())
     )
     return (
-        with_names(per_key, dimensions, dimension)
+        with_names(per_member, dimensions, dimension)
         .groupBy(dimension.name)
         .agg(
             F.sum("trips").alias("total_viajes"),
@@ -50,13 +58,13 @@ def summary_by_name(
     )
 
 
-def vendor_summary(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
+def vendor_summary(facts: DataFrame, dimensions: DimensionTables | None = None) -> DataFrame:
     """Trips, mean distance and mean total per vendor name."""
     means = {"distancia_promedio": "trip_distance", "monto_promedio": "total_amount"}
     return summary_by_name(facts, dimensions, VENDOR, means)
 
 
-def payment_summary(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
+def payment_summary(facts: DataFrame, dimensions: DimensionTables | None = None) -> DataFrame:
     """Trips and mean total per payment type name."""
     return summary_by_name(facts, dimensions, PAYMENT_TYPE, {"promedio_total": "total_amount"})
 
@@ -80,14 +88,14 @@ def dimension_counts(dimensions: DimensionTables) -> DataFrame:
     return row_counts({dimension.table: rows for dimension, rows in dimensions.items()}).toDF("tabla", "total")
 
 
-def star_cube(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
+def star_cube(facts: DataFrame, dimensions: DimensionTables | None = None) -> DataFrame:
     """Trips and measure sums for every subset of month, vendor, payment type and pickup location.
 
     An attribute outside the subset reads ``all``. The sixteen groupings are made from the finest
     one, so the facts themselves are not multiplied.
     """
     used = (VENDOR, PAYMENT_TYPE, PICKUP_LOCATION)
-    finest = facts.groupBy(F.trunc("trip_date", "month").alias("month"), *(d.key for d in used)).agg(
+    finest = facts.groupBy(F.trunc("trip_date", "month").alias("month"), *(_member(d, dimensions) for d in used)).agg(
         F.count("*").alias("trips"), *(F.sum(measure).alias(measure) for measure in MEASURES)
     )
     attributes = ["trip_month", *(dimension.name for dimension in used)]

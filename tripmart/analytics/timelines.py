@@ -56,19 +56,26 @@ def trips_in_progress(trips: DataFrame, year: int) -> DataFrame:
         .where(f"time < {end}")
         .groupBy(F.expr(f"greatest(time, {start}) AS time"))
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS starts"))
-        .selectExpr(
-            "time",
-            "change",
-            "change AS peak",
-            # A trip that ends exactly on the hour is carried into it but is not under way there.
-            f"if(pmod(time, {HOUR}) = 0, change, starts) AS joined",
-            f"cast(change AS decimal(18,0)) * ({HOUR} - pmod(time, {HOUR})) AS occupied",
-        )
     )
-    busy_hours = _sweep(_sweep(instants, MINUTE), HOUR)
-    hours = trips.sparkSession.range(start, end, HOUR, numPartitions=1).toDF("slot")
+    minutes = _sweep(
+        instants,
+        MINUTE,
+        "max(level) AS peak",
+        # A trip that ends exactly on the hour is carried into it but is not under way there.
+        f"sum(if(pmod(time, {HOUR}) = 0, change, starts)) AS joined",
+        f"sum(change * (slot + {MINUTE} - time)) AS occupied",
+    )
+    busy_hours = _sweep(
+        minutes.selectExpr("*", f"slot + {MINUTE} AS minute_end"),
+        HOUR,
+        "max(level - change + peak) AS peak",
+        "sum(joined) AS joined",
+        f"sum(occupied + cast(change AS decimal(18,0)) * (slot + {HOUR} - minute_end)) AS occupied",
+    )
     return (
-        hours.join(busy_hours, "slot", "left")
+        trips.sparkSession.range(start, end, HOUR, numPartitions=1)
+        .toDF("slot")
+        .join(busy_hours, "slot", "left")
         .selectExpr("*", "sum(change) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried")
         .fillna(0, ["carried", "joined", "occupied"])
         .select(
@@ -81,17 +88,13 @@ def trips_in_progress(trips: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _sweep(parts: DataFrame, length: int) -> DataFrame:
-    """Merge consecutive parts of the timeline into slots. ``peak`` is relative to the level at a part's start."""
+def _sweep(parts: DataFrame, length: int, *summaries: str) -> DataFrame:
+    """Merge parts of the timeline into slots. ``summaries`` may use ``level``, the change so far in the slot."""
     return (
         parts.withColumn("slot", slot_start(F.col("time"), length))
         .selectExpr("*", "sum(change) OVER (PARTITION BY slot ORDER BY time ROWS UNBOUNDED PRECEDING) AS level")
         .groupBy("slot")
-        .agg(
-            F.min("time").alias("time"),
-            F.expr("max(level - change + peak) AS peak"),
-            *(F.sum(name).alias(name) for name in ("change", "joined", "occupied")),
-        )
+        .agg(F.min("time").alias("time"), F.sum("change").alias("change"), *map(F.expr, summaries))
     )
 
 

@@ -6,9 +6,17 @@ right, not fast, and read the input tables as views under their own names.
 
 from importlib.resources import files
 
+_SHARED = "shared_relations"
+
+
+def checked_queries(package: str) -> list[str]:
+    """The names of the queries for which a package has a statement."""
+    names = (file.name.removesuffix(".sql") for file in files(package).joinpath("sql").iterdir())
+    return sorted(name for name in names if name != _SHARED)
+
 
 def statement(package: str, name: str) -> str:
     """The complete SQL for the query ``name`` of a package, with the relations that all statements share."""
-    shared = files("tripmart.plans").joinpath("sql", "shared_relations.sql").read_text(encoding="utf-8")
+    shared = files("tripmart.plans").joinpath("sql", f"{_SHARED}.sql").read_text(encoding="utf-8")
     query = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{query})"

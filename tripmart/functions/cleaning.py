@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def nearest_int(value: Column) -> Column:
-    """The nearest integer, halves to even. A plain cast would truncate 2.7 to 2."""
-    return F.rint(value).cast("int")
+    """A non-null number as the nearest integer, halves to even. A plain cast would truncate 2.7 to 2."""
+    return F.coalesce(F.rint(value).try_cast("int"), F.raise_error("a code does not fit int"))
 
 
 def two_places(value: Column) -> Column:
@@ -15,7 +15,7 @@ def two_places(value: Column) -> Column:
     Going through ten places first drops binary noise, so 1.005 and 1.0049999999999997 both give
     1.01. A value that does not fit, infinity included, fails the job.
     """
-    rounded = value.cast("decimal(28,10)").cast("decimal(20,2)")
+    rounded = value.try_cast("decimal(28,10)").cast("decimal(20,2)")
     return F.coalesce(rounded, F.raise_error("a measure does not fit decimal(20,2)"))
 
 

@@ -1,6 +1,7 @@
 """Models of demand at each pickup location: what comes next, and which locations are alike."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -93,4 +94,4 @@ def _best_k_means(profiles: DataFrame, clusters: int, restarts: int) -> KMeansMo
     def quality(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-    return max(run_together(profiles.sparkSession, fit, range(restarts)), key=quality)
+    return max(run_together(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts))), key=quality)

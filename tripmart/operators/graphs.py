@@ -1,28 +1,25 @@
 """Iterative algorithms on weighted graphs. Each step is a join and an aggregation on stored tables."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.scratch import materialize
 
 # An id outside the 32-bit range of real nodes.
 _JUMP_NODE = 2**40
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 10
 
 # A path is ranked by one number, cost * _HOP_BASE + hops, whose minimum needs no sorting aggregate.
 _HOP_BASE = 2**20
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of each ``node`` of the distinct directed edges (``source``, ``target``, ``weight``).
 
     Random jumps pass through one extra node, which makes every step a plain sparse product with no
     global sum; leaving that node out at the end gives the usual scores. The walk stops when one step
-    moves less than ``tolerance`` of the total score.
+    moves less than ``tolerance`` of the total score. ``edges`` is read several times.
     """
-    edges = materialize(edges)
     nodes = (
         edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (source, weight)")
         .groupBy("source")
@@ -71,6 +68,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not improved.isEmpty():
         extended = (
             improved.selectExpr("source", "target AS via", "length AS so_far")
+            # The join multiplies the rows, so even a small frontier is spread over all cores first.
+            .repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
             .join(legs.withColumnRenamed("source", "via"), "via")
             .where("source != target")
             .selectExpr("source", "target", "so_far + length AS length", "bigint(NULL) AS known")
@@ -82,104 +81,3 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
         improved = paths.where("improved")
     return paths.selectExpr("source", "target", f"length div {_HOP_BASE} AS cost", f"int(length % {_HOP_BASE}) AS hops")
-
-
-@dataclass(frozen=True)
-class _Grouping:
-    """Nodes with their ``community``, the best ``target`` for their ``unit`` and the ``gain`` of going there."""
-
-    nodes: DataFrame
-    modularity: float
-    total_gain: float
-    best_unit: int
-
-    def moved(self, chosen: Column) -> DataFrame:
-        community = F.when(chosen & (F.col("gain") > 0), F.col("target")).otherwise(F.col("community"))
-        return self.nodes.select("node", "degree", community.alias("community"))
-
-
-def modularity_communities(edges: DataFrame, tolerance: float = 0.0009) -> DataFrame:
-    """Each ``node`` of the undirected edges with its ``degree`` and the smallest node of its ``community``.
-
-    Single nodes, and then whole communities, move to the neighbouring community that raises the
-    modularity most, until all such moves of either kind together would gain no more than ``tolerance``.
-    Moves are made simultaneously. Where they spoil each other, ever fewer are tried, down to the best
-    one alone, so that the modularity rises with every step.
-    """
-    links = materialize(
-        edges.where("source != target")
-        .selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-        .groupBy("node", "other")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree"), F.min("node").alias("community")))
-    ends = nodes.agg(F.sum("degree")).first()[0]
-    if not ends:
-        return nodes
-
-    unit, settled_kinds, step = "node", 0, 0
-    while settled_kinds < 2:
-        grouping = _assess(links, nodes, unit, ends)
-        settled_kinds += 1
-        while grouping.total_gain > tolerance:
-            settled_kinds, step = 1, step + 1
-            grouping = _improve(links, grouping, unit, ends, step)
-        nodes = grouping.nodes.select("node", "degree", "community")
-        unit = "community" if unit == "node" else "node"
-
-    names = nodes.groupBy("community").agg(F.min("node").alias("name"))
-    return nodes.join(names, "community").selectExpr("node", "degree", "name AS community")
-
-
-def _improve(links: DataFrame, grouping: _Grouping, unit: str, ends: int, step: int) -> _Grouping:
-    draw = F.pmod(F.xxhash64("unit", F.lit(step)), F.lit(100))
-    for percent in (100, 40, 10, 0):
-        attempt = _assess(links, grouping.moved((draw < percent) | (F.col("unit") == grouping.best_unit)), unit, ends)
-        if attempt.modularity > grouping.modularity + grouping.total_gain * percent / 10_000:
-            break
-    return attempt
-
-
-def _assess(links: DataFrame, nodes: DataFrame, unit: str, ends: int) -> _Grouping:
-    """Find the modularity, and the best move of every node or of every community, as ``unit`` says.
-
-    A unit's affinity to a community is the weight between them less what chance would give; a move
-    gains the difference of two affinities. Founding a new community has affinity 0, and some
-    neighbouring community always offers a single node more, so that move needs no test.
-    """
-    inside_the_unit = "0" if unit == "node" else "if(target = community, weight, 0)"
-    assessed = materialize(
-        links.sparkSession.sql(
-            f"""
-            WITH pull AS (
-                SELECT own.{unit} AS unit, own.community, target, sum(if(is_link, weight, 0)) AS weight
-                FROM {{links}} AS link
-                JOIN {{nodes}} AS own USING (node)
-                JOIN {{nodes}} AS far ON far.node = link.other
-                LATERAL VIEW stack(2, far.community, true, own.community, false) AS target, is_link
-                GROUP BY ALL
-            ),
-            sizes AS (SELECT community AS target, sum(degree) AS size FROM {{nodes}} GROUP BY ALL),
-            units AS (SELECT {unit} AS unit, sum(degree) AS unit_size FROM {{nodes}} GROUP BY ALL),
-            affinities AS (
-                SELECT unit, target, target = community AS is_home,
-                       (weight - unit_size / {ends} * size) / {ends} AS contribution,
-                       2 * (weight - {inside_the_unit}
-                            - unit_size / {ends} * (size - if(target = community, unit_size, 0))) / {ends} AS affinity
-                FROM pull JOIN sizes USING (target) JOIN units USING (unit)
-            ),
-            best AS (
-                SELECT unit, max_by(target, struct(affinity, target)) AS target,
-                       max(affinity) - max(affinity) FILTER (WHERE is_home) AS gain,
-                       max(contribution) FILTER (WHERE is_home) AS contribution
-                FROM affinities GROUP BY unit
-            )
-            SELECT node, degree, community, best.*, degree / unit_size AS share
-            FROM {{nodes}} AS member JOIN best ON best.unit = member.{unit} JOIN units ON units.unit = best.unit
-            """,
-            links=links,
-            nodes=nodes,
-        )
-    )
-    totals = assessed.selectExpr("sum(contribution * share)", "sum(gain * share)", "max_by(unit, struct(gain, unit))")
-    return _Grouping(assessed, *totals.first())

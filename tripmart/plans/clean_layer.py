@@ -1,23 +1,28 @@
 """The clean layer of one dataset and year: staging, four dimensions and the fact table."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.constraints import require_not_null, require_unique
 from tripmart.plans import star
 from tripmart.plans.raw_layer import RawLayer
-from tripmart.plans.star import DIMENSIONS, Dimension
-from tripmart.plans.trips import stage_trips
+from tripmart.plans.star import DIMENSIONS, DimensionTables
+from tripmart.plans.trips import distinct_trips, hash_and_clean, valid_trips
 from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_REQUIRED, STAGING
 from tripmart.scratch import materialize
 from tripmart.session import run_together
 from tripmart.sources import catalog
 from tripmart.sources.journal import Journal
-from tripmart.sources.tables import DateClusteredTable, Table
+from tripmart.sources.tables import DateClusteredTable, Table, cluster_by_day
 
 log = logging.getLogger(__name__)
 
+# The fact columns that queries filter and join on, whose statistics the planner can use.
+_PLANNING_COLUMNS = ("trip_date", *(dimension.key for dimension in DIMENSIONS))
+
 
 class UnfinishedWork(RuntimeError):
     """A layer was asked for while the job that writes it had not ended."""
@@ -40,7 +45,7 @@ class CleanLayer:
         self.year = year
         self.staging = DateClusteredTable(**placed(f"stg_trip_{year}"), schema=STAGING)
         self.dimensions = {d: Table(**placed(d.table), schema=d.schema()) for d in DIMENSIONS}
-        self.fact = DateClusteredTable(**placed("fact_trip"), schema=FACT, defaults=FACT_DEFAULTS, preclustered=True)
+        self.fact = DateClusteredTable(**placed("fact_trip"), schema=FACT, defaults=FACT_DEFAULTS)
         self._journal = Journal(spark, f"{folder}/_journal")
 
     @property
@@ -52,15 +57,17 @@ class CleanLayer:
         """Whether the last build ran to its end."""
         return "fact" in self._journal.read().get("finished", [])
 
-    def read_dimensions(self) -> dict[Dimension, DataFrame]:
+    def read_dimensions(self) -> DimensionTables:
         """The rows of the four stored dimensions."""
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
+    def read_staging(self) -> DataFrame:
+        """The staged trips of a complete build."""
+        return self._read_complete(self.staging)
+
     def read_facts(self) -> DataFrame:
-        """The stored facts of a complete build."""
-        if not self.is_complete():
-            raise UnfinishedWork(f"{self.namespace} has no complete build")
-        return self.fact.read()
+        """The facts of a complete build."""
+        return self._read_complete(self.fact)
 
     def read_trips(self) -> DataFrame:
         """The stored facts with business ids in place of keys, as reports and models take them."""
@@ -80,25 +87,39 @@ class CleanLayer:
 
     def write_staging(self, raw_rows: DataFrame) -> None:
         """Replace the staging table, and check that no hash repeats."""
-        self.staging.replace(stage_trips(raw_rows))
+        trips = cluster_by_day(distinct_trips(valid_trips(raw_rows)), "tpep_pickup_datetime")
+        self.staging.replace(hash_and_clean(trips))
         require_unique(self.staging.read(), ["trip_hash"], self.staging.name)
 
     def write_dimensions(self, staged: DataFrame) -> None:
         """Replace the four dimension tables, unless a key or id repeats or anything is null."""
         members = materialize(star.build_members(staged))
-        require_not_null(members, members.columns, "a dimension")
-        require_unique(members, ["dimension", "member_key"], "a dimension")
-        require_unique(members, ["dimension", "member_id"], "a dimension")
-        run_together(self.spark, lambda d: self.dimensions[d].replace(d.rows(members)), DIMENSIONS)
-
-    def write_fact(self, staged: DataFrame) -> None:
-        """Replace the fact table, keyed by the stored dimensions; check it and collect its statistics."""
-        self.fact.replace(star.build_facts(staged, self.read_dimensions(), self.year))
-        facts = self.fact.read()
-        require_not_null(facts, FACT_REQUIRED, self.fact.name)
-        require_unique(facts, ["trip_key"], self.fact.name)
-        catalog.collect_statistics(self.spark, self.fact.name, FACT.names)
-        log.info("%s holds %d rows", self.fact.name, catalog.analyzed_rows(self.spark, self.fact.name))
+        run_together(
+            self.spark,
+            partial(require_not_null, members, members.columns, "a dimension"),
+            partial(require_unique, members, ["dimension", "member_key"], "a dimension"),
+            partial(require_unique, members, ["dimension", "member_id"], "a dimension"),
+        )
+        run_together(self.spark, *(partial(table.replace, d.rows(members)) for d, table in self.dimensions.items()))
+
+    def write_fact(
+        self, staged: DataFrame, dimensions: DimensionTables, analyzed: Sequence[str] = _PLANNING_COLUMNS
+    ) -> None:
+        """Replace the fact table, check it, and collect its size and the statistics of the ``analyzed`` columns."""
+        self.fact.replace(star.build_facts(staged, dimensions, self.year))
+        facts, name = self.fact.read(), self.fact.name
+        run_together(
+            self.spark,
+            partial(catalog.collect_statistics, self.spark, name, analyzed),
+            partial(require_unique, facts, ["trip_key"], name),
+            partial(require_not_null, facts, FACT_REQUIRED, name),
+        )
+        log.info("%s holds %d rows", name, catalog.analyzed_rows(self.spark, name))
+
+    def _read_complete(self, table: Table) -> DataFrame:
+        if not self.is_complete():
+            raise UnfinishedWork(f"{self.namespace} has no complete build")
+        return table.read()
 
     def _build(self, raw: RawLayer, resume: bool) -> int:
         if unfinished := raw.unfinished_months(self.year):
@@ -110,7 +131,7 @@ class CleanLayer:
         steps = {
             "staging": lambda: self.write_staging(raw.read(self.year)),
             "dimensions": lambda: self.write_dimensions(self.staging.read()),
-            "fact": lambda: self.write_fact(self.staging.read()),
+            "fact": lambda: self.write_fact(self.staging.read(), self.read_dimensions()),
         }
         self._journal.write({"raw_loads": loads, "finished": finished})
         for name, step in steps.items():

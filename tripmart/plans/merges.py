@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.conform import union_all
+from tripmart.operators.conform import conform, union_all
 from tripmart.operators.constraints import require_unique
 from tripmart.operators.copies import count_copies
 from tripmart.plans import star
@@ -17,7 +18,7 @@ from tripmart.schemas import FACT, FACT_DEFAULTS, INT, LONG, RIDE, STAGED_MEASUR
 from tripmart.scratch import materialize
 from tripmart.session import run_together
 from tripmart.sources.journal import Journal
-from tripmart.sources.tables import DateClusteredTable, Table
+from tripmart.sources.tables import DateClusteredTable, Table, cluster_by_day
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def merge_into_staging(staging: DateClusteredTable, raw: DataFrame) -> StagingMe
     groups = with_trip_hash(count_copies(trip_values(valid_trips(raw))))
     new = materialize(groups.join(staging.read_months(months).select("trip_hash"), "trip_hash", "left_anti"))
     inserted, repeated = new.selectExpr("count(*)", "coalesce(sum(copies - 1), 0)").first()
-    staging.append(clean_trips(new, keep=["trip_hash"]))
+    staging.append(clean_trips(cluster_by_day(new, "tpep_pickup_datetime"), keep=["trip_hash"]))
 
     counts = StagingMerge(offered, invalid, offered - invalid - inserted - repeated, inserted, repeated)
     log.info("merged into %s: %s", staging.path, counts)
@@ -75,11 +76,12 @@ class CurrentTrips:
             .selectExpr(*self._KEY, f"{version} AS newest", f"if(revision = 0, {version}, NULL) AS original")
         )
         months = [month for (month,) in offered.select(F.month("trip_date")).distinct().collect()]
-        self.table.replace_partitions(
+        merged = (
             union_all([self.table.read_months(months), offered])
             .groupBy(*self._KEY)
             .agg(F.max("newest").alias("newest"), F.max("original").alias("original"))
         )
+        self.table.replace_partitions(cluster_by_day(merged, "trip_date"))
 
     def read(self) -> DataFrame:
         """One row per ride; ``status`` says whether revisions ``inserted``, ``updated`` or left it ``unchanged``."""
@@ -97,7 +99,7 @@ def upsert_dimensions(held: DimensionTables, trips: DataFrame, targets: Mapping[
     """Store ``upsert_members`` as four tables, which may be the held ones, and return all members."""
     members = materialize(star.upsert_members(star.stack_members(held), trips))
     require_unique(members, ["dimension", "member_id"], "a dimension")
-    run_together(trips.sparkSession, lambda d: targets[d].replace(d.rows(members)), list(targets))
+    run_together(trips.sparkSession, *(partial(table.replace, d.rows(members)) for d, table in targets.items()))
     return members
 
 
@@ -118,7 +120,6 @@ class FactHistory:
             columns(self.SCHEMA, appended_year=INT),
             partition_by=["appended_year"],
             defaults=FACT_DEFAULTS,
-            preclustered=True,
         )
         self._journal = Journal(spark, f"{path}/_journal")
 
@@ -126,8 +127,8 @@ class FactHistory:
         """Store the archived facts as they are, nulls and repeats included."""
         if self._journal.read():
             raise ValueError(f"{self.table.path} already has appended years")
-        by_month = archive.withColumn("trip_month", F.month("trip_date")).hint("rebalance", "trip_month")
-        self.table.replace_partitions(by_month.withColumn("appended_year", F.lit(self._ARCHIVED)))
+        archived = conform(archive, self.table.schema, {**FACT_DEFAULTS, "appended_year": self._ARCHIVED})
+        self.table.replace_partitions(cluster_by_day(archived, "trip_date"))
 
     def append_year(self, staged: DataFrame, dimensions: DimensionTables, year: int) -> bool:
         """Append a year's facts with keys above all stored ones; false if it was appended already."""

@@ -14,7 +14,6 @@ from tripmart.functions.clock import month_period
 from tripmart.functions.exact import exact_sum
 from tripmart.operators.conform import union_all
 from tripmart.plans import contents, inputs, merges, star
-from tripmart.plans.clean_layer import CleanLayer
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
 from tripmart.plans.warehouse import THIRDS_OF_A_YEAR, Warehouse
@@ -25,7 +24,7 @@ from tripmart.sources import catalog
 from tripmart.sources.csv_files import scan_export, sink_csv
 from tripmart.sources.database import Database, scan_jdbc, sink_jdbc
 from tripmart.sources.monthly import ALL_MONTHS
-from tripmart.sources.tables import Table
+from tripmart.sources.tables import DateClusteredTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -100,24 +99,23 @@ def star_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write, check and analyse the fact table, and return it."""
-    return _stored_star(spark, data_dir).fact.read()
+    return _stored_facts(spark, data_dir).read()
 
 
 def _fact_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(inputs.staged(spark, data_dir).selectExpr(*star.FACT_INPUTS))
 
 
-def _stored_star(spark: SparkSession, data_dir: str) -> CleanLayer:
+def _stored_facts(spark: SparkSession, data_dir: str, **options) -> DateClusteredTable:
     clean = inputs.empty_warehouse(spark).clean(DATASET, YEAR)
     staged = _fact_inputs(spark, data_dir)
-    clean.write_dimensions(staged)
-    clean.write_fact(staged)
-    return clean
+    clean.write_fact(staged, star.split_members(materialize(star.build_members(staged))), **options)
+    return clean.fact
 
 
 def write_date_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by date, read each month back as a period of its own, and total its days."""
-    fact = _stored_star(spark, data_dir).fact
+    fact = _stored_facts(spark, data_dir)
     periods = (month_period(YEAR, month) for month in ALL_MONTHS)
     return (
         union_all(
@@ -131,7 +129,7 @@ def write_date_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that the catalog keeps for the fact table after its load."""
-    return catalog.table_statistics(spark, _stored_star(spark, data_dir).fact.name, FACT.names)
+    return catalog.table_statistics(spark, _stored_facts(spark, data_dir, analyzed=FACT.names).name, FACT.names)
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ class RawLayer:
         rows = self.table.read()
         return rows if year is None else rows.where(F.col("source_year") == year)
 
+    def read_deliveries(self, year: int | None = None) -> DataFrame:
+        """The stored rows with the ``file_name`` under which they were published."""
+        length = len(file_name(self.dataset, 2000, 1))
+        return self.read(year).withColumn("file_name", F.right("source_file_url", F.lit(length)))
+
     def loaded_at(self, year: int) -> dict[int, str]:
         """The time of load of each month that is both finished and still in storage."""
         stored = storage.child_names(self.spark, f"{self.table.path}/source_year={year}")

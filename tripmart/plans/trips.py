@@ -93,13 +93,18 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*keep, *cleaned_values().values())
 
 
+def hash_and_clean(distinct: DataFrame) -> DataFrame:
+    """The staging columns of ``distinct_trips``."""
+    return clean_trips(with_trip_hash(distinct), keep=["trip_hash"])
+
+
 def stage_trips(raw: DataFrame) -> DataFrame:
     """The staging table: one cleaned, hashed row per valid group of copies.
 
     Invalid rows leave before the only shuffle. Copies are compared by their fixed-width source
     values, so hashing and decimal rounding run once per trip, and only for the columns that are read.
     """
-    return clean_trips(with_trip_hash(distinct_trips(valid_trips(raw))), keep=["trip_hash"])
+    return hash_and_clean(distinct_trips(valid_trips(raw)))
 
 
 def fact_grain(staged: DataFrame, year: int) -> DataFrame:

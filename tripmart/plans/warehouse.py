@@ -48,6 +48,12 @@ class Warehouse:
         name = f"clean_{check_dataset(dataset)}_{year:d}"
         return CleanLayer(self.spark, f"{self.root}/{name}", f"{self.prefix}{name}", year)
 
+    def publish(self, dataset: str, year: int) -> None:
+        """Make stored tables visible to SQL in a session whose catalog does not know them yet."""
+        for table in (self.raw(dataset).table, *self.clean(dataset, year).tables.values()):
+            if not self.spark.catalog.tableExists(table.name):
+                table.publish()
+
     def load_raw(
         self, source: MonthlySource, dataset: str, year: int, months: Sequence[int], force: bool = False
     ) -> dict[int, int]:

@@ -91,6 +91,7 @@ def null_key_counts(staged: DataFrame, facts: DataFrame) -> DataFrame:
 
 def layer_inventory(warehouse: Warehouse, dataset: str, year: int) -> DataFrame:
     """The ``row_count`` of each stored raw month, and of each table that the catalog lists in the clean layer."""
+    warehouse.publish(dataset, year)
     spark, namespace = warehouse.spark, warehouse.clean(dataset, year).namespace
     month_name = F.format_string(f"{dataset}_tripdata_{year}_%02d", "source_month")
     months = warehouse.raw(dataset).read(year).groupBy("source_month").agg(F.count("*").alias("row_count"))

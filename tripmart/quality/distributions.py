@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.quantiles import MEDIAN, histogram, histogram_quantiles, value_range
 from tripmart.operators.running import running_totals
 from tripmart.schemas import FACT_MEASURE, RIDE, ROUTE
-from tripmart.scratch import materialize
+from tripmart.scratch import fits_broadcast, materialize
 
 DRIFT_MEASURES = ("trip_distance", "fare_amount", "trip_duration_minutes")
 
@@ -82,26 +82,21 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 5, deviations: int =
 def duration_limits(trips: DataFrame, deviations: float = 4.0, max_passes: int = 10) -> DataFrame:
     """Per pickup location, the durations left after repeatedly dropping those far from the mean.
 
-    What is left is always an interval, so a pass only needs each location's two bounds. Passes
-    aggregate a stored histogram of durations, and a location that lost nothing takes no further part.
+    What is left is always an interval, so a pass only needs each location's two bounds. Every pass
+    aggregates the same stored histogram of durations, and the trips are read once.
     """
     location = "pickup_location_id"
     durations = materialize(histogram(trips, [location], "trip_duration_minutes"))
     state = materialize(_describe_durations(durations, location).selectExpr("*", "kept_trips AS trips", "0 AS rounds"))
-
-    def is_far(minutes: str) -> str:
-        return f"abs({minutes} - mean_minutes) > {deviations} * deviation"
-
-    has_outliers = F.expr(f"min_minutes < max_minutes AND ({is_far('min_minutes')} OR {is_far('max_minutes')})")
+    # Every later state has the same rows and columns as this one, whose size is known.
+    strategy = "broadcast" if fits_broadcast(state) else "shuffle_hash"
     for _ in range(max_passes):
-        unsettled = state.where(has_outliers)
-        if unsettled.isEmpty():
-            break
-        kept = durations.join(unsettled, location).where(
-            f"trip_duration_minutes BETWEEN min_minutes AND max_minutes AND NOT {is_far('trip_duration_minutes')}"
+        kept = durations.join(state.withColumnRenamed("kept_trips", "kept_before").hint(strategy), location).where(
+            f"""trip_duration_minutes BETWEEN min_minutes AND max_minutes
+            AND (min_minutes = max_minutes OR abs(trip_duration_minutes - mean_minutes) <= {deviations} * deviation)"""
         )
-        trimmed = _describe_durations(kept.withColumn("rounds", F.col("rounds") + 1), location, "trips", "rounds")
-        state = materialize(state.where(~has_outliers).unionByName(trimmed))
+        state = _describe_durations(kept, location, "trips", "rounds", "kept_before")
+        state = state.withColumn("rounds", F.expr("rounds + int(kept_trips < kept_before)")).drop("kept_before")
     return state.select(location, "trips", "kept_trips", "min_minutes", "max_minutes", "mean_minutes", "rounds")
 
 

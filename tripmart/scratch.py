@@ -6,6 +6,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.sources import storage
+
+# Spark reads a result of this size in one task anyway. Saying so spares later steps their shuffles.
+_ONE_TASK_BYTES = 512 * 1024
+
+_BROADCAST_VALUES = 1_000_000
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -38,10 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return the stored rows.
 
     This cuts the lineage in a way that survives the loss of any executor, and later readers prune
-    columns. It is also the library's only road to a broadcast: the planner sees the measured size of
+    columns. It is also how small sides come to be broadcast: the planner sees the measured size of
     the files, broadcasts them if they are under ``spark.sql.autoBroadcastJoinThreshold``, and
     otherwise plans a shuffle join, whose hot keys adaptive execution splits.
     """
-    path = new_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    path = new_folder(spark, "step")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored.coalesce(1) if storage.size(spark, path) <= _ONE_TASK_BYTES else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored frame of fixed-width columns is small enough for a broadcast hint."""
+    return stored.count() * len(stored.columns) <= _BROADCAST_VALUES

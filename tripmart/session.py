@@ -47,8 +47,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def run_together(spark: SparkSession, action: Callable, items: Sequence) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit a few independent Spark actions at once, so that small jobs do not queue behind each other."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

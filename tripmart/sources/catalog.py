@@ -1,6 +1,7 @@
 """Publishing stored tables for SQL, and their statistics."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create a namespace at ``folder`` if it is absent; refuse one of that name that lies elsewhere."""
     location = storage.qualified(spark, folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION :folder", {"folder": location})
-    found = spark.catalog.getDatabase(quoted(namespace)).locationUri
+    found = unquote(spark.catalog.getDatabase(quoted(namespace)).locationUri)
     if storage.qualified(spark, found) != location:
         raise ValueError(f"namespace {namespace} belongs to {found}, not to {location}")
 

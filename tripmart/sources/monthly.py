@@ -1,7 +1,7 @@
 """Where monthly trip files come from.
 
 A source hands out rows in the publisher's own layout, one frame per layout, with two more columns:
-``file_name`` and ``source_file_url``. A source that knows revisions adds ``revision``.
+``file_name``, and a ``source_file_url`` that ends in it. A source that knows revisions adds ``revision``.
 """
 
 import re

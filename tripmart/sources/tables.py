@@ -82,20 +82,22 @@ class Table:
         self.publish()
 
 
+def cluster_by_day(df: DataFrame, time: str) -> DataFrame:
+    """Bring the rows of each day together. Spark splits a large day over many tasks and packs small ones."""
+    return df.withColumn("_day", F.col(time).cast("date")).hint("rebalance", "_day").drop("_day")
+
+
 class DateClusteredTable(Table):
     """A table of one year's trips that is cheap to read by ``trip_date``.
 
     It has a partition per calendar month, ``trip_month``, and its files are sorted by date so that
-    Parquet statistics skip the other days. Stray years cannot add partitions. Writes rebalance the
-    rows by month, which splits a large month over many tasks and keeps a small one in one file;
-    ``preclustered`` saves that shuffle when the rows always arrive grouped by date.
+    Parquet statistics skip the other days. Stray years cannot add partitions. A write does not
+    shuffle: rows that are not grouped by date yet should pass through ``cluster_by_day``, at the
+    point where they are narrowest, or every task will write a small file for every month.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, *, preclustered: bool = False, **options
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **options) -> None:
         super().__init__(spark, path, schema, **options)
-        self.preclustered = preclustered
         self.partition_by = (*self.partition_by, "trip_month")
         self._stored_schema = columns(schema, trip_month=INT)
 
@@ -109,7 +111,4 @@ class DateClusteredTable(Table):
         return self.read_months(months).where(in_period(F.col("trip_date"), start, end))
 
     def _arrange(self, df: DataFrame) -> DataFrame:
-        rows = df.withColumn("trip_month", F.month("trip_date"))
-        if not self.preclustered:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*self.partition_by, "trip_date")
+        return df.withColumn("trip_month", F.month("trip_date")).sortWithinPartitions(*self.partition_by, "trip_date")

@@ -1,5 +1,7 @@
 """Keeping the raw layer, staging and the star schema current from a stream of deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -99,9 +101,7 @@ class StarUpsert(BatchwiseJob):
         super().__init__(spark, root)
         self.year = year
         self.dimensions = {d: Table(spark, f"{root}/{d.table}", d.schema()) for d in DIMENSIONS}
-        self.fact = DateClusteredTable(
-            spark, f"{root}/fact_trip", columns(FACT, trip_hash=TEXT), defaults=FACT_DEFAULTS, preclustered=True
-        )
+        self.fact = DateClusteredTable(spark, f"{root}/fact_trip", columns(FACT, trip_hash=TEXT), defaults=FACT_DEFAULTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the new members and then the new facts. Both steps add only what is missing."""
@@ -110,11 +110,8 @@ class StarUpsert(BatchwiseJob):
         members = star.upsert_members(star.stack_members(self.read_dimensions()), staged)
         inserted = materialize(members.where("status = 'inserted'"))
         grown = {table for (table,) in inserted.select("dimension").distinct().collect()}
-        run_together(
-            self.spark,
-            lambda d: self.dimensions[d].append(d.rows(inserted)),
-            [d for d in DIMENSIONS if d.table in grown],
-        )
+        appends = (partial(table.append, d.rows(inserted)) for d, table in self.dimensions.items() if d.table in grown)
+        run_together(self.spark, *appends)
 
         trips = fact_grain(staged, self.year)
         months = [month for (month,) in trips.select(F.month("trip_date")).distinct().collect()]
