@@ -37,5 +37,5 @@ def _sorted_rows(table: pa.Table) -> zip:
 
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-9)
+        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted

@@ -141,10 +141,11 @@ def test_rank_ids_across_blocks(spark):
     assert rows(rank_ids(df, ["g"], "id", "key")) == expected
 
 
-def test_row_numbers_are_dense_repeatable_and_split_a_busy_day(spark):
-    records = [(date(2025, 1, 1) + timedelta(40 if n % 2 else n % 90), n) for n in range(2000)]
+@pytest.mark.parametrize("on_the_busy_day", [0, 1000])
+def test_row_numbers_are_dense_repeatable_and_assigned_in_small_blocks(spark, on_the_busy_day):
+    records = [(date(2025, 1, 1) + timedelta(40 if n < on_the_busy_day else n % 90), n) for n in range(2000)]
     results = [
-        number_rows(frame(spark, "day date, id int", order), "key", "day", ["id"], start=11, max_block_rows=100)
+        number_rows(frame(spark, "day date, id int", order), "key", "day", ["id"], "id", start=11, max_block_rows=100)
         for order in (records, records[::-1])
     ]
     numbered = rows(results[0], "key", "day", "id")

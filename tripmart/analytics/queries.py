@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.analytics import network, routes, summaries, timelines, trends
+from tripmart.functions.hashing import compact_hash
 from tripmart.operators.sampling import stratified_sample
 from tripmart.plans import inputs, star
 from tripmart.plans.inputs import BACKFILL, RECORDS, YEAR
@@ -130,6 +131,7 @@ def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one percent sample of the facts that covers every month and vendor."""
     shown = (*RIDE, "trip_distance", "total_amount")
-    facts = materialize(inputs.trips(spark, data_dir).selectExpr("month(trip_date) AS trip_month", *shown, "trip_hash"))
+    trips = fact_grain(inputs.staged(spark, data_dir, compact_hash), YEAR)
+    facts = materialize(trips.selectExpr("month(trip_date) AS trip_month", *shown, "trip_hash"))
     sample = stratified_sample(facts, ["trip_month", "vendor_id"], ["trip_hash"], Fraction(1, 100))
     return sample.drop("trip_hash").withColumnRenamed("stratum_rows", "stratum_trips")

@@ -22,3 +22,8 @@ def fingerprint(names: Sequence[str], seed: int = 0) -> Column:
     """
     parts = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)
     return F.expr(f"xxhash64({int(seed)}, {parts})")
+
+
+def compact_hash(names: Sequence[str]) -> Column:
+    """Two fingerprints as 16 bytes: as wide as ``row_hash``, for identities that no person has to read."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(fingerprint(names, seed)), 16, "0") for seed in (1, 2))))

@@ -25,7 +25,8 @@ def number_rows(
     df: DataFrame,
     name: str,
     day: str,
-    identity: Sequence[str],
+    order: Sequence[str],
+    identity: str,
     start: int = 1,
     max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
@@ -33,26 +34,29 @@ def number_rows(
 
     The rows are dealt into blocks of similar size that follow the calendar. A quiet day shares a
     block with its neighbours, and a busy day is spread over as many as it needs by a hash of the
-    ``identity`` columns, which must tell the rows apart. One task numbers each block and adds the
-    size of the blocks before it. The keys depend on the data alone, and the result is clustered by
-    date, ready to be written without another shuffle.
+    column ``identity``, which must tell the rows apart. One task numbers each block in ``order`` and
+    adds the size of the blocks before it. The keys depend on the data alone, and the result is
+    clustered by date, ready to be written without another shuffle.
 
-    ``df`` is read three times, twice for a few columns only, so it should be stored.
+    ``df`` is read up to three times, twice for two columns at most, so it should be stored.
     """
     rows_per_day = df.groupBy(day).agg(F.count("*").alias("_rows"))
     days = materialize(rows_per_day.withColumn("_before", _sum_before("_rows", day)))
-    total = days.agg(F.sum("_rows")).first()[0] or 0
+    total, busiest = days.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
     block_rows = min(max_block_rows, max(_MIN_BLOCK_ROWS, total // _MIN_BLOCKS + 1))
 
-    draw = f"if(_rows > {block_rows}, pmod(xxhash64({', '.join(map(quoted, identity))}), _rows), 0)"
-    blocked = df.join(days, day).withColumn("_block", F.expr(f"int((_before + {draw}) div {block_rows})"))
-    sizes = blocked.groupBy("_block").count()
-    offsets = materialize(sizes.select("_block", _sum_before("count", "_block").alias("_offset")))
+    if busiest <= block_rows:
+        whole_days = days.withColumn("_block", F.expr(f"int(_before div {block_rows})"))
+        blocked = df.join(whole_days.selectExpr("*", "min(_before) OVER (PARTITION BY _block) AS _offset"), day)
+    else:
+        draw = f"if(_rows > {block_rows}, pmod(xxhash64({quoted(identity)}), _rows), 0)"
+        dealt = df.join(days, day).withColumn("_block", F.expr(f"int((_before + {draw}) div {block_rows})"))
+        offsets = dealt.groupBy("_block").count().select("_block", _sum_before("count", "_block").alias("_offset"))
+        blocked = dealt.join(materialize(offsets), "_block")
 
-    place = f"row_number() OVER (PARTITION BY _block ORDER BY {', '.join(map(quoted, [day, *identity]))})"
+    place = f"row_number() OVER (PARTITION BY _block ORDER BY {', '.join(map(quoted, [day, *order]))})"
     return (
-        blocked.join(offsets, "_block")
-        .select(*df.columns, "_block", "_offset")
+        blocked.select(*df.columns, "_block", "_offset")
         .repartitionById(total // block_rows + 1, "_block")
         .withColumn(name, F.expr(f"{start - 1}L + _offset + {place}"))
         .drop("_block", "_offset")

@@ -1,7 +1,9 @@
 """The clean layer of one dataset and year: staging, four dimensions and the fact table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from enum import IntEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from tripmart.plans.raw_layer import RawLayer
 from tripmart.plans.star import DIMENSIONS, DimensionTables
 from tripmart.plans.trips import distinct_trips, hash_and_clean, valid_trips
 from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_REQUIRED, STAGING
-from tripmart.scratch import materialize
+from tripmart.scratch import materialize, scratch_scope
 from tripmart.session import run_together
 from tripmart.sources import catalog
 from tripmart.sources.journal import Journal
@@ -24,6 +26,12 @@ log = logging.getLogger(__name__)
 _PLANNING_COLUMNS = ("trip_date", *(dimension.key for dimension in DIMENSIONS))
 
 
+class _Step(IntEnum):
+    STAGING = 1
+    DIMENSIONS = 2
+    FACT = 3
+
+
 class UnfinishedWork(RuntimeError):
     """A layer was asked for while the job that writes it had not ended."""
 
@@ -55,7 +63,7 @@ class CleanLayer:
 
     def is_complete(self) -> bool:
         """Whether the last build ran to its end."""
-        return "fact" in self._journal.read().get("finished", [])
+        return self._finished_steps() == _Step.FACT
 
     def read_dimensions(self) -> DimensionTables:
         """The rows of the four stored dimensions."""
@@ -75,7 +83,8 @@ class CleanLayer:
 
     def rebuild(self, raw: RawLayer) -> int:
         """Replace all six tables from the year's raw months, and return the number of facts."""
-        return self._build(raw, resume=False)
+        self._journal.write({"raw_loads": self._raw_loads(raw), "finished_steps": 0})
+        return self._finish(raw)
 
     def refresh(self, raw: RawLayer) -> int:
         """Reach the same state as ``rebuild``, skipping the steps already done from the same raw loads.
@@ -83,60 +92,73 @@ class CleanLayer:
         This finishes a build that stopped, does nothing to a current one, and starts over once any
         month was reloaded: late rows and copies let one file change any month and every later key.
         """
-        return self._build(raw, resume=True)
+        same_input = self._journal.read().get("raw_loads") == self._raw_loads(raw)
+        return self._finish(raw) if same_input else self.rebuild(raw)
 
     def write_staging(self, raw_rows: DataFrame) -> None:
         """Replace the staging table, and check that no hash repeats."""
-        trips = cluster_by_day(distinct_trips(valid_trips(raw_rows)), "tpep_pickup_datetime")
-        self.staging.replace(hash_and_clean(trips))
-        require_unique(self.staging.read(), ["trip_hash"], self.staging.name)
+        with self._step(_Step.STAGING):
+            trips = cluster_by_day(distinct_trips(valid_trips(raw_rows)), "tpep_pickup_datetime")
+            self.staging.replace(hash_and_clean(trips))
+            require_unique(self.staging.read(), ["trip_hash"], self.staging.name)
 
     def write_dimensions(self, staged: DataFrame) -> None:
-        """Replace the four dimension tables, unless a key or id repeats or anything is null."""
-        members = materialize(star.build_members(staged))
-        run_together(
-            self.spark,
-            partial(require_not_null, members, members.columns, "a dimension"),
-            partial(require_unique, members, ["dimension", "member_key"], "a dimension"),
-            partial(require_unique, members, ["dimension", "member_id"], "a dimension"),
-        )
-        run_together(self.spark, *(partial(table.replace, d.rows(members)) for d, table in self.dimensions.items()))
+        """Replace the four dimension tables, and check that no key or id repeats and nothing is null."""
+        with self._step(_Step.DIMENSIONS):
+            members = materialize(star.build_members(staged))
+            run_together(
+                self.spark,
+                *(partial(table.replace, d.rows(members)) for d, table in self.dimensions.items()),
+                partial(require_not_null, members, members.columns, "a dimension"),
+                partial(require_unique, members, ["dimension", "member_key"], "a dimension"),
+                partial(require_unique, members, ["dimension", "member_id"], "a dimension"),
+            )
 
     def write_fact(
         self, staged: DataFrame, dimensions: DimensionTables, analyzed: Sequence[str] = _PLANNING_COLUMNS
     ) -> None:
         """Replace the fact table, check it, and collect its size and the statistics of the ``analyzed`` columns."""
-        self.fact.replace(star.build_facts(staged, dimensions, self.year))
-        facts, name = self.fact.read(), self.fact.name
-        run_together(
-            self.spark,
-            partial(catalog.collect_statistics, self.spark, name, analyzed),
-            partial(require_unique, facts, ["trip_key"], name),
-            partial(require_not_null, facts, FACT_REQUIRED, name),
-        )
+        name = self.fact.name
+        with self._step(_Step.FACT):
+            self.fact.replace(star.build_facts(staged, dimensions, self.year))
+            facts = self.fact.read()
+            run_together(
+                self.spark,
+                partial(catalog.collect_statistics, self.spark, name, analyzed),
+                partial(require_unique, facts, ["trip_key"], name),
+                partial(require_not_null, facts, FACT_REQUIRED, name),
+            )
         log.info("%s holds %d rows", name, catalog.analyzed_rows(self.spark, name))
 
+    def _finish(self, raw: RawLayer) -> int:
+        if self._finished_steps() < _Step.STAGING:
+            self.write_staging(raw.read(self.year))
+        staged = self.staging.read()
+        if self._finished_steps() < _Step.DIMENSIONS:
+            self.write_dimensions(staged)
+        if self._finished_steps() < _Step.FACT:
+            self.write_fact(staged, self.read_dimensions())
+        return self.fact.read().count()
+
+    @contextmanager
+    def _step(self, step: _Step) -> Iterator[None]:
+        """Void this step and the later ones while it runs. It then counts only if all earlier ones do."""
+        progress, earlier = self._journal.read(), min(self._finished_steps(), step - 1)
+        self._journal.write(progress | {"finished_steps": earlier})
+        with scratch_scope(self.spark):
+            yield
+        if earlier == step - 1:
+            self._journal.write(progress | {"finished_steps": step})
+
+    def _finished_steps(self) -> int:
+        return self._journal.read().get("finished_steps", 0)
+
+    def _raw_loads(self, raw: RawLayer) -> dict[str, str]:
+        if unfinished := raw.unfinished_months(self.year):
+            raise UnfinishedWork(f"the raw load of months {unfinished} of {self.year} did not finish")
+        return {str(month): time for month, time in raw.loaded_at(self.year).items()}
+
     def _read_complete(self, table: Table) -> DataFrame:
         if not self.is_complete():
             raise UnfinishedWork(f"{self.namespace} has no complete build")
         return table.read()
-
-    def _build(self, raw: RawLayer, resume: bool) -> int:
-        if unfinished := raw.unfinished_months(self.year):
-            raise UnfinishedWork(f"the raw load of months {unfinished} of {self.year} did not finish")
-        loads = [list(load) for load in sorted(raw.loaded_at(self.year).items())]
-        progress = self._journal.read()
-        finished = progress["finished"] if resume and progress.get("raw_loads") == loads else []
-
-        steps = {
-            "staging": lambda: self.write_staging(raw.read(self.year)),
-            "dimensions": lambda: self.write_dimensions(self.staging.read()),
-            "fact": lambda: self.write_fact(self.staging.read(), self.read_dimensions()),
-        }
-        self._journal.write({"raw_loads": loads, "finished": finished})
-        for name, step in steps.items():
-            if name not in finished:
-                step()
-                finished.append(name)
-                self._journal.write({"raw_loads": loads, "finished": finished})
-        return self.fact.read().count()

@@ -9,10 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.functions.hashing import row_hash
 from tripmart.operators.conform import normalize_columns
 from tripmart.plans.passengers import HEADER, PASSENGER
 from tripmart.plans.star import DIMENSIONS, Dimension
-from tripmart.plans.trips import clean_trips, fact_grain, stage_trips, valid_trips
+from tripmart.plans.trips import RowHash, clean_trips, fact_grain, stage_trips, valid_trips
 from tripmart.plans.warehouse import Warehouse
 from tripmart.scratch import new_folder
 from tripmart.sources.csv_files import parse_csv_lines
@@ -46,9 +47,9 @@ def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(valid_trips(deliveries(spark, data_dir)))
 
 
-def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged(spark: SparkSession, data_dir: str, hashed_by: RowHash = row_hash) -> DataFrame:
     """The rows of the year's staging table."""
-    return stage_trips(deliveries(spark, data_dir))
+    return stage_trips(deliveries(spark, data_dir), hashed_by)
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.conform import conform, union_all
@@ -43,10 +43,17 @@ def merge_into_staging(staging: DateClusteredTable, raw: DataFrame) -> StagingMe
         F.count("*"), F.count_if(~valid), F.collect_set(F.when(valid, F.month("tpep_pickup_datetime")))
     ).first()
 
-    groups = with_trip_hash(count_copies(trip_values(valid_trips(raw))))
-    new = materialize(groups.join(staging.read_months(months).select("trip_hash"), "trip_hash", "left_anti"))
-    inserted, repeated = new.selectExpr("count(*)", "coalesce(sum(copies - 1), 0)").first()
-    staging.append(clean_trips(cluster_by_day(new, "tpep_pickup_datetime"), keep=["trip_hash"]))
+    inserted = repeated = 0
+    if months:
+        groups = with_trip_hash(count_copies(trip_values(valid_trips(raw))))
+        new = groups.join(staging.read_months(months), "trip_hash", "left_anti")
+        # Observed in the stage that writes, where Spark counts a task once however often it is retried.
+        written = Observation()
+        clustered = cluster_by_day(new, "tpep_pickup_datetime").observe(
+            written, F.count("*").alias("inserted"), F.sum(F.col("copies") - 1).alias("repeated")
+        )
+        staging.append(clean_trips(clustered, keep=["trip_hash"]))
+        inserted, repeated = (written.get.get(name) or 0 for name in ("inserted", "repeated"))
 
     counts = StagingMerge(offered, invalid, offered - invalid - inserted - repeated, inserted, repeated)
     log.info("merged into %s: %s", staging.path, counts)

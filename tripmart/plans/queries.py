@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_period
 from tripmart.functions.exact import exact_sum
+from tripmart.functions.hashing import fingerprint
+from tripmart.operators import copies, quantiles
 from tripmart.operators.conform import union_all
 from tripmart.plans import contents, inputs, merges, star
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
 from tripmart.plans.warehouse import THIRDS_OF_A_YEAR, Warehouse
-from tripmart.schemas import BOOLEAN, FACT, INT, LONG, SOURCE_VALUES, STAGING, TEXT, TOTAL, columns
+from tripmart.schemas import BOOLEAN, FACT, FACT_REQUIRED, INT, LONG, RIDE, SOURCE_MEASURES, SOURCE_VALUES, STAGING, TEXT, TOTAL, columns
 from tripmart.scratch import materialize, new_folder, runs_in_one_process
 from tripmart.session import small_frame
 from tripmart.sources import catalog
 from tripmart.sources.csv_files import scan_export, sink_csv
 from tripmart.sources.database import Database, scan_jdbc, sink_jdbc
-from tripmart.sources.monthly import ALL_MONTHS
+from tripmart.sources.monthly import ALL_MONTHS, file_name
 from tripmart.sources.tables import DateClusteredTable, Table
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,14 @@ def loaded_rows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, columns(source_year=INT, source_month=INT, row_count=LONG))
 
 
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the year's files into the landing zone and return the copies, which keep the published names."""
+    names = [file_name(DATASET, YEAR, month) for month in ALL_MONTHS]
+    published = inputs.table(spark, data_dir, RECORDS)
+    landed = inputs.empty_warehouse(spark).landing(inputs.source(spark, data_dir)).fetch(names)
+    return union_all([published.limit(0), *landed]).selectExpr(*published.columns)
+
+
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of all years under one schema, however their names, order and types drifted."""
     return inputs.deliveries(spark, data_dir, BACKFILL, RECORDS).selectExpr(*_ROW_OF_A_FILE)
@@ -83,6 +93,16 @@ def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(inputs.deliveries(spark, data_dir))
 
 
+def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows that pass staging's validity rule, copies included."""
+    return inputs.valid_rows(spark, data_dir)
+
+
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staged row per ride: of versions that differ, the one with the greatest total, then tip."""
+    return copies.dedup_by_key(inputs.staged(spark, data_dir), RIDE, prefer=["total_amount", "tip_amount"])
+
+
 def stg_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and check the staging table, and return it."""
     clean = inputs.empty_warehouse(spark).clean(DATASET, YEAR)
@@ -103,7 +123,7 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.staged(spark, data_dir).selectExpr(*star.FACT_INPUTS))
+    return materialize(inputs.staged(spark, data_dir, fingerprint).selectExpr(*star.FACT_INPUTS))
 
 
 def _stored_facts(spark: SparkSession, data_dir: str, **options) -> DateClusteredTable:
@@ -137,6 +157,12 @@ def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.clean_tables(inputs.built_warehouse(spark, data_dir).clean(DATASET, YEAR))
 
 
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and read its facts through the catalog, in the columns that show their grain."""
+    fact = inputs.built_warehouse(spark, data_dir).clean(DATASET, YEAR).fact
+    return spark.table(fact.name).selectExpr(*FACT_REQUIRED, "trip_distance", "total_amount", "trip_duration_minutes")
+
+
 def year_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the year in three loads, the last of which completes it and starts the clean build."""
     reports = inputs.empty_warehouse(spark).load_year(inputs.source(spark, data_dir), DATASET, YEAR)
@@ -192,7 +218,8 @@ def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = inputs.deliveries(spark, data_dir)
     rows = []
     for batch_no, months in enumerate(THIRDS_OF_A_YEAR, 1):
-        counts = merges.merge_into_staging(staging, deliveries.where(F.col("source_month").isin(*months)))
+        files = [file_name(DATASET, YEAR, month) for month in months]
+        counts = merges.merge_into_staging(staging, deliveries.where(F.col("file_name").isin(files)))
         rows.append((batch_no, *counts, staging.read().count()))
     schema = columns(batch_no=INT, **dict.fromkeys(merges.StagingMerge._fields, LONG), staging_rows=LONG)
     return small_frame(spark, rows, schema)
@@ -231,6 +258,12 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.passengers(spark, data_dir)
 
 
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips with missing passenger counts, distances and amounts filled with each column's median."""
+    rows = inputs.deliveries(spark, data_dir).selectExpr("file_name", *SOURCE_VALUES)
+    return quantiles.impute_median(rows, SOURCE_MEASURES)
+
+
 def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged trips as CSV and read the files back."""
     folder = new_folder(spark, "trips_csv")

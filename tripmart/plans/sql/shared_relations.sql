@@ -117,7 +117,10 @@ merged_members AS (
 ),
 -- The facts with the ids, keys and names of their members.
 facts AS (
-    SELECT row_number() OVER (ORDER BY pickup_datetime, trip_hash) AS trip_key,
+    SELECT row_number() OVER (
+               ORDER BY pickup_datetime, dropoff_datetime, vendor_id, payment_type_id, pickup_location_id,
+                        dropoff_location_id, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount
+           ) AS trip_key,
            staged.* REPLACE (
                trip_distance::DECIMAL(12, 2) AS trip_distance, fare_amount::DECIMAL(12, 2) AS fare_amount,
                tip_amount::DECIMAL(12, 2) AS tip_amount, tolls_amount::DECIMAL(12, 2) AS tolls_amount,

@@ -4,7 +4,7 @@ Every function takes rows with the twenty source values under their declared nam
 already turned into null, as deliveries and the raw layer have them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, reduce
 from operator import or_
 
@@ -18,6 +18,8 @@ from tripmart.functions.labels import UNKNOWN_PAYMENT
 from tripmart.operators.conform import conform
 from tripmart.schemas import AMOUNTS, FACT_MEASURE, MEASURES, SOURCE_VALUES, columns
 
+RowHash = Callable[[Sequence[str]], Column]
+
 LOCATION_FAULTS = ("bad_pickup_location", "bad_dropoff_location")
 
 
@@ -83,9 +85,9 @@ def distinct_trips(raw: DataFrame) -> DataFrame:
     return trip_values(raw).distinct()
 
 
-def with_trip_hash(values: DataFrame) -> DataFrame:
+def with_trip_hash(values: DataFrame, hashed_by: RowHash = row_hash) -> DataFrame:
     """Add ``trip_hash`` to rows of ``trip_values``."""
-    return values.withColumn("trip_hash", row_hash(SOURCE_VALUES))
+    return values.withColumn("trip_hash", hashed_by(SOURCE_VALUES))
 
 
 def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -93,18 +95,18 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*keep, *cleaned_values().values())
 
 
-def hash_and_clean(distinct: DataFrame) -> DataFrame:
+def hash_and_clean(distinct: DataFrame, hashed_by: RowHash = row_hash) -> DataFrame:
     """The staging columns of ``distinct_trips``."""
-    return clean_trips(with_trip_hash(distinct), keep=["trip_hash"])
+    return clean_trips(with_trip_hash(distinct, hashed_by), keep=["trip_hash"])
 
 
-def stage_trips(raw: DataFrame) -> DataFrame:
+def stage_trips(raw: DataFrame, hashed_by: RowHash = row_hash) -> DataFrame:
     """The staging table: one cleaned, hashed row per valid group of copies.
 
     Invalid rows leave before the only shuffle. Copies are compared by their fixed-width source
     values, so hashing and decimal rounding run once per trip, and only for the columns that are read.
     """
-    return hash_and_clean(distinct_trips(valid_trips(raw)))
+    return hash_and_clean(distinct_trips(valid_trips(raw)), hashed_by)
 
 
 def fact_grain(staged: DataFrame, year: int) -> DataFrame:

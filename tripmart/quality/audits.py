@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.analytics.summaries import preview, trips_with_labels
+from tripmart.analytics.summaries import trips_with_labels
 from tripmart.functions.cleaning import clean_money
 from tripmart.functions.exact import exact_sum
 from tripmart.operators.conform import union_all
@@ -21,6 +21,8 @@ from tripmart.sources.monthly import ALL_MONTHS
 
 log = logging.getLogger(__name__)
 
+_SHOWN_FACTS = 20
+
 # How many of a group's copies each stage holds, given the fate of the copy that is kept.
 _STAGES = {
     "raw": "copies",
@@ -112,10 +114,9 @@ def warehouse_acceptance(warehouse: Warehouse, dataset: str, year: int) -> DataF
     raw_months = sorted(row.table_name for row in inventory if row.layer == "raw")
     clean_rows = {row.table_name: row.row_count for row in inventory if row.layer == "clean"}
     facts = clean.fact.read()
-    if log.isEnabledFor(logging.INFO):
-        log.info("raw: %s; clean: %s", raw_months, sorted(clean_rows))
-        for sample in (preview(facts), trips_with_labels(preview(facts), clean.read_dimensions())):
-            log.info("some facts:\n%s", sample.toPandas().to_string(index=False))
+    log.info("raw: %s; clean: %s", raw_months, sorted(clean_rows))
+    for rows in (facts, trips_with_labels(facts, clean.read_dimensions())):
+        log.info("some facts:\n%s", "\n".join(map(str, rows.take(_SHOWN_FACTS))))
 
     checks = [
         ("namespaces", sum(spark.catalog.databaseExists(layer.namespace) for layer in (raw, clean)), 2),

@@ -86,45 +86,47 @@ def duration_limits(trips: DataFrame, deviations: float = 4.0, max_passes: int =
     aggregates the same stored histogram of durations, and the trips are read once.
     """
     location = "pickup_location_id"
-    durations = materialize(histogram(trips, [location], "trip_duration_minutes"))
-    state = materialize(_describe_durations(durations, location).selectExpr("*", "kept_trips AS trips", "0 AS rounds"))
+    hundredths = trips.selectExpr(location, "bigint(trip_duration_minutes * 100) AS x")
+    durations = materialize(histogram(hundredths, [location], "x"))
+    extent = ("sum(frequency) AS n", "min(x) AS low", "max(x) AS high")
+    state = materialize(
+        durations.groupBy(location)
+        .agg(*map(F.expr, extent))
+        .selectExpr("*", "n AS trips", "0 AS rounds", "0D AS mean", "double('infinity') AS deviation")
+    )
     # Every later state has the same rows and columns as this one, whose size is known.
     strategy = "broadcast" if fits_broadcast(state) else "shuffle_hash"
-    for _ in range(max_passes):
-        kept = durations.join(state.withColumnRenamed("kept_trips", "kept_before").hint(strategy), location).where(
-            f"""trip_duration_minutes BETWEEN min_minutes AND max_minutes
-            AND (min_minutes = max_minutes OR abs(trip_duration_minutes - mean_minutes) <= {deviations} * deviation)"""
-        )
-        state = _describe_durations(kept, location, "trips", "rounds", "kept_before")
-        state = state.withColumn("rounds", F.expr("rounds + int(kept_trips < kept_before)")).drop("kept_before")
-    return state.select(location, "trips", "kept_trips", "min_minutes", "max_minutes", "mean_minutes", "rounds")
-
-
-def _describe_durations(durations: DataFrame, *keys: str) -> DataFrame:
-    """Count, range, mean and sample deviation from exact sums in hundredths of a minute.
 
-    The squares are centred on the whole part of the mean before any float is involved, which avoids
-    the cancellation of the textbook formula.
-    """
-    return (
-        durations.selectExpr("*", "cast(trip_duration_minutes * 100 AS decimal(14,0)) AS x")
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(frequency) AS n"),
-            F.expr("sum(frequency * x) AS total"),
-            F.expr("sum(frequency * x * x) AS squares"),
-            F.expr("min(trip_duration_minutes) AS min_minutes"),
-            F.expr("max(trip_duration_minutes) AS max_minutes"),
-        )
-        .selectExpr("*", "total div n AS centre", "total % n AS rest")
-        .selectExpr(
-            *keys,
-            "n AS kept_trips",
-            "min_minutes",
-            "max_minutes",
-            "double(total) / (100 * n) AS mean_minutes",
-            "sqrt(try_divide(squares - centre * (total + rest) - pow(rest, 2) / n, n - 1)) / 100 AS deviation",
+    # The first pass drops nothing and only finds the moments, which are taken about the lower bound.
+    for _ in range(max_passes + 1):
+        state = (
+            durations.join(state.hint(strategy), location)
+            .where(f"x BETWEEN low AND high AND (low = high OR abs(x - mean) <= {deviations} * deviation)")
+            .groupBy(location, "trips", "rounds", F.expr("n AS n_before"), F.expr("low AS origin"))
+            .agg(
+                *map(F.expr, extent),
+                F.expr("sum(frequency * double(x - low)) AS total"),
+                F.expr("sum(frequency * double(x - low) * (x - low)) AS squares"),
+            )
+            .selectExpr(
+                location,
+                "n",
+                "low",
+                "high",
+                "trips",
+                "rounds + int(n < n_before) AS rounds",
+                "origin + total / n AS mean",
+                "sqrt(try_divide(abs(squares - total * total / n), n - 1)) AS deviation",
+            )
         )
+    return state.selectExpr(
+        location,
+        "trips",
+        "n AS kept_trips",
+        "cast(low * 0.01 AS decimal(12,2)) AS min_minutes",
+        "cast(high * 0.01 AS decimal(12,2)) AS max_minutes",
+        "mean / 100 AS mean_minutes",
+        "rounds",
     )
 
 

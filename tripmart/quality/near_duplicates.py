@@ -20,7 +20,7 @@ _PLANE = ("vendor_id", *ROUTE)
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 # Neighbours in time are sought within stretches of this many cells, which bounds every window.
-_CELLS_PER_STRETCH = 360
+_CELLS_PER_STRETCH = 120
 
 
 def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:

@@ -9,7 +9,7 @@ from tripmart.plans import inputs
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
 from tripmart.quality import audits, distributions, faults, near_duplicates, profiles, repeats, sketches
-from tripmart.schemas import AMOUNTS, FACT_REQUIRED, RIDE, SOURCE_VALUES
+from tripmart.schemas import FACT_REQUIRED, RIDE, SOURCE_MEASURES, SOURCE_VALUES
 from tripmart.scratch import materialize, new_folder
 
 
@@ -65,7 +65,7 @@ def check_year_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact upper median of each uncleaned measure."""
-    return quantiles.upper_median(inputs.deliveries(spark, data_dir), ["passenger_count", "trip_distance", *AMOUNTS])
+    return quantiles.upper_median(inputs.deliveries(spark, data_dir), SOURCE_MEASURES)
 
 
 def time_inverted_trips(spark: SparkSession, data_dir: str) -> DataFrame:

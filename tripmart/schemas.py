@@ -6,6 +6,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+BYTES = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
@@ -58,6 +59,7 @@ CHARGES = (
     "cbd_congestion_fee",
 )
 AMOUNTS = (*CHARGES, "total_amount")
+SOURCE_MEASURES = ("passenger_count", "trip_distance", *AMOUNTS)
 
 # A published row with the file that held it; a file's first publication is revision 0.
 DELIVERY = columns(columns(file_name=TEXT, revision=INT), SOURCE)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ _ONE_TASK_BYTES = 512 * 1024
 
 _BROADCAST_VALUES = 1_000_000
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -51,11 +56,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "step")
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    _written_in_scope.get([]).append(path)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.coalesce(1) if storage.size(spark, path) <= _ONE_TASK_BYTES else stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` created within it, and nothing else.
+
+    For jobs whose results are stored elsewhere by then, above all streams, which never end.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for path in written:
+            file_system, location = storage.resolve(spark, path)
+            file_system.delete(location, True)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored frame of fixed-width columns is small enough for a broadcast hint."""
     return stored.count() * len(stored.columns) <= _BROADCAST_VALUES

@@ -1,6 +1,7 @@
 """What all streaming jobs share: the landing folder, starting and stopping, and tables kept per batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmart.schemas import DELIVERY, LONG, columns
+from tripmart.scratch import scratch_scope
+from tripmart.session import temporary_settings
 from tripmart.sources.monthly import as_delivery, with_file_month
 from tripmart.sources.tables import Table
 
@@ -45,9 +48,12 @@ def watch_landing(
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint live together under ``root``.
 
-    A new instance on the same root continues where the last one stopped.
+    A new instance on the same root continues where the last one stopped. ``settings`` apply to this
+    query alone, since a query copies the session's settings when it starts.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
@@ -63,7 +69,9 @@ class StreamJob(ABC):
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking for more at an interval such as ``"5 minutes"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(deliveries).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(deliveries).option("checkpointLocation", f"{self.root}/checkpoint")
+        with temporary_settings(deliveries.sparkSession, self.settings):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, deliveries: DataFrame) -> None:
         """Process what has arrived, and return when that is done."""
@@ -83,7 +91,12 @@ class BatchwiseJob(StreamJob):
         """Store one batch. After a failure Spark offers the same batch again, which must do no harm."""
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        return deliveries.writeStream.foreachBatch(self.apply)
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, batch_id)
+
+        # Columns are not pruned through a batch, so the widest unused one is dropped here.
+        return deliveries.drop("source_file_url").writeStream.foreachBatch(apply_and_tidy)
 
 
 class BatchLog:

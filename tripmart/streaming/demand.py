@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOUR, MINUTE, from_micros, slot_start, to_micros
 from tripmart.functions.exact import exact_sum
+from tripmart.functions.hashing import compact_hash
 from tripmart.plans.trips import stage_trips, valid_trips
-from tripmart.schemas import DATE, DELIVERY, INT, LONG, STAGED_MEASURE, TEXT, TIME, TOTAL, columns
+from tripmart.schemas import BYTES, DATE, DELIVERY, INT, LONG, STAGED_MEASURE, TIME, TOTAL, columns
 from tripmart.sources.tables import Table
 from tripmart.streaming.base import BatchLog, BatchwiseJob
 
-_COUNTED = columns(trip_hash=TEXT, pickup_location_id=INT, pickup=LONG, total_amount=STAGED_MEASURE)
+_COUNTED = columns(trip_hash=BYTES, pickup_location_id=INT, pickup=LONG, total_amount=STAGED_MEASURE)
 _SLOTS = columns(pickup_location_id=INT, slot=LONG, first=LONG, last=LONG, trips=LONG, total_amount=TOTAL)
 
 HOURS = columns(pickup_location_id=INT, hour_start=TIME, trips=LONG, total_amount=TOTAL)
@@ -56,7 +57,7 @@ class _SlotCounter(BatchwiseJob):
         if first is None:
             return
         seen = self._counted.before(batch_id).where(F.col("pickup").between(first, last))
-        unseen = stage_trips(on_time).join(seen, "trip_hash", "left_anti")
+        unseen = stage_trips(on_time, compact_hash).join(seen, "trip_hash", "left_anti")
         new = self._counted.write(unseen.withColumn("pickup", to_micros(F.col("pickup_datetime"))), batch_id)
 
         slots = new.groupBy("pickup_location_id", slot_start(F.col("pickup"), self.slot_length).alias("slot")).agg(

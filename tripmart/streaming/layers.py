@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripmart.functions.hashing import compact_hash
 from tripmart.plans import star
 from tripmart.plans.merges import merge_into_staging
 from tripmart.plans.star import DIMENSIONS
 from tripmart.plans.trips import fact_grain, stage_trips
-from tripmart.schemas import DELIVERY, FACT, FACT_DEFAULTS, LONG, MEASURES, RAW, SOURCE, STAGING, INT, TEXT, columns
+from tripmart.schemas import BYTES, DELIVERY, FACT, FACT_DEFAULTS, INT, LONG, MEASURES, RAW, SOURCE, STAGING, columns
 from tripmart.scratch import materialize
 from tripmart.session import run_together
 from tripmart.sources.tables import DateClusteredTable, Table
@@ -94,18 +95,18 @@ class Staging(BatchwiseJob):
 class StarUpsert(BatchwiseJob):
     """Maintains one year's star schema. Members get their keys as they appear, and keep them.
 
-    Facts carry their ``trip_hash``, by which a trip that is stored already is recognised.
+    Facts carry a compact ``trip_hash``, by which a trip that is stored already is recognised.
     """
 
     def __init__(self, spark: SparkSession, root: str, year: int) -> None:
         super().__init__(spark, root)
         self.year = year
         self.dimensions = {d: Table(spark, f"{root}/{d.table}", d.schema()) for d in DIMENSIONS}
-        self.fact = DateClusteredTable(spark, f"{root}/fact_trip", columns(FACT, trip_hash=TEXT), defaults=FACT_DEFAULTS)
+        self.fact = DateClusteredTable(spark, f"{root}/fact_trip", columns(FACT, trip_hash=BYTES), defaults=FACT_DEFAULTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the new members and then the new facts. Both steps add only what is missing."""
-        staged = materialize(stage_trips(batch).selectExpr(*star.FACT_INPUTS))
+        staged = materialize(stage_trips(batch, compact_hash).selectExpr(*star.FACT_INPUTS))
 
         members = star.upsert_members(star.stack_members(self.read_dimensions()), staged)
         inserted = materialize(members.where("status = 'inserted'"))

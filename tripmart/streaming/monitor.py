@@ -17,9 +17,11 @@ class QualityMonitor(StreamJob):
 
     A window raises an ``alert`` if it has ``min_rows`` rows and more than one in ``one_in`` is
     erroneous. There is no watermark, so no row is too late: the state is two counters per window,
-    and grows with the calendar, not with the trips.
+    and grows with the calendar, not with the trips. A few state stores hold it on any cluster.
     """
 
+    settings = {"spark.sql.shuffle.partitions": "4"}
+
     def __init__(self, spark: SparkSession, root: str, min_rows: int = 20, one_in: int = 20) -> None:
         super().__init__(spark, root)
         self.min_rows = min_rows

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.hashing import compact_hash
 from tripmart.operators.copies import repeat_rows
 from tripmart.plans.trips import distinct_trips, with_trip_hash
 from tripmart.quality.repeats import as_payments, billed_rows
-from tripmart.schemas import BOOLEAN, INT, RIDE, STAGED_MEASURE, STAGING, TEXT, columns
+from tripmart.schemas import BOOLEAN, BYTES, INT, RIDE, STAGED_MEASURE, STAGING, columns
 from tripmart.scratch import materialize
 from tripmart.streaming.base import BatchLog, BatchwiseJob
 
 _MATCH = columns(**{name: STAGING[name].dataType for name in RIDE}, amount=STAGED_MEASURE)
-_PAYMENTS = columns(_MATCH, trip_hash=TEXT, payment_type_id=INT, is_reversal=BOOLEAN)
+_PAYMENTS = columns(_MATCH, trip_hash=BYTES, payment_type_id=INT, is_reversal=BOOLEAN)
 
 PAIRS = columns(_MATCH, charge_payment_type_id=INT, reversal_payment_type_id=INT)
 
@@ -30,7 +31,7 @@ class ReversalMatching(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         waiting = self._payments.before(batch_id)
-        offered = as_payments(with_trip_hash(distinct_trips(billed_rows(batch))), "trip_hash")
+        offered = as_payments(with_trip_hash(distinct_trips(billed_rows(batch)), compact_hash), "trip_hash")
         arrived = self._payments.write(offered.join(waiting, "trip_hash", "left_anti"), batch_id)
         payments = waiting.withColumn("waited", F.lit(True)).union(arrived.withColumn("waited", F.lit(False)))
 
