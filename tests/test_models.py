@@ -42,8 +42,8 @@ def test_durations_beat_the_median_on_later_months(spark, medium_data, trips):
 
 def test_durations_of_unseen_routes_ignore_the_truth(spark):
     later = [trip("2025-12-01 03:00", minutes, pu_location_id=9, trip_distance=0.0) for minutes in (1, 900)]
-    predicted = rows(duration.predict_later_durations(facts(spark, [trip(), *later]), HELD_OUT_FROM), "predicted_minutes")
-    assert predicted == [(pytest.approx(12.5),)] * 2
+    predicted = duration.predict_later_durations(facts(spark, [trip(), *later]), HELD_OUT_FROM)
+    assert rows(predicted, "predicted_minutes") == [(pytest.approx(12.5),)] * 2
 
 
 def test_card_probabilities_beat_the_card_share(spark, medium_data, trips):
@@ -87,7 +87,8 @@ def test_every_location_is_nearest_to_its_own_centre(spark, medium_data, trips):
     locations, counts, clusters, distances = map(np.array, zip(*rows(queries.location_clusters(spark, medium_data))))
     hourly = trips.groupBy("pickup_location_id", F.hour("pickup_datetime")).count().collect()
     found = {(location, hour): count for location, hour, count in hourly}
-    profiles = np.array([[found.get((location, hour), 0) for hour in range(24)] for location in locations]) / counts[:, None]
+    pickups = np.array([[found.get((location, hour), 0) for hour in range(24)] for location in locations])
+    profiles = pickups / counts[:, None]
     names = np.unique(clusters)
     to_centres = np.array([((profiles - profiles[clusters == name].mean(axis=0)) ** 2).sum(axis=1) for name in names])
 
@@ -112,16 +113,18 @@ def test_planted_faults_score_highest_and_are_explained(spark):
         money = {"fare_amount": fare, "tip_amount": tip, "total_amount": fare + tip + padding}
         return trip(minutes=miles * pace, vendor_id=vendor, trip_distance=miles, **money)
 
-    normal = [ride(0, chance.uniform(1, 6), chance.uniform(4, 6), tip_share=chance.uniform(0, 0.25)) for _ in range(600)]
+    normal = [ride(0, chance.uniform(1, 6), chance.uniform(4, 6), tip_share=chance.random() / 4) for _ in range(600)]
     # Faults made up for the test, each under a vendor of its own.
     planted = [ride(1, 5, 0.5), ride(2, 3, 5, overcharge=4), ride(3, 3, 5, tip_share=3), ride(4, 3, 5, padding=200)]
     scored = anomalies.score_anomalies(stage_trips(deliveries(spark, normal + planted)))
     assert scored.where("anomaly_score >= 0").count() == 604
-    assert rows(scored.where("is_anomaly"), "vendor_id", "main_signal") == [(1, "speed"), (2, "fare"), (3, "tip"), (4, "total")]
+    flagged = rows(scored.where("is_anomaly"), "vendor_id", "main_signal")
+    assert flagged == [(1, "speed"), (2, "fare"), (3, "tip"), (4, "total")]
 
 
 def test_survival_matches_newtons_method(spark, medium_data):
-    table = np.array(rows(inputs.passengers(spark, medium_data), "line_no", "survived", *classifiers.SURVIVAL_FEATURES), float)
+    passengers = inputs.passengers(spark, medium_data)
+    table = np.array(rows(passengers, "line_no", "survived", *classifiers.SURVIVAL_FEATURES), float)
     for column in table.T:
         present = np.sort(column[~np.isnan(column)])
         column[np.isnan(column)] = present[len(present) // 2]

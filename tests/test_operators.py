@@ -83,7 +83,8 @@ def test_null_profile_counts_nan_but_not_empty_text(spark):
 
 
 def test_checks_report_and_requirements_raise(spark):
-    df = frame(spark, "k long, name string", [(1, "a"), (1, "a"), (2, "b"), (2, None), (3, "c"), (None, ""), (None, "")])
+    records = [(1, "a"), (1, "a"), (2, "b"), (2, None), (3, "c"), (None, ""), (None, "")]
+    df = frame(spark, "k long, name string", records)
     assert rows(constraints.check_unique(df, ["k"])) == [("k", 1, 2, 1), ("k", 2, 2, 2)]
     assert rows(constraints.check_not_null(df, ["name"])) == [("name", 7, 1, False)]
     assert rows(constraints.check_not_null(df.limit(0), ["name"])) == [("name", 0, 0, True)]
@@ -97,7 +98,8 @@ def test_foreign_keys_with_repeats_nulls_and_empty_tables(spark):
     fact = frame(spark, "k long", [(1,), (1,), (9,), (9,), (None,)])
     dimension = frame(spark, "k long", [(1,), (1,), (2,), (None,)])
     assert rows(constraints.check_foreign_keys(fact, {"k": dimension})) == [("k", 1, 2, 2, 1, 1, False)]
-    assert rows(constraints.check_foreign_keys(fact.limit(0), {"k": dimension.limit(0)})) == [("k", 0, 0, 0, 0, 0, True)]
+    of_nothing = constraints.check_foreign_keys(fact.limit(0), {"k": dimension.limit(0)})
+    assert rows(of_nothing) == [("k", 0, 0, 0, 0, 0, True)]
 
 
 @pytest.mark.parametrize("kind", ["double", "decimal(12,2)", "long"])
@@ -175,7 +177,6 @@ def test_bloom_table_never_denies_a_member_and_is_small(spark, tmp_path):
     summary = BloomTable(spark, str(tmp_path))
     summary.build(hashes.where(f"id < {members}"), "h", members)
     probed = summary.probe(hashes, "h", "maybe")
-    found, mistaken = probed.selectExpr(f"count_if(maybe AND id < {members})", f"count_if(maybe AND id >= {members})").first()
-    assert found == members
-    assert mistaken < 0.004 * members
+    assert probed.where(f"maybe AND id < {members}").count() == members
+    assert probed.where(f"maybe AND id >= {members}").count() < 0.004 * members
     assert storage.size(spark, str(tmp_path)) < 2.6 * members

@@ -46,7 +46,8 @@ def test_reports_scan_once_and_stay_in_the_jvm(spark, small_data, final_plan, qu
 
 
 def test_staging_has_one_shuffle_after_a_partial_aggregate(spark, small_data, final_plan):
-    operators = re.findall(r"HashAggregate|SortAggregate|Exchange|Filter ", final_plan(inputs.staged(spark, small_data)))
+    plan = final_plan(inputs.staged(spark, small_data))
+    operators = re.findall(r"HashAggregate|SortAggregate|Exchange|Filter ", plan)
     assert operators == ["HashAggregate", "Exchange", "HashAggregate", "Filter "]
 
 

@@ -21,11 +21,12 @@ HOUR = timedelta(hours=1)
 
 def test_near_duplicates_match_comparing_all_pairs(spark):
     chance = random.Random(7)
+    before_midnight = datetime(2025, 5, 31, 23, 45)
     trips = facts(
         spark,
         [
             trip(
-                datetime(2025, 5, 31, 23, 45) + timedelta(seconds=chance.randrange(0, 1800, 5), microseconds=n % 7 // 6),
+                before_midnight + timedelta(seconds=chance.randrange(0, 1800, 5), microseconds=n % 7 // 6),
                 minutes=chance.randrange(60, 1200, 5) / 60,
                 vendor_id=chance.choice([1, 1, 2]),
                 total_amount=float(n),
@@ -53,7 +54,7 @@ def test_fleet_load_matches_counting_at_every_instant(spark):
     chance = random.Random(8)
     evening = datetime(2025, 12, 31, 12)
     made = [
-        trip(evening + timedelta(minutes=chance.randrange(0, 720, 20)), chance.choice([0.01, 20, 40, 60]), extra=float(n))
+        trip(evening + timedelta(minutes=chance.randrange(0, 720, 20)), chance.choice([0.01, 20, 40, 60]), extra=n)
         for n in range(40)
     ]
     trips = facts(spark, [*made, trip("2025-12-30 22:30", 150), trip("2025-12-31 06:00", 5000)])
@@ -91,7 +92,8 @@ def test_waits_match_searching_all_pickups(spark):
     expected = []
     for location, found in sorted(waits.items()):
         matched = [wait for wait in found if wait is not None]
-        expected.append((location, len(found), len(matched), pytest.approx(statistics.mean(matched)) if matched else None))
+        mean = pytest.approx(statistics.mean(matched)) if matched else None
+        expected.append((location, len(found), len(matched), mean))
     assert rows(timelines.next_pickup_wait(facts(spark, made))) == expected
 
 

@@ -71,7 +71,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_table_writes_conform_and_reach_the_catalog(spark, tmp_path):
     name = f"n{uuid.uuid4().hex}.things"
     schema = StructType.fromDDL("id long, copies int, part int")
-    table = Table(spark, f"{tmp_path}/with space/things", schema, name=name, partition_by=["part"], defaults={"copies": 1})
+    path = f"{tmp_path}/with space/things"
+    table = Table(spark, path, schema, name=name, partition_by=["part"], defaults={"copies": 1})
     assert rows(table.read()) == []
     table.append(frame(spark, "part int, id int", [(1, 10), (2, 20)]))
     table.replace_partitions(frame(spark, "part int, id int, copies int", [(2, 21, 5), (3, 30, 5)]))

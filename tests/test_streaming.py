@@ -83,7 +83,8 @@ def test_star_keys_never_change(deliver):
     star_upsert = partial(StarUpsert, year=2025)
     deliver(star_upsert, [trip("2025-05-01 00:00", vendor_id=7), trip("2024-12-31 00:00", vendor_id=6)])
     job = deliver(star_upsert, [trip("2025-05-01 00:00", month=9, vendor_id=7), trip(vendor_id=1)], crash=True)
-    assert rows(job.read_dimensions()[VENDOR]) == [(1, 6, "unknown_vendor"), (2, 7, "unknown_vendor"), (3, 1, "vendor_1")]
+    vendors = rows(job.read_dimensions()[VENDOR])
+    assert vendors == [(1, 6, "unknown_vendor"), (2, 7, "unknown_vendor"), (3, 1, "vendor_1")]
     assert rows(job.read(), "trip_key", "vendor_id") == [(1, 7), (2, 1)]
 
 

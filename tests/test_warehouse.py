@@ -105,7 +105,8 @@ def test_a_stopped_build_resumes_and_a_reload_rebuilds(warehouse, serve):
     raw.load(serve([trip("2025-01-02 08:00", month=2, vendor_id=2)]), 2025, [2], force=True)
     clean.refresh(raw)
     assert rows(clean.read_trips(), "trip_key", "vendor_id") == [(1, 2), (2, 7)]
-    assert rows(warehouse.spark.table(f"{clean.namespace}.dim_vendor")) == [(1, 2, "vendor_2"), (2, 7, "unknown_vendor")]
+    vendors = warehouse.spark.table(f"{clean.namespace}.dim_vendor")
+    assert rows(vendors) == [(1, 2, "vendor_2"), (2, 7, "unknown_vendor")]
 
 
 def test_a_build_without_valid_trips_leaves_six_empty_tables(warehouse, serve):
@@ -139,7 +140,7 @@ def test_merging_a_batch_again_inserts_nothing(spark, warehouse):
 
 def test_revisions_may_be_applied_in_any_order_and_twice(spark, tmp_path):
     revisions = [
-        [trip(vendor_id=1), trip(vendor_id=2), trip(vendor_id=2, tip_amount=1.0), trip("2025-06-01 00:00", vendor_id=3)],
+        [trip(vendor_id=1), trip(vendor_id=2), trip(vendor_id=2, tip_amount=1.0), trip("2025-06-01", vendor_id=3)],
         [trip(vendor_id=1, revision=1, total_amount=99.0), trip(vendor_id=4, revision=1)],
         [trip(vendor_id=1, revision=2), trip(vendor_id=2, revision=2), trip(vendor_id=None, revision=2)],
     ]

@@ -16,10 +16,12 @@ _ITERATIONS_PER_CUT = 5
 
 def route_summary(trips: DataFrame) -> DataFrame:
     """The origin-destination table: trips, revenue, and exact typical distance and duration per route."""
+    measures = """stack(2,
+        false, trip_distance, total_amount,
+        true, trip_duration_minutes, NULL
+    ) AS (timed, value, amount)"""
     values = materialize(
-        trips.selectExpr(
-            *ROUTE, "stack(2, false, trip_distance, total_amount, true, trip_duration_minutes, NULL) AS (timed, value, amount)"
-        )
+        trips.selectExpr(*ROUTE, measures)
         .groupBy(*ROUTE, "timed", "value")
         .agg(F.count("*").alias("frequency"), F.sum("amount").alias("amount"))
     )

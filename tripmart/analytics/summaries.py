@@ -99,12 +99,13 @@ def star_cube(facts: DataFrame, dimensions: DimensionTables | None = None) -> Da
         F.count("*").alias("trips"), *(F.sum(measure).alias(measure) for measure in MEASURES)
     )
     attributes = ["trip_month", *(dimension.name for dimension in used)]
+    labels = (F.expr(f"if(grouping({name}) = 1, 'all', {name}) AS {name}") for name in attributes)
     return (
         with_names(finest, dimensions, *used)
         .withColumn("trip_month", F.date_format("month", "yyyy-MM"))
         .cube(*attributes)
         .agg(
-            F.struct(*(F.expr(f"if(grouping({name}) = 1, 'all', {name}) AS {name}") for name in attributes)).alias("cell"),
+            F.struct(*labels).alias("cell"),
             F.sum("trips").alias("trips"),
             *(exact_sum(measure).alias(measure) for measure in MEASURES),
         )

@@ -106,16 +106,16 @@ def next_pickup_wait(trips: DataFrame, max_minutes: int = 60) -> DataFrame:
     """
     limit = max_minutes * MINUTE
     stretch = 8 * limit
-    own_stretch = "{0} - pmod({0}, " + str(stretch) + ")"
     events = f"""stack(3,
-        dropoff_location_id, dropoff, {own_stretch.format("dropoff")}, 1,
-        pickup_location_id, pickup, {own_stretch.format("pickup")}, 0,
-        pickup_location_id, pickup, if(pmod(pickup, {stretch}) < {limit}, {own_stretch.format("pickup")} - {stretch}, NULL), 0
+        dropoff_location_id, dropoff, dropoff_stretch, 1,
+        pickup_location_id, pickup, pickup_stretch, 0,
+        pickup_location_id, pickup, if(pickup - pickup_stretch < {limit}, pickup_stretch - {stretch}, NULL), 0
     ) AS (location_id, time, stretch, dropoffs)"""
     from_here_on = "PARTITION BY vendor_id, location_id, stretch ORDER BY time DESC ROWS UNBOUNDED PRECEDING"
     matched = f"FILTER (WHERE wait <= {limit})"
     return (
         _in_micros(trips)
+        .withColumns({f"{end}_stretch": slot_start(F.col(end), stretch) for end in ("pickup", "dropoff")})
         .selectExpr("vendor_id", events)
         .where("stretch IS NOT NULL")
         .groupBy("vendor_id", "location_id", "stretch", "time")

@@ -56,7 +56,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load months into the raw layer, and build the clean layer once the year is complete."""
-    print(_warehouse(spark, args).load_and_build(_source(spark, args), args.dataset, args.year, args.months, args.force))
+    source = _source(spark, args)
+    print(_warehouse(spark, args).load_and_build(source, args.dataset, args.year, args.months, args.force))
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:

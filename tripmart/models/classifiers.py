@@ -49,7 +49,8 @@ def score_survival(passengers: DataFrame) -> DataFrame:
 
     Gaps are filled with medians first, and a column without any value is left out of the model.
     """
-    filled = impute_median(passengers, [*SURVIVAL_FEATURES, "survived"]).selectExpr("*", "int(survived <=> 1) AS outcome")
+    filled = impute_median(passengers, [*SURVIVAL_FEATURES, "survived"])
+    filled = filled.selectExpr("*", "int(survived <=> 1) AS outcome")
     # After filling, a column is null in one row only if it is null in all.
     any_row = filled.first()
     features = [name for name in SURVIVAL_FEATURES if any_row and any_row[name] is not None]

@@ -73,13 +73,13 @@ def cluster_locations(trips: DataFrame, clusters: int = 4, min_trips: int = 20,
     if profiles.select("profile").distinct().count() <= clusters:
         assigned = profiles.selectExpr("*", "profile AS cluster", "0D AS squared_distance")
     else:
-        centres = _best_k_means(profiles, clusters, restarts).clusterCenters()
-        distances = F.transform(
-            F.lit([centre.tolist() for centre in centres]),
-            lambda centre: F.aggregate(F.zip_with("profile", centre, F.try_subtract), F.lit(0.0), lambda s, d: s + d * d),
-        )
-        assigned = profiles.withColumn("distances", distances).selectExpr(
-            "*", "array_min(distances) AS squared_distance", "array_position(distances, array_min(distances)) AS cluster"
+        centres = [centre.tolist() for centre in _best_k_means(profiles, clusters, restarts).clusterCenters()]
+        to_centre = "aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, term) -> sum + term)"
+        assigned = (
+            profiles.withColumn("centres", F.lit(centres))
+            .selectExpr("*", f"transform(centres, centre -> {to_centre}) AS distances")
+            .selectExpr("*", "array_min(distances) AS squared_distance")
+            .selectExpr("*", "array_position(distances, squared_distance) AS cluster")
         )
     names = assigned.groupBy("cluster").agg(F.min(_LOCATION).alias("cluster_id"))
     return assigned.join(names, "cluster").select(_LOCATION, "trips", "cluster_id", "squared_distance")

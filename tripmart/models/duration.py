@@ -70,7 +70,8 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. An unusable distance is replaced by the route's usual one."""
         log_miles = F.coalesce("log_miles", "route_log_miles", F.lit(self.usual_log_miles))
-        log_minutes = self.intercept + self.slope * log_miles + F.zeroifnull("time_effect") + F.zeroifnull("route_effect")
+        effects = F.zeroifnull("time_effect") + F.zeroifnull("route_effect")
+        log_minutes = self.intercept + self.slope * log_miles + effects
         return (
             _described(trips)
             .join(self.time_effects, "time_slot", "left")

@@ -68,7 +68,7 @@ def _improve(links: DataFrame, grouping: _Grouping, unit: str, ends: int, step:
     """Make all moves at once. Where they spoil each other try fewer, down to the best, which cannot fail."""
     draw = F.pmod(F.xxhash64("unit", F.lit(step)), F.lit(100))
     for percent in (100, 40, 10, 0):
-        chosen = (draw < percent) | (F.col("unit") == grouping.best_unit)
+        chosen = F.lit(True) if percent == 100 else (draw < percent) | (F.col("unit") == grouping.best_unit)
         attempt = _assess(links, grouping.moved(chosen), unit, ends)
         promised = grouping.total_gain * percent / 100
         if attempt.modularity - grouping.modularity > promised / 100:

@@ -34,5 +34,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop()
     for earlier in reversed(steps):
-        labels = earlier.join(labels.toDF("leader", "top"), "leader", "left").selectExpr("node", "coalesce(top, leader)")
+        later = labels.toDF("leader", "top")
+        labels = earlier.join(later, "leader", "left").selectExpr("node", "coalesce(top, leader)")
     return labels.toDF("node", "component")

@@ -19,7 +19,20 @@ from tripmart.plans import contents, inputs, merges, star
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
 from tripmart.plans.warehouse import THIRDS_OF_A_YEAR, Warehouse
-from tripmart.schemas import BOOLEAN, FACT, FACT_REQUIRED, INT, LONG, RIDE, SOURCE_MEASURES, SOURCE_VALUES, STAGING, TEXT, TOTAL, columns
+from tripmart.schemas import (
+    BOOLEAN,
+    FACT,
+    FACT_REQUIRED,
+    INT,
+    LONG,
+    RIDE,
+    SOURCE_MEASURES,
+    SOURCE_VALUES,
+    STAGING,
+    TEXT,
+    TOTAL,
+    columns,
+)
 from tripmart.scratch import materialize, new_folder, runs_in_one_process
 from tripmart.session import small_frame
 from tripmart.sources import catalog
@@ -190,7 +203,8 @@ def multi_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
             clean = warehouse.clean(DATASET, year)
             locations = clean.dimensions[star.PICKUP_LOCATION].read().count()
             total = clean.read_facts().agg(exact_sum("total_amount")).first()[0]
-        rows.append((year, report.raw_rows, report.clean_built, report.staging_rows, report.fact_rows, locations, total))
+        counts = (report.raw_rows, report.clean_built, report.staging_rows, report.fact_rows)
+        rows.append((year, *counts, locations, total))
     schema = columns(
         source_year=INT,
         raw_rows=LONG,

@@ -3,7 +3,8 @@ SELECT 'stg_trip_2025' AS table_name, count(*) AS row_count, NULL::BIGINT AS max
 FROM staged
 UNION ALL
 SELECT dimension, count(member_key), max(member_key), NULL
-FROM (VALUES ('dim_vendor'), ('dim_payment_type'), ('dim_pickup_location'), ('dim_dropoff_location')) AS names (dimension)
+FROM (VALUES ('dim_vendor'), ('dim_payment_type'), ('dim_pickup_location'), ('dim_dropoff_location'))
+       AS names (dimension)
 LEFT JOIN members USING (dimension)
 GROUP BY dimension
 UNION ALL

@@ -74,7 +74,8 @@ distinct_records AS (
 staged AS (SELECT * EXCLUDE (valid) FROM distinct_records WHERE valid),
 member_ids AS (
     SELECT DISTINCT 'dim_' || id_column[:-4] AS dimension, member_id
-    FROM staged UNPIVOT (member_id FOR id_column IN (vendor_id, payment_type_id, pickup_location_id, dropoff_location_id))
+    FROM staged UNPIVOT (member_id
+        FOR id_column IN (vendor_id, payment_type_id, pickup_location_id, dropoff_location_id))
 ),
 archived_members (dimension, member_key, member_id, member_name) AS (
     SELECT 'dim_vendor', * FROM archive_dim_vendor

@@ -58,7 +58,11 @@ def _crowded_points(trips: DataFrame, width: int) -> DataFrame:
             to_micros(F.col("pickup_datetime")).alias("pickup"),
             to_micros(F.col("dropoff_datetime")).alias("dropoff"),
         )
-        .agg(F.count("*").alias("members"), F.sum("total_amount").alias("amount"), F.max("total_amount").alias("largest"))
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("total_amount").alias("amount"),
+            F.max("total_amount").alias("largest"),
+        )
         .selectExpr("*", f"pickup - pmod(pickup, {stretch}) AS stretch")
         # The ends of a stretch stand in for the pickups that may lie just beyond them.
         .selectExpr(

@@ -145,7 +145,8 @@ def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and business ids that repeat in the archived star schema."""
-    reports = {"archive_facts": constraints.check_unique(inputs.table(spark, data_dir, "archive_facts"), ["trip_key"])}
+    facts = inputs.table(spark, data_dir, "archive_facts")
+    reports = {"archive_facts": constraints.check_unique(facts, ["trip_key"])}
     for dimension, rows in inputs.archive_dimensions(spark, data_dir).items():
         reports[f"archive_{dimension.table}"] = constraints.check_unique(rows, [dimension.key, dimension.id])
     return _by_table(reports)
@@ -153,7 +154,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every required column of the archived star schema."""
-    reports = {"archive_facts": constraints.check_not_null(inputs.table(spark, data_dir, "archive_facts"), FACT_REQUIRED)}
+    facts = inputs.table(spark, data_dir, "archive_facts")
+    reports = {"archive_facts": constraints.check_not_null(facts, FACT_REQUIRED)}
     for dimension, rows in inputs.archive_dimensions(spark, data_dir).items():
         reports[f"archive_{dimension.table}"] = constraints.check_not_null(rows, dimension.schema().names)
     return _by_table(reports)

@@ -90,7 +90,9 @@ def revision_diff(first_published: DataFrame, republished: DataFrame) -> DataFra
         republished.select("file_name", "revision")
         .distinct()
         .selectExpr("*", "lag(revision, 1, 0) OVER (PARTITION BY file_name ORDER BY revision) AS previous")
-        .selectExpr("file_name", "revision AS compared", "stack(2, previous, false, revision, true) AS (revision, is_after)")
+        .selectExpr(
+            "file_name", "revision AS compared", "stack(2, previous, false, revision, true) AS (revision, is_after)"
+        )
     )
     return (
         first_published.unionByName(republished)

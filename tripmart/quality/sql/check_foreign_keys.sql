@@ -1,7 +1,8 @@
 WITH used AS (
     SELECT key_column, key
     FROM archive_facts
-    UNPIVOT INCLUDE NULLS (key FOR key_column IN (vendor_key, payment_type_key, pickup_location_key, dropoff_location_key))
+    UNPIVOT INCLUDE NULLS (key
+        FOR key_column IN (vendor_key, payment_type_key, pickup_location_key, dropoff_location_key))
 ),
 held AS (
     SELECT DISTINCT dimension[5:] || '_key' AS key_column, member_key AS key, true AS found

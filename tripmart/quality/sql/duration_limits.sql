@@ -12,7 +12,8 @@ passes AS (
     SELECT pickup_location_id, pass, count(*) AS size, min(minutes) AS low, max(minutes) AS high, avg(minutes) AS mean
     FROM kept GROUP BY ALL
 )
-SELECT pickup_location_id, max(size) AS trips, min(size) AS kept_trips, max(low) AS min_minutes, min(high) AS max_minutes,
+SELECT pickup_location_id, max(size) AS trips, min(size) AS kept_trips, max(low) AS min_minutes,
+       min(high) AS max_minutes,
        arg_max(mean, pass) AS mean_minutes, (count(DISTINCT size) - 1)::INT AS rounds
 FROM passes
 GROUP BY ALL

@@ -10,7 +10,8 @@ SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff
        CASE WHEN route.median IS NOT NULL THEN 'route' WHEN origin.median IS NOT NULL THEN 'pickup'
             WHEN overall.median IS NOT NULL THEN 'overall' ELSE 'none' END AS fill_level
 FROM records
-LEFT JOIN medians AS route ON route.level = 0 AND route.pickup = pickup_location_id AND route.dropoff = dropoff_location_id
+LEFT JOIN medians AS route
+    ON route.level = 0 AND route.pickup = pickup_location_id AND route.dropoff = dropoff_location_id
 LEFT JOIN medians AS origin ON origin.level = 1 AND origin.pickup = pickup_location_id
 LEFT JOIN medians AS overall ON overall.level = 3
 WHERE trip_distance IS NULL

@@ -1,4 +1,5 @@
-WITH versions AS (SELECT file_name, revision, source, count(*) AS copies FROM judged WHERE origin != 'backfill' GROUP BY ALL),
+WITH versions AS (SELECT file_name, revision, source, count(*) AS copies FROM judged
+    WHERE origin != 'backfill' GROUP BY ALL),
 steps AS (
     SELECT *, coalesce(lag(revision) OVER (PARTITION BY file_name ORDER BY revision), 0) AS previous
     FROM (SELECT DISTINCT file_name, revision FROM trip_revisions)

@@ -8,6 +8,7 @@ WITH differences AS (
 SELECT vendor_id, payment_type_id, count(*) AS trips,
        count(*) FILTER (difference > 0) AS over_trips, count(*) FILTER (difference < 0) AS under_trips,
        sum(difference)::DECIMAL(30, 2) AS net_difference,
-       (first(difference ORDER BY frequency DESC, difference) FILTER (difference != 0))::DECIMAL(20, 2) AS usual_difference
+       (first(difference ORDER BY frequency DESC, difference) FILTER (difference != 0))::DECIMAL(20, 2)
+              AS usual_difference
 FROM differences
 GROUP BY ALL

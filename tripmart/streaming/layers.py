@@ -102,7 +102,8 @@ class StarUpsert(BatchwiseJob):
         super().__init__(spark, root)
         self.year = year
         self.dimensions = {d: Table(spark, f"{root}/{d.table}", d.schema()) for d in DIMENSIONS}
-        self.fact = DateClusteredTable(spark, f"{root}/fact_trip", columns(FACT, trip_hash=BYTES), defaults=FACT_DEFAULTS)
+        hashed_fact = columns(FACT, trip_hash=BYTES)
+        self.fact = DateClusteredTable(spark, f"{root}/fact_trip", hashed_fact, defaults=FACT_DEFAULTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the new members and then the new facts. Both steps add only what is missing."""
