@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tripmart.analytics import queries as analytics
+from tripmart.operators.copies import keep_keys
 from tripmart.plans import inputs, star
 from tripmart.plans import queries as plans
+from tripmart.plans.trips import distinct_trips
 from tripmart.quality import queries as quality
 from tripmart.scratch import materialize
 from tripmart.session import temporary_settings
@@ -51,6 +53,14 @@ def test_staging_has_one_shuffle_after_a_partial_aggregate(spark, small_data, fi
     assert operators == ["HashAggregate", "Exchange", "HashAggregate", "Filter "]
 
 
+@pytest.mark.parametrize("threshold, first_step", [("10MB", "Join"), ("1b", "HashAggregate")])
+def test_copies_are_collapsed_before_any_join_that_shuffles(spark, small_data, capsys, threshold, first_step):
+    raw = inputs.deliveries(spark, small_data)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        keep_keys(distinct_trips(raw), raw.select("vendor_id").distinct()).explain()
+    assert re.findall("Join|HashAggregate", capsys.readouterr().out)[-1] == first_step
+
+
 def test_the_choice_of_months_reaches_the_scan(spark, small_data, final_plan):
     (layout,) = inputs.source(spark, small_data).fetch([file_name("yellow", 2025, 3)])
     assert re.search(r"PushedFilters: .*EqualTo\(file_name", final_plan(layout))

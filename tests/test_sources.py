@@ -16,7 +16,7 @@ from tests.samples import NAN, frame, publish, rows, trip
 from tripmart import scratch
 from tripmart.plans import inputs, queries
 from tripmart.plans.passengers import HEADER, impute_passenger_file
-from tripmart.sources import catalog
+from tripmart.sources import catalog, storage
 from tripmart.sources.csv_files import parse_csv_lines, scan_csv, scan_export, sink_csv
 from tripmart.sources.database import Database, scan_jdbc, sink_jdbc
 from tripmart.sources.journal import Journal
@@ -68,6 +68,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(Cluster()) == "hdfs:///shared"
 
 
+def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside).inputFiles()
+    assert inside and not any(storage.exists(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 def test_table_writes_conform_and_reach_the_catalog(spark, tmp_path):
     name = f"n{uuid.uuid4().hex}.things"
     schema = StructType.fromDDL("id long, copies int, part int")
@@ -107,6 +115,15 @@ def test_csv_export_reads_back_without_loss(spark, tmp_path):
         assert rows(scan_export(spark, str(tmp_path / "export"), exported.schema)) == rows(exported)
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            sink_csv(spark.range(1), str(target))
+    assert notes.read_text() == "keep me"
+
+
 def test_csv_lines_are_split_as_the_standard_library_writes_them(spark):
     chance = random.Random(5)
     texts = AWKWARD + ["".join(chance.choices('a ,"\\ñ', k=chance.randrange(1, 6))) for _ in range(200)]

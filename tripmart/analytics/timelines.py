@@ -111,7 +111,7 @@ def next_pickup_wait(trips: DataFrame, max_minutes: int = 60) -> DataFrame:
         pickup_location_id, pickup, pickup_stretch, 0,
         pickup_location_id, pickup, if(pickup - pickup_stretch < {limit}, pickup_stretch - {stretch}, NULL), 0
     ) AS (location_id, time, stretch, dropoffs)"""
-    from_here_on = "PARTITION BY vendor_id, location_id, stretch ORDER BY time DESC ROWS UNBOUNDED PRECEDING"
+    from_here_on = "PARTITION BY stretch, location_id, vendor_id ORDER BY time DESC ROWS UNBOUNDED PRECEDING"
     matched = f"FILTER (WHERE wait <= {limit})"
     return (
         _in_micros(trips)

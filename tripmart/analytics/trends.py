@@ -66,7 +66,7 @@ def hour_of_week_demand(trips: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("trips"),
-            F.expr("double(sum(total_amount)) / count(*) AS mean_total"),
+            F.expr("double(100 * sum(total_amount)) / (100 * count(*)) AS mean_total"),
             F.expr("try_divide(60D * sum(trip_distance), sum(trip_duration_minutes)) AS miles_per_hour"),
         )
         .selectExpr(

@@ -46,7 +46,7 @@ def blank_to_null(text: Column) -> Column:
 
 def clean_money(amount: Column) -> Column:
     """An amount to the cent, with 0 for null. Negative amounts pass."""
-    return two_places(F.coalesce(amount, F.lit(0.0)))
+    return F.when(amount != 0, two_places(amount)).otherwise(0)
 
 
 def below_zero_in_cents(amount: Column) -> Column:

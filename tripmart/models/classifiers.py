@@ -38,7 +38,7 @@ def infer_payment_type(trips: DataFrame, held_out_from: date) -> DataFrame:
     is_known, is_early = payment.isin(CARD, CASH), F.col("trip_date") < held_out_from
 
     examples = described.where(is_known & is_early).withColumn("by_card", (payment == CARD).cast("int"))
-    chance = fit_probability(examples, list(_PAYMENT_FEATURES), "by_card", _PAYMENT_PENALTY)
+    chance = fit_probability(examples, list(_PAYMENT_FEATURES), "by_card", _PAYMENT_PENALTY, tolerance=1e-4)
     return described.where(F.lit(chance is not None) & ((payment == UNKNOWN_PAYMENT) | (is_known & ~is_early))).select(
         *RIDE, "payment_type_id", "tip_amount", "total_amount", F.lit(chance).cast("double").alias("card_probability")
     )

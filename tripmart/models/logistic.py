@@ -11,7 +11,9 @@ from tripmart.operators.copies import count_copies
 from tripmart.scratch import materialize
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str, penalty: float = 0.0) -> Column | None:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], outcome: str, penalty: float = 0.0, tolerance: float = 1e-12
+) -> Column | None:
     """The fitted chance that the 0/1 ``outcome`` is 1, over non-null ``features``; None without examples.
 
     Equal examples are merged into one weighted row first, so the optimiser's many passes read only
@@ -26,7 +28,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str,
 
     vectors = weighted.withColumn("_features", array_to_vector(F.array(*features).cast("array<double>")))
     model = LogisticRegression(
-        featuresCol="_features", labelCol=outcome, weightCol="copies", regParam=penalty, tol=1e-12, maxIter=200
+        featuresCol="_features", labelCol=outcome, weightCol="copies", regParam=penalty, tol=tolerance, maxIter=200
     ).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

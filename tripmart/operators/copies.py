@@ -63,7 +63,11 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return present.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def rows_sharing_a_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once. While these are few, only the key columns are shuffled."""
-    repeated = materialize(repeated_keys(df, key).select(*key))
-    return df.join(repeated, list(key), "left_semi").select(*df.columns)
+def keep_keys(collapsed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregation whose key is among ``keys``.
+
+    The keys are stored first. While they are small enough to broadcast, Spark moves the filter below
+    the aggregation, so that other rows are never shuffled. Beyond that size the join runs after it,
+    when no group of copies is left to overload a task.
+    """
+    return collapsed.join(materialize(keys), keys.columns, "left_semi").selectExpr(*map(quoted, collapsed.columns))

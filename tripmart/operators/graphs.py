@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import materialize
+from tripmart.scratch import fits_broadcast, materialize
 
 # An id outside the 32-bit range of real nodes.
 _JUMP_NODE = 2**40
@@ -58,26 +58,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost``, and the fewest ``hops`` at that cost, between all connected pairs of different nodes.
 
-    The distinct edges (``source``, ``target``, ``cost``) must have non-negative integer costs. Each
-    step extends only the paths that the step before improved.
+    The distinct edges (``source``, ``target``, ``cost``) must have non-negative integer costs. Every
+    step doubles the number of hops covered: a best path of more than k hops begins with a best path of
+    exactly k, so only those are extended, each by all the paths known so far.
     """
-    legs = materialize(
+    paths = materialize(
         edges.where("source != target").selectExpr("source", "target", f"bigint(cost) * {_HOP_BASE} + 1 AS length")
     )
-    paths = improved = legs
-    while not improved.isEmpty():
+    hops = 1
+    while not (longest := paths.where(f"length % {_HOP_BASE} = {hops}")).isEmpty():
+        onward = paths.toDF("via", "target", "length")
         extended = (
-            improved.selectExpr("source", "target AS via", "length AS so_far")
-            # The join multiplies the rows, so even a small frontier is spread over all cores first.
+            longest.toDF("source", "via", "so_far")
+            # The join multiplies the rows, so even a few paths are spread over all cores first.
             .repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
-            .join(legs.withColumnRenamed("source", "via"), "via")
+            .join(F.broadcast(onward) if fits_broadcast(onward) else onward, "via")
             .where("source != target")
-            .selectExpr("source", "target", "so_far + length AS length", "bigint(NULL) AS known")
+            .selectExpr("source", "target", "so_far + length AS length")
         )
-        paths = materialize(
-            extended.union(paths.select("source", "target", "length", "length"))
-            .groupBy("source", "target")
-            .agg(F.min("length").alias("length"), F.expr("NOT (min(length) <=> min(known)) AS improved"))
-        )
-        improved = paths.where("improved")
+        paths = materialize(extended.union(paths).groupBy("source", "target").agg(F.min("length").alias("length")))
+        hops *= 2
     return paths.selectExpr("source", "target", f"length div {_HOP_BASE} AS cost", f"int(length % {_HOP_BASE}) AS hops")

@@ -64,4 +64,5 @@ def number_rows(
 
 
 def _sum_before(weight: str, order: str) -> Column:
+    """A window without partitions, for tables that have one row per day or per block."""
     return F.expr(f"sum({quoted(weight)}) OVER (ORDER BY {quoted(order)}) - {quoted(weight)}")

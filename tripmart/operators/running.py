@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.names import quoted
+
 
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: str, block: Column, weights: Sequence[str]
@@ -15,21 +17,29 @@ def running_totals(
     ``order`` rises, cuts each group into ranges. Rows are summed within their own range, and only
     one total per range meets the rest of its group. ``order`` must be unique within a group.
     """
-    blocked = df.withColumn("_range", F.struct(*keys, block.alias("_block")))
+    # As a struct, a range equals itself even where a key is null. Its hash leads, to make sorting cheap.
+    ranged = df.withColumn("_range", F.struct(*keys, block.alias("_block"))).withColumn("_hash", F.xxhash64("_range"))
+    one_range = ["_hash", "_range"]
 
-    group = Window.partitionBy(*(F.col("_range")[key] for key in keys)).orderBy("_range._block")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = f"PARTITION BY {', '.join(f'_range.{quoted(key)}' for key in keys)}" if keys else ""
     offsets = (
-        blocked.groupBy("_range")
+        ranged.groupBy(*one_range)
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            "_range",
-            *(F.zeroifnull(F.sum(weight).over(earlier)).alias(f"{weight}_through") for weight in weights),
-            *(F.sum(weight).over(whole).alias(f"{weight}_total") for weight in weights),
+        .selectExpr(
+            *one_range,
+            *(f"sum({w}) OVER ({group} ORDER BY _range._block) - {w} AS {w}_before" for w in weights),
+            *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
         )
     )
 
-    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {f"{weight}_through": F.col(f"{weight}_through") + F.sum(weight).over(within) for weight in weights}
-    return blocked.join(offsets.hint("merge"), "_range").withColumns(sums).drop("_range")
+    within = f"PARTITION BY _hash, _range ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
+    return (
+        ranged.selectExpr("*", *(f"sum({w}) OVER ({within}) AS {w}_within" for w in weights))
+        # The window leaves the rows partitioned and sorted just as a merge join needs them.
+        .join(offsets.hint("merge"), one_range)
+        .selectExpr(
+            *map(quoted, df.columns),
+            *(f"{w}_before + {w}_within AS {w}_through" for w in weights),
+            *(f"{w}_total" for w in weights),
+        )
+    )

@@ -42,9 +42,12 @@ def stratified_sample(
         .selectExpr("*", f"(stratum_rows * {fraction.numerator} - 1) div {fraction.denominator} + 1 AS _wanted")
         .where("_before < _wanted")
     )
+    cuts = materialize(below_the_cut.groupBy("_stratum").agg(F.max("_slice").alias("_cut")))
     order = ", ".join(map(quoted, ["_draw", *identity]))
     return (
-        sliced.join(below_the_cut, ["_stratum", "_slice"])
+        sliced.join(cuts, "_stratum")
+        .where("_slice <= _cut")
+        .join(below_the_cut, ["_stratum", "_slice"])
         .selectExpr("*", f"_before + row_number() OVER (PARTITION BY _stratum, _slice ORDER BY {order}) AS _place")
         .where("_place <= _wanted")
         .select(*df.columns, "stratum_rows", F.expr("stratum_rows / _wanted AS weight"))

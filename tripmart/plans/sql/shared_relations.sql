@@ -116,6 +116,22 @@ merged_members AS (
            member_id, member_name, 'inserted'
     FROM members ANTI JOIN held_members USING (dimension, member_id)
 ),
+passenger_fields AS (
+    SELECT line_no,
+           [nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
+               FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts,
+           [if(isfinite(try_cast(text AS DOUBLE)), try_cast(text AS DOUBLE), NULL) FOR text IN texts] AS reals,
+           [if(text SIMILAR TO ' *[+-]?[0-9]+ *', try_cast(text AS BIGINT), NULL) FOR text IN texts] AS integers
+    FROM passenger_csv
+    WHERE line_text NOT IN ('', 'PassengerId,Survived,Pclass,Name,Age,SibSp,Parch,Ticket,Fare,Remarks')
+),
+passengers AS (
+    SELECT line_no, integers[1] AS passenger_id, try_cast(integers[2] AS INT) AS survived,
+           try_cast(integers[3] AS INT) AS pclass, texts[4] AS name, reals[5] AS age,
+           try_cast(integers[6] AS INT) AS sib_sp, try_cast(integers[7] AS INT) AS parch, texts[8] AS ticket,
+           reals[9] AS fare, texts[10] AS remarks
+    FROM passenger_fields
+),
 -- The facts with the ids, keys and names of their members.
 facts AS (
     SELECT row_number() OVER (

@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tripmart.plans.clean_layer import CleanLayer
 from tripmart.plans.raw_layer import RawLayer
+from tripmart.session import run_together
 from tripmart.sources.monthly import ALL_MONTHS, LandingZone, MonthlySource, check_dataset
 
 log = logging.getLogger(__name__)
@@ -80,15 +82,7 @@ class Warehouse:
         self, source: MonthlySource, dataset: str, year: int, months: Sequence[int], force: bool = False
     ) -> LoadReport:
         """Load months, then build the clean layer if, and only if, the year now has all twelve."""
-        raw = self.raw(dataset)
-        loaded_rows = sum(raw.load(source, year, months, force).values())
-        missing = raw.missing_months(year)
-        report = LoadReport(loaded_rows, raw.read(year).count(), len(ALL_MONTHS) - len(missing), not missing)
-        if missing:
-            log.info("%s %d is not built: months %s are missing", dataset, year, missing)
-            return report
-        clean = self.clean(dataset, year)
-        return report._replace(fact_rows=clean.rebuild(raw), staging_rows=clean.staging.read().count())
+        return self._build_if_complete(dataset, year, self.raw(dataset).load(source, year, months, force))
 
     def load_year(
         self, source: MonthlySource, dataset: str, year: int, runs: Sequence[Sequence[int]] = THIRDS_OF_A_YEAR
@@ -97,5 +91,17 @@ class Warehouse:
         return [self.load_and_build(source, dataset, year, months) for months in runs]
 
     def backfill(self, source: MonthlySource, dataset: str, years: Sequence[int]) -> dict[int, LoadReport]:
-        """Load whole years side by side, and build each one that turns out complete."""
-        return {year: self.load_and_build(source, dataset, year, ALL_MONTHS) for year in years}
+        """Load whole years, then build those that turn out complete, all at the same time."""
+        loaded = {year: self.raw(dataset).load(source, year, ALL_MONTHS) for year in years}
+        builds = (partial(self._build_if_complete, dataset, year, rows) for year, rows in loaded.items())
+        return dict(zip(loaded, run_together(self.spark, *builds)))
+
+    def _build_if_complete(self, dataset: str, year: int, loaded: dict[int, int]) -> LoadReport:
+        raw, clean = self.raw(dataset), self.clean(dataset, year)
+        missing = raw.missing_months(year)
+        report = LoadReport(sum(loaded.values()), raw.read(year).count(), len(ALL_MONTHS) - len(missing), not missing)
+        if missing:
+            log.info("%s %d is not built: months %s are missing", dataset, year, missing)
+            return report
+        fact_rows = clean.rebuild(raw)
+        return report._replace(staging_rows=clean.read_staging().count(), fact_rows=fact_rows)

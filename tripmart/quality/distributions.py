@@ -116,6 +116,7 @@ def duration_limits(trips: DataFrame, deviations: float = 4.0, max_passes: int =
                 "trips",
                 "rounds + int(n < n_before) AS rounds",
                 "origin + total / n AS mean",
+                "(origin * n + total) / (100 * n) AS mean_minutes",
                 "sqrt(try_divide(abs(squares - total * total / n), n - 1)) AS deviation",
             )
         )
@@ -125,7 +126,7 @@ def duration_limits(trips: DataFrame, deviations: float = 4.0, max_passes: int =
         "n AS kept_trips",
         "cast(low * 0.01 AS decimal(12,2)) AS min_minutes",
         "cast(high * 0.01 AS decimal(12,2)) AS max_minutes",
-        "mean / 100 AS mean_minutes",
+        "mean_minutes",
         "rounds",
     )
 

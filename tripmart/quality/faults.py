@@ -12,6 +12,7 @@ from tripmart.functions.cleaning import clean_money
 from tripmart.functions.exact import exact_percentage, exact_sum
 from tripmart.plans.trips import is_valid, staging_faults
 from tripmart.schemas import SOURCE, SOURCE_VALUES, TEXT, columns
+from tripmart.sources import storage
 from tripmart.sources.tables import Table
 
 # The kinds of erroneous row, as conditions on the source values.
@@ -58,6 +59,7 @@ def rejected_trips(deliveries: DataFrame) -> DataFrame:
 
 def quarantine(deliveries: DataFrame, path: str) -> DataFrame:
     """Store the ``rejected_trips`` in place of an earlier quarantine, and return them as stored."""
+    storage.require_replaceable(deliveries.sparkSession, path)
     table = Table(deliveries.sparkSession, path, QUARANTINE)
     table.replace(rejected_trips(deliveries).hint("rebalance"))
     return table.read()

@@ -51,7 +51,7 @@ def _cell(i: str, j: str) -> str:
 def _crowded_points(trips: DataFrame, width: int) -> DataFrame:
     """The distinct points with their cells (i, j), less those that provably have no pickup near them."""
     stretch = _CELLS_PER_STRETCH * width
-    in_order = f"OVER (PARTITION BY {', '.join(_PLANE)}, stretch ORDER BY pickup)"
+    in_order = f"OVER (PARTITION BY stretch, {', '.join(_PLANE)} ORDER BY pickup)"
     return (
         trips.groupBy(
             *_PLANE,
@@ -105,7 +105,7 @@ def _cell_links(points: DataFrame, width: int) -> DataFrame:
         .selectExpr(
             "*",
             f"""min(if(in_b = 1, y, NULL)) OVER (
-                PARTITION BY {", ".join(_PLANE)}, i, j, di, dj ORDER BY x, in_b DESC ROWS UNBOUNDED PRECEDING
+                PARTITION BY i, j, di, dj, {", ".join(_PLANE)} ORDER BY x, in_b DESC ROWS UNBOUNDED PRECEDING
             ) AS reach""",
         )
         .where("in_b = 0 AND reach <= y")

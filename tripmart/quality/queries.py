@@ -133,6 +133,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.reversal_matching(inputs.deliveries(spark, data_dir))
 
 
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's monthly takings, less reversed charges and repeated versions of a ride."""
+    return repeats.net_revenue(inputs.deliveries(spark, data_dir), YEAR)
+
+
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each republished file adds to or withdraws from the version before it."""
     return repeats.revision_diff(inputs.deliveries(spark, data_dir), inputs.deliveries(spark, data_dir, REVISIONS))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.copies import count_copies, rows_sharing_a_key
-from tripmart.plans.trips import clean_trips, distinct_trips, trip_values, valid_trips
+from tripmart.functions.exact import exact_sum
+from tripmart.functions.hashing import fingerprint
+from tripmart.operators.copies import count_copies, keep_keys, repeated_keys
+from tripmart.plans.trips import clean_trips, distinct_trips, is_valid, trip_values, valid_trips
 from tripmart.schemas import RIDE, SOURCE_VALUES
 from tripmart.scratch import materialize
 
@@ -13,11 +15,15 @@ _SOURCE_RIDE = ("vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "p
 
 
 def cross_file_duplicates(deliveries: DataFrame) -> DataFrame:
-    """Surplus copies by the first file that holds the trip, ``home_file``, and the file they are in."""
-    one_trip = Window.partitionBy(*SOURCE_VALUES)
+    """Surplus copies by the first file that holds the trip, ``home_file``, and the file they are in.
+
+    Rows whose fingerprint is unique have no copy and are set aside first; the others are compared by value.
+    """
+    values = trip_values(deliveries, ["file_name"]).withColumn("fingerprint", fingerprint(SOURCE_VALUES))
+    one_trip = Window.partitionBy("fingerprint", *SOURCE_VALUES)
     return (
         # After counting, a trip has one row per file, which bounds the window.
-        count_copies(trip_values(deliveries, ["file_name"]))
+        keep_keys(count_copies(values), repeated_keys(values, ["fingerprint"]).select("fingerprint"))
         .select(F.min("file_name").over(one_trip).alias("home_file"), "file_name", "copies")
         .selectExpr("home_file", "file_name", "copies - int(file_name = home_file) AS surplus")
         .where("surplus > 0")
@@ -30,11 +36,12 @@ def conflicting_trip_versions(raw: DataFrame) -> DataFrame:
     """The rides that staging holds more than once, and the money that this counts too often.
 
     ``distinct_versions`` is 1 where only cleaning made the versions equal. Rides that were reported
-    once are set aside by their key alone, before any whole row is shuffled or cleaned.
+    once are set aside by their key alone, before any row is cleaned.
     """
-    suspects = rows_sharing_a_key(valid_trips(raw).selectExpr(*SOURCE_VALUES), _SOURCE_RIDE)
+    valid = valid_trips(raw)
+    repeated_rides = repeated_keys(valid, _SOURCE_RIDE).select(*_SOURCE_RIDE)
     return (
-        count_copies(clean_trips(distinct_trips(suspects)))
+        count_copies(clean_trips(keep_keys(distinct_trips(valid), repeated_rides)))
         .groupBy(*RIDE)
         .agg(
             F.sum("copies").alias("versions"),
@@ -70,9 +77,9 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
     Staging drops a reversal but keeps its charge, so ``cancelled_amount`` overstates the takings.
     """
     billed = billed_rows(raw)
-    reversed_rides = materialize(billed.where("total_amount < 0").select(*_SOURCE_RIDE).distinct())
+    reversed_rides = billed.where("total_amount < 0").select(*_SOURCE_RIDE).distinct()
     return (
-        as_payments(distinct_trips(billed.join(reversed_rides, list(_SOURCE_RIDE), "left_semi")))
+        as_payments(keep_keys(distinct_trips(billed), reversed_rides))
         .groupBy(*RIDE, "amount")
         .agg(F.expr("count_if(is_reversal) AS reversals"), F.expr("count_if(NOT is_reversal) AS charges"))
         .where("reversals > 0")
@@ -80,6 +87,34 @@ def reversal_matching(raw: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(raw: DataFrame, year: int) -> DataFrame:
+    """Per month and vendor, the takings that the facts book and what remains of them.
+
+    Each reversal cancels one fact of the same ride and amount. Of the facts then left for a ride, only
+    the largest counts as ``net_amount``; the others are its ``repeated_amount``.
+    """
+    billed = billed_rows(raw).where(F.year("tpep_pickup_datetime") == year)
+    return (
+        as_payments(distinct_trips(billed).withColumn("is_fact", is_valid()), "is_fact")
+        .groupBy(*RIDE, "amount")
+        .agg(F.count_if("is_fact").alias("facts"), F.count_if("is_reversal").alias("reversals"))
+        .where("facts > 0")
+        .groupBy(*RIDE)
+        .agg(
+            F.expr("sum(amount * facts) AS booked"),
+            F.expr("sum(amount * least(facts, reversals)) AS reversed"),
+            F.expr("max(if(facts > reversals, amount, 0)) AS net"),
+        )
+        .groupBy(F.month("pickup_datetime").alias("trip_month"), "vendor_id")
+        .agg(
+            exact_sum("booked").alias("booked_amount"),
+            exact_sum("reversed").alias("reversed_amount"),
+            exact_sum(F.expr("booked - reversed - net")).alias("repeated_amount"),
+            exact_sum("net").alias("net_amount"),
+        )
+    )
+
+
 def revision_diff(first_published: DataFrame, republished: DataFrame) -> DataFrame:
     """The rows whose number of copies differs between a revision and the version before it.
 

@@ -9,7 +9,8 @@ WITH RECURSIVE kept (pass, pickup_location_id, minutes) AS (
          OR abs(minutes - avg(minutes) OVER location) <= 4 * stddev_samp(minutes) OVER location
 ),
 passes AS (
-    SELECT pickup_location_id, pass, count(*) AS size, min(minutes) AS low, max(minutes) AS high, avg(minutes) AS mean
+    SELECT pickup_location_id, pass, count(*) AS size, min(minutes) AS low, max(minutes) AS high,
+           (100 * sum(minutes))::BIGINT / (100 * count(*)) AS mean
     FROM kept GROUP BY ALL
 )
 SELECT pickup_location_id, max(size) AS trips, min(size) AS kept_trips, max(low) AS min_minutes,

@@ -59,6 +59,7 @@ REPORTS: dict[str, Callable[[StoredYear], DataFrame]] = {
     "cross_file_duplicates": lambda s: repeats.cross_file_duplicates(s.raw.read_deliveries()),
     "conflicting_trip_versions": lambda s: repeats.conflicting_trip_versions(s.deliveries()),
     "reversal_matching": lambda s: repeats.reversal_matching(s.deliveries()),
+    "net_revenue": lambda s: repeats.net_revenue(s.deliveries(), s.year),
     "reconcile_counts": lambda s: audits.reconcile_counts(s.deliveries(), s.year),
     "impute_route_median": lambda s: distributions.impute_route_median(clean_trips(s.deliveries())),
     "route_matrix_completion": lambda s: routes.route_matrix_completion(s.deliveries()),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.names import quoted
+from tripmart.sources import storage
 
 # Spark's defaults escape with a backslash, trim on writing and cut times to milliseconds.
 _DIALECT = {
@@ -23,6 +24,7 @@ _NUMBER = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 files, each with the header, in place of an earlier export."""
+    storage.require_replaceable(df.sparkSession, path)
     # A lone null would be written as an empty line, which readers skip.
     null = '""' if len(df.columns) == 1 else ""
     df.write.mode("overwrite").options(**_EXPORT, nullValue=null).csv(path)

@@ -36,6 +36,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds something other than an earlier Spark output, since overwriting empties it."""
+    file_system, output_files = resolve(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
+    if not file_system.globStatus(output_files) and child_names(spark, path):
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = resolve(spark, path)

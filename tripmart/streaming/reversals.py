@@ -41,7 +41,8 @@ class ReversalMatching(BatchwiseJob):
             )
 
         reversals = materialize(counted(payments.where("is_reversal"), "reversal"))
-        charges = counted(payments.where("NOT is_reversal").join(reversals, _MATCH.names, "left_semi"), "charge")
+        # While the reversals can be broadcast, Spark applies this filter before it counts the charges.
+        charges = counted(payments.where("NOT is_reversal"), "charge").join(reversals, _MATCH.names, "left_semi")
         pairs = charges.join(reversals, _MATCH.names).selectExpr(
             *PAIRS.names, "charges * reversals - earlier_charges * earlier_reversals AS new_pairs"
         )
