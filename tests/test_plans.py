@@ -8,7 +8,7 @@ from tripmart.analytics import queries as analytics
 from tripmart.operators.copies import keep_keys
 from tripmart.plans import inputs, star
 from tripmart.plans import queries as plans
-from tripmart.plans.trips import distinct_trips
+from tripmart.plans.trips import distinct_trips, hash_and_clean
 from tripmart.quality import queries as quality
 from tripmart.scratch import materialize
 from tripmart.session import temporary_settings
@@ -74,7 +74,14 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, small_data, f
         assert final_plan(star.lookup_keys(trips, dimensions)).count("BroadcastHashJoin") == broadcasts
 
 
-@pytest.mark.parametrize("query", [plans.typed_trips, inputs.staged, inputs.trips, quality.total_amount_audit])
+def staging_as_it_is_written(spark, data_dir):
+    trips = distinct_trips(inputs.deliveries(spark, data_dir)).repartition("tpep_pickup_datetime")
+    return hash_and_clean(trips).selectExpr("*", "month(trip_date) AS month").sortWithinPartitions("month", "trip_date")
+
+
+@pytest.mark.parametrize(
+    "query", [plans.typed_trips, plans.valid_trips, staging_as_it_is_written, inputs.trips, quality.total_amount_audit]
+)
 def test_wide_projections_are_short_enough_to_be_compiled(spark, small_data, capsys, query):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         query(spark, small_data).explain("codegen")

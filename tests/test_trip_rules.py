@@ -78,7 +78,8 @@ def test_duration_follows_the_wall_clock(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("change", [{"fare_amount": 1e18}, {"extra": float("inf")}, {"payment_type": 2**40}])
 def test_a_value_too_large_for_staging_fails_the_job(spark, ansi, change):
-    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="does not fit"):
+    overflow = "does not fit|NUMERIC_VALUE_OUT_OF_RANGE"
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match=overflow):
         clean_trips(deliveries(spark, [trip(**change)])).collect()
 
 

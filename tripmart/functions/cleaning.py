@@ -12,11 +12,10 @@ def nearest_int(value: Column) -> Column:
 def two_places(value: Column) -> Column:
     """A non-null number as a decimal with two places, halves away from zero.
 
-    Going through ten places first drops binary noise, so 1.005 and 1.0049999999999997 both give
-    1.01. A value that does not fit, infinity included, fails the job.
+    A double is rounded as the decimal that it spells, so 1.005 gives 1.01 although its binary value
+    is a little less. A value that does not fit, infinity included, fails the job.
     """
-    rounded = value.try_cast("decimal(28,10)").cast("decimal(20,2)")
-    return F.coalesce(rounded, F.raise_error("a measure does not fit decimal(20,2)"))
+    return F.coalesce(value.cast("decimal(20,2)"), F.raise_error("a measure does not fit decimal(20,2)"))
 
 
 def null_outside_range(value: Column, low: int = 1, high: int = 8) -> Column:
@@ -30,13 +29,18 @@ def non_negative_measure(value: Column) -> Column:
 
 
 def positive_id(value: Column) -> Column:
-    """An integer if the value is above 0, else null."""
+    """An integer id if it is above 0, else null."""
+    return F.when(value > 0, value)
+
+
+def positive_code(value: Column) -> Column:
+    """A number of any type as an integer code if it is above 0, else null."""
     return F.when(value > 0, nearest_int(value))
 
 
 def default_code(value: Column, default: int) -> Column:
     """An integer code, or ``default`` if the value is null or not above 0."""
-    return F.coalesce(positive_id(value), F.lit(default))
+    return positive_code(value).otherwise(default)
 
 
 def blank_to_null(text: Column) -> Column:

@@ -30,16 +30,15 @@ cleaned AS (
            tpep_pickup_datetime AS pickup_datetime,
            tpep_dropoff_datetime AS dropoff_datetime,
            CASE WHEN passenger_count BETWEEN 1 AND 8 THEN round_even(passenger_count, 0)::INT END AS passenger_count,
-           CASE WHEN trip_distance >= 0 THEN round(trip_distance::DECIMAL(28, 10), 2)::DECIMAL(20, 2) END
-               AS trip_distance,
+           CASE WHEN trip_distance >= 0 THEN trip_distance::VARCHAR::DECIMAL(20, 2) END AS trip_distance,
            CASE WHEN ratecode_id > 0 THEN round_even(ratecode_id, 0)::INT END AS rate_code_id,
            nullif(trim(store_and_fwd_flag, ' '), '') AS store_and_fwd_flag,
            CASE WHEN pu_location_id > 0 THEN pu_location_id END AS pickup_location_id,
            CASE WHEN do_location_id > 0 THEN do_location_id END AS dropoff_location_id,
            CASE WHEN payment_type > 0 THEN payment_type::INT ELSE 5 END AS payment_type_id,
-           round(coalesce(COLUMNS('^(fare_amount|extra|mta_tax|tip_amount|tolls_amount|.*_surcharge|.*_fee)$'), 0)
-               ::DECIMAL(28, 10), 2)::DECIMAL(20, 2),
-           round(coalesce(total_amount, 0)::DECIMAL(28, 10), 2)::DECIMAL(20, 2) AS total_amount,
+           coalesce(COLUMNS('^(fare_amount|extra|mta_tax|tip_amount|tolls_amount|.*_surcharge|.*_fee)$'), 0)
+               ::VARCHAR::DECIMAL(20, 2),
+           coalesce(total_amount, 0)::VARCHAR::DECIMAL(20, 2) AS total_amount,
            tpep_pickup_datetime::DATE AS trip_date,
            ((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)
                + if(tpep_dropoff_datetime < tpep_pickup_datetime, -300000, 300000)) // 600000 * 0.01)::DECIMAL(20, 2)

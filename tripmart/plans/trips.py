@@ -33,7 +33,7 @@ def cleaned_values() -> Mapping[str, Column]:
         "dropoff_datetime": dropoff,
         "passenger_count": cleaning.null_outside_range(F.col("passenger_count")),
         "trip_distance": cleaning.non_negative_measure(F.col("trip_distance")),
-        "rate_code_id": cleaning.positive_id(F.col("ratecode_id")),
+        "rate_code_id": cleaning.positive_code(F.col("ratecode_id")),
         "store_and_fwd_flag": cleaning.blank_to_null(F.col("store_and_fwd_flag")),
         "pickup_location_id": cleaning.positive_id(F.col("pu_location_id")),
         "dropoff_location_id": cleaning.positive_id(F.col("do_location_id")),

@@ -118,8 +118,8 @@ def net_revenue(raw: DataFrame, year: int) -> DataFrame:
 def revision_diff(first_published: DataFrame, republished: DataFrame) -> DataFrame:
     """The rows whose number of copies differs between a revision and the version before it.
 
-    A small table says which comparisons each version takes part in, and on which side. Joining it
-    drops the files that were never republished, and all comparisons then share one aggregation.
+    A small table says which comparisons each version takes part in, and on which side, so that all
+    comparisons share one aggregation. Files that were never republished are not read.
     """
     sides = materialize(
         republished.select("file_name", "revision")
@@ -129,8 +129,10 @@ def revision_diff(first_published: DataFrame, republished: DataFrame) -> DataFra
             "file_name", "revision AS compared", "stack(2, previous, false, revision, true) AS (revision, is_after)"
         )
     )
+    names = [name for (name,) in sides.select("file_name").distinct().collect()]
     return (
-        first_published.unionByName(republished)
+        first_published.where(F.col("file_name").isin(names))
+        .unionByName(republished)
         .join(sides, ["file_name", "revision"])
         .groupBy("file_name", F.col("compared").alias("revision"), *SOURCE_VALUES)
         .agg(F.expr("count_if(NOT is_after) AS copies_before"), F.expr("count_if(is_after) AS copies_after"))
