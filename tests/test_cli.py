@@ -40,6 +40,13 @@ def test_every_report_runs_on_stored_layers(warehouse, capsys, name):
     assert capsys.readouterr().out.startswith("+-")
 
 
+def test_refusals_are_explained(warehouse, published, capsys):
+    assert main(["load", *warehouse, "--folder", published, "--months", "13"]) == 2
+    assert main(["report", *warehouse, "--year", "2024", "vendor_summary"]) == 2
+    messages = capsys.readouterr().err
+    assert "months run from 1 to 12" in messages and "has no complete build" in messages
+
+
 def test_export(warehouse, monkeypatch, capsys):
     monkeypatch.setenv(JDBC_URL_VARIABLE, f"jdbc:derby:memory:cli_{uuid.uuid4().hex};create=true")
     main(["export", *warehouse, "--schema", "raw", "--table", "trips", "--mode", "replace"])

@@ -50,8 +50,16 @@ def deliver(spark, tmp_path):
 def test_raw_ingest_takes_each_file_once(deliver, tmp_path):
     deliver(RawIngest, [trip(month=3, extra=NAN)] * 2)
     publish(tmp_path / "landing", [trip(month=1, minutes=-1)])
+    parts = tmp_path / "landing" / "yellow_tripdata_2025-05.parquet"
+    parts.mkdir()
+    pq.write_table(as_published([trip()]).drop_columns(["file_name"]), parts / "part-0.parquet")
     stored = deliver(RawIngest, []).read()
-    assert rows(stored, "source_year", "source_month", "extra") == [(2025, 1, 0.0), (2025, 3, None), (2025, 3, None)]
+    assert rows(stored, "source_year", "source_month", "extra") == [
+        (2025, 1, 0.0),
+        (2025, 3, None),
+        (2025, 3, None),
+        (2025, 5, 0.0),
+    ]
     for month, url, ingested_at in rows(stored, "source_month", "source_file_url", "ingested_at"):
         assert url.endswith(f"2025-{month:02d}.parquet")
         assert abs(datetime.now(UTC) - ingested_at.replace(tzinfo=UTC)) < timedelta(minutes=30)

@@ -69,13 +69,14 @@ def test_a_stopped_load_is_finished_by_repeating_it(warehouse, serve):
     first = warehouse.raw("yellow")
     first.load(source, 2025, [1, 2])
     with stop_after_part_of(first.table, "replace_partitions", "vendor_id = 1"), pytest.raises(OSError):
-        first.load(source, 2025, [2])
+        first.load(source, 2025, [2, 4])
 
     second = warehouse.raw("yellow")
     with pytest.raises(UnfinishedWork, match=r"months \[2\]"):
         warehouse.build_clean("yellow", 2025)
     assert second.load_missing(source, 2025, [1, 2, 3, 4]) == {1: "skipped", 2: "loaded", 3: "loaded", 4: "absent"}
     assert rows(second.read(), "source_month", "vendor_id") == [(m, v) for m in (1, 2, 3) for v in (1, 2)]
+    assert second.unfinished_months(2025) == []
     assert second.load_missing(source, 2025, [2, 3]) == {2: "skipped", 3: "skipped"}
     assert second.load_missing(source, 2025, [2], force=True) == {2: "loaded"}
 

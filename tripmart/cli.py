@@ -3,10 +3,13 @@
 import argparse
 import logging
 import os
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.constraints import ConstraintViolation
+from tripmart.plans.clean_layer import UnfinishedWork
 from tripmart.plans.passengers import impute_passenger_file
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality.audits import warehouse_acceptance
@@ -102,6 +105,8 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a raw year to a table of the SQL database at $TRIPMART_JDBC_URL."""
+    if JDBC_URL_VARIABLE not in os.environ:
+        raise ValueError(f"set {JDBC_URL_VARIABLE} to the database's JDBC URL")
     rows = _warehouse(spark, args).raw(args.dataset).read(args.year)
     database = Database(os.environ[JDBC_URL_VARIABLE])
     print(sink_jdbc(rows, database, args.schema, args.table, args.mode, args.batch_size), "rows exported")
@@ -175,4 +180,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or get_session(), args) or 0
+    try:
+        return args.run(SparkSession.getActiveSession() or get_session(), args) or 0
+    except (ValueError, FileExistsError, ConstraintViolation, UnfinishedWork) as refusal:
+        print(f"tripmart: {refusal}", file=sys.stderr)
+        return 2

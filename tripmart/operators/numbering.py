@@ -12,6 +12,8 @@ from tripmart.scratch import materialize
 MAX_BLOCK_ROWS = 4_000_000
 _MIN_BLOCK_ROWS = 30_000
 _MIN_BLOCKS = 16
+# Beyond this a task takes several blocks, since the bookkeeping of a shuffle grows with its tasks.
+_MAX_TASKS = 100_000
 
 
 def rank_ids(df: DataFrame, groups: Sequence[str], id_column: str, name: str) -> DataFrame:
@@ -57,7 +59,7 @@ def number_rows(
     place = f"row_number() OVER (PARTITION BY _block ORDER BY {', '.join(map(quoted, [day, *order]))})"
     return (
         blocked.select(*df.columns, "_block", "_offset")
-        .repartitionById(total // block_rows + 1, "_block")
+        .repartitionById(min(total // block_rows + 1, _MAX_TASKS), "_block")
         .withColumn(name, F.expr(f"{start - 1}L + _offset + {place}"))
         .drop("_block", "_offset")
     )

@@ -65,6 +65,7 @@ class CurrentTrips:
 
     A version outranks another by revision, then total, tip and payment type. Each ride keeps its best
     version and its best first-published one; both are maxima, so upserts commute and may be repeated.
+    That is also the repair if a job dies in the moment when it swaps a month: apply all files again.
     """
 
     _VERSION = columns(revision=INT, total_amount=STAGED_MEASURE, tip_amount=STAGED_MEASURE, payment_type_id=INT)
@@ -82,9 +83,8 @@ class CurrentTrips:
             .where("vendor_id IS NOT NULL")
             .selectExpr(*self._KEY, f"{version} AS newest", f"if(revision = 0, {version}, NULL) AS original")
         )
-        months = [month for (month,) in offered.select(F.month("trip_date")).distinct().collect()]
         merged = (
-            union_all([self.table.read_months(months), offered])
+            union_all([self.table.read_months_of(offered), offered])
             .groupBy(*self._KEY)
             .agg(F.max("newest").alias("newest"), F.max("original").alias("original"))
         )

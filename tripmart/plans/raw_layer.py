@@ -50,17 +50,12 @@ class RawLayer:
         return self.read(year).withColumn("file_name", F.right("source_file_url", F.lit(length)))
 
     def loaded_at(self, year: int) -> dict[int, str]:
-        """The time of load of each month that is both finished and still in storage."""
-        stored = storage.child_names(self.spark, f"{self.table.path}/source_year={year}")
-        return {
-            int(month): entry
-            for month, entry in self._journal(year).read().items()
-            if entry != _UNFINISHED and f"source_month={month}" in stored
-        }
+        """The time of load of each stored month that is finished."""
+        return {month: entry for month, entry in self._stored_months(year).items() if entry != _UNFINISHED}
 
     def unfinished_months(self, year: int) -> list[int]:
-        """The months whose last load began but never ended."""
-        return sorted(int(month) for month, entry in self._journal(year).read().items() if entry == _UNFINISHED)
+        """The months that hold rows for which no finished load answers."""
+        return [month for month, entry in self._stored_months(year).items() if entry == _UNFINISHED]
 
     def missing_months(self, year: int) -> list[int]:
         """The months that keep a year from being complete."""
@@ -113,5 +108,10 @@ class RawLayer:
             actions |= {month: "loaded" for month, rows in loaded.items() if rows}
         return actions
 
+    def _stored_months(self, year: int) -> dict[int, str]:
+        folders = set(storage.child_names(self.spark, f"{self.table.path}/source_year={year}"))
+        entries = self._journal(year).read()
+        return {m: entries.get(str(m), _UNFINISHED) for m in ALL_MONTHS if f"source_month={m}" in folders}
+
     def _journal(self, year: int) -> Journal:
         return Journal(self.spark, f"{self.folder}/_journal/{self.dataset}/{year}")

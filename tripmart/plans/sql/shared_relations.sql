@@ -45,7 +45,7 @@ cleaned AS (
                AS trip_duration_minutes
     FROM published
 ),
-judged AS (
+classified AS (
     SELECT *,
            coalesce(dropoff_datetime > pickup_datetime AND pickup_location_id IS NOT NULL
                AND dropoff_location_id IS NOT NULL AND trip_distance IS NOT NULL
@@ -61,10 +61,10 @@ judged AS (
            errors != (false, false, false, false, false) AS erroneous
     FROM cleaned
 ),
-records AS (SELECT * FROM judged WHERE origin = 'records'),
-all_years AS (SELECT * FROM judged WHERE origin != 'revisions'),
+records AS (SELECT * FROM classified WHERE origin = 'records'),
+all_years AS (SELECT * FROM classified WHERE origin != 'revisions'),
 newest_revisions AS (
-    SELECT * FROM judged WHERE origin != 'backfill' QUALIFY revision = max(revision) OVER (PARTITION BY file_name)
+    SELECT * FROM classified WHERE origin != 'backfill' QUALIFY revision = max(revision) OVER (PARTITION BY file_name)
 ),
 distinct_records AS (
     SELECT DISTINCT * EXCLUDE (origin, file_name, revision, source_year, source_month, source, errors, erroneous)

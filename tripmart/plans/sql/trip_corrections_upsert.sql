@@ -5,7 +5,7 @@ WITH rides AS (
                ORDER BY revision DESC, total_amount DESC, tip_amount DESC, payment_type_id DESC) AS newest,
            first({payment_type_id: payment_type_id, tip_amount: tip_amount, total_amount: total_amount}
                ORDER BY total_amount DESC, tip_amount DESC, payment_type_id DESC) FILTER (revision = 0) AS original
-    FROM judged
+    FROM classified
     WHERE origin != 'backfill' AND valid AND vendor_id IS NOT NULL
     GROUP BY ALL
 )

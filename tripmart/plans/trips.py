@@ -49,7 +49,7 @@ def cleaned_values() -> Mapping[str, Column]:
 def staging_faults() -> Mapping[str, Column]:
     """Why a row is kept out of staging. None of the tests is ever null.
 
-    They judge the cleaned values, but are stated on the source values so that a sound row is
+    They concern the cleaned values, but are stated on the source values so that a sound row is
     recognised without being converted to decimals.
     """
     return {

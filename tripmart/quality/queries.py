@@ -228,6 +228,6 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each republished file is new, judged from a compact summary of the loaded trips."""
+    """How much of each republished file is new, according to a compact summary of the loaded trips."""
     summary = sketches.summarize_known_trips(inputs.deliveries(spark, data_dir), new_folder(spark, "known_trips"))
     return sketches.screen_new_trips(inputs.deliveries(spark, data_dir, REVISIONS), summary)

@@ -1,4 +1,4 @@
-WITH versions AS (SELECT file_name, revision, source, count(*) AS copies FROM judged
+WITH versions AS (SELECT file_name, revision, source, count(*) AS copies FROM classified
     WHERE origin != 'backfill' GROUP BY ALL),
 steps AS (
     SELECT *, coalesce(lag(revision) OVER (PARTITION BY file_name ORDER BY revision), 0) AS previous

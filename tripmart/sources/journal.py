@@ -1,6 +1,7 @@
 """A durable note of how far a job has come."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,7 @@ class Journal:
 
     def read(self) -> dict:
         """The current state, which is empty before the first write."""
-        for version in reversed(self._versions()):
+        for version in self._newest_first():
             try:
                 return json.loads(storage.read_text(self.spark, self._path(version)))
             except json.JSONDecodeError:
@@ -29,12 +30,12 @@ class Journal:
 
     def write(self, state: dict) -> None:
         """Make ``state`` the current state."""
-        version = max(self._versions(), default=0) + 1
+        version = next(self._newest_first(), 0) + 1
         storage.create_text(self.spark, self._path(version), json.dumps(state, sort_keys=True))
 
-    def _versions(self) -> list[int]:
+    def _newest_first(self) -> Iterator[int]:
         stems = (name.removesuffix(".json") for name in storage.child_names(self.spark, self.folder))
-        return [int(stem) for stem in stems if stem.isdigit()]
+        return (int(stem) for stem in stems if stem.isdigit())
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:08d}.json"

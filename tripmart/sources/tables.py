@@ -105,6 +105,10 @@ class DateClusteredTable(Table):
         """The rows whose ``trip_date`` lies in one of the calendar months."""
         return self._scan().where(F.col("trip_month").isin(sorted(months))).selectExpr(*self.schema.names)
 
+    def read_months_of(self, trips: DataFrame) -> DataFrame:
+        """The rows of the calendar months in which ``trips`` have a ``trip_date``."""
+        return self.read_months(month for (month,) in trips.select(F.month("trip_date")).distinct().collect())
+
     def read_period(self, start: date, end: date) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``."""
         months = {(start + timedelta(days)).month for days in range(min((end - start).days, 366))}

@@ -30,14 +30,16 @@ def watch_landing(
 ) -> DataFrame:
     """The Parquet files that arrive below ``folder``, as a stream of deliveries with their lineage.
 
-    A file is either named after its month or says in a ``file_name`` column which month each row is from.
+    A file is named after its month, or is a part in a folder of that name, or says in a ``file_name``
+    column which month each row is from.
     """
+    own_name, parent = "_metadata.file_name", "split_part(_metadata.file_path, '/', -2)"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     published = reader.parquet(folder).withColumns(
         {
-            "file_name": F.coalesce("file_name", "_metadata.file_name"),
+            "file_name": F.expr(f"coalesce(file_name, if({own_name} LIKE 'part-%', {parent}, {own_name}))"),
             "revision": F.zeroifnull("revision"),
             "source_file_url": F.concat_ws("#", "_metadata.file_path", "file_name"),
         }

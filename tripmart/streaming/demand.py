@@ -81,10 +81,12 @@ class HourlyDemand(_SlotCounter):
         def month_of(micros: Column) -> Column:
             return F.trunc(from_micros(micros), "month")
 
+        since = to_micros(month_of(F.lit(first)).cast(TIME))
+        until = to_micros(F.add_months(month_of(F.lit(last)), 1).cast(TIME))
+        slot = F.col("slot")
         self.table.replace_partitions(
-            slots.withColumn("month", month_of(F.col("slot")))
-            .where(F.col("month").between(month_of(F.lit(first)), month_of(F.lit(last))))
-            .groupBy("month", "pickup_location_id", from_micros(F.col("slot")).alias("hour_start"))
+            slots.where((slot >= since) & (slot < until))
+            .groupBy(month_of(slot).alias("month"), "pickup_location_id", from_micros(slot).alias("hour_start"))
             .agg(F.sum("trips").alias("trips"), exact_sum("total_amount").alias("total_amount"))
             .hint("rebalance", "month")
         )

@@ -2,18 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.functions.hashing import compact_hash
+from tripmart.operators.conform import union_all
 from tripmart.plans import star
 from tripmart.plans.merges import merge_into_staging
 from tripmart.plans.star import DIMENSIONS
 from tripmart.plans.trips import fact_grain, stage_trips
-from tripmart.schemas import BYTES, DELIVERY, FACT, FACT_DEFAULTS, INT, LONG, MEASURES, RAW, SOURCE, STAGING, columns
+from tripmart.schemas import BYTES, DELIVERY, FACT, FACT_DEFAULTS, INT, LONG, MEASURES, RAW, STAGING, columns
 from tripmart.scratch import materialize
 from tripmart.session import run_together
+from tripmart.sources.journal import Journal
 from tripmart.sources.tables import DateClusteredTable, Table
 from tripmart.streaming.base import BatchwiseJob, StreamJob
 
@@ -40,13 +42,12 @@ class RawIngest(StreamJob):
 class MonthReplacement(BatchwiseJob):
     """Keeps each month of a raw table at its newest revision, whose rows may come in any number of batches."""
 
-    _MONTH = columns(SOURCE, revision=INT, batch_id=LONG)
     _BEFORE_THE_STREAM = -1
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        partitions = ("file_name", "revision", "batch_id")
-        self.table = Table(spark, f"{root}/raw", columns(DELIVERY, batch_id=LONG), partition_by=partitions)
+        schema = columns(DELIVERY, batch_id=LONG, source_year=INT, source_month=INT)
+        self.table = Table(spark, f"{root}/raw", schema, partition_by=("source_year", "source_month"))
 
     def start_from(self, deliveries: DataFrame) -> None:
         """Store the files that were published before the stream began."""
@@ -55,27 +56,33 @@ class MonthReplacement(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the months for which the batch has a newer revision, add to those at the same one, drop the rest.
 
-        Rows are filed under their batch. If it is replayed after it replaced a month, it finds its own
-        revision there and overwrites only what it wrote before.
+        Rows carry the number of their batch, so a batch that is replayed can take out what it stored before.
         """
-        offered, held = _newest_revisions(batch), _newest_revisions(self.table.read())
+        offered = dict(batch.groupBy(_month_number()).max("revision").collect())
+        stored = self.table.read().where(_month_number().isin(list(offered)))
+        held = stored.groupBy(_month_number()).max("revision", "batch_id").collect()
 
-        def rows_of(names: list[str]) -> DataFrame:
-            wanted = [F.struct(F.lit(name), F.lit(offered[name])) for name in names]
-            return batch.where(F.struct("file_name", "revision").isin(wanted)).withColumn("batch_id", F.lit(batch_id))
+        newer = set(offered) - {month for month, revision, _ in held if revision >= offered[month]}
+        same = {month for month, revision, _ in held if revision == offered[month]}
+        replayed = same & {month for month, _, last_batch in held if last_batch == batch_id}
 
-        for name in (name for name in offered if offered[name] > held.get(name, offered[name])):
-            path = f"{self.table.path}/file_name={name}"
-            Table(self.spark, path, self._MONTH, partition_by=("revision", "batch_id")).replace(rows_of([name]))
-        if continued := [name for name in offered if offered[name] == held.get(name, offered[name])]:
-            self.table.replace_partitions(rows_of(continued))
+        def arrived(months: set[int]) -> DataFrame:
+            wanted = [F.struct(F.lit(month), F.lit(offered[month])) for month in months]
+            rows = batch.where(F.struct(_month_number(), "revision").isin(wanted))
+            return rows.withColumn("batch_id", F.lit(batch_id))
+
+        if newer | replayed:
+            earlier = stored.where(_month_number().isin(list(replayed)) & (F.col("batch_id") < batch_id))
+            self.table.replace_partitions(union_all([earlier, arrived(newer | replayed)]))
+        if same - replayed:
+            self.table.append(arrived(same - replayed))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")
 
 
-def _newest_revisions(deliveries: DataFrame) -> dict[str, int]:
-    return dict(deliveries.groupBy("file_name").max("revision").collect())
+def _month_number() -> Column:
+    return F.expr("source_year * 100 + source_month")
 
 
 class Staging(BatchwiseJob):
@@ -104,23 +111,28 @@ class StarUpsert(BatchwiseJob):
         self.dimensions = {d: Table(spark, f"{root}/{d.table}", d.schema()) for d in DIMENSIONS}
         hashed_fact = columns(FACT, trip_hash=BYTES)
         self.fact = DateClusteredTable(spark, f"{root}/fact_trip", hashed_fact, defaults=FACT_DEFAULTS)
+        self._keys = Journal(spark, f"{root}/_journal")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the new members and then the new facts. Both steps add only what is missing."""
         staged = materialize(stage_trips(batch, compact_hash).selectExpr(*star.FACT_INPUTS))
+        self._append_members(staged)
+        self._append_facts(fact_grain(staged, self.year))
 
+    def _append_members(self, staged: DataFrame) -> None:
         members = star.upsert_members(star.stack_members(self.read_dimensions()), staged)
         inserted = materialize(members.where("status = 'inserted'"))
         grown = {table for (table,) in inserted.select("dimension").distinct().collect()}
         appends = (partial(table.append, d.rows(inserted)) for d, table in self.dimensions.items() if d.table in grown)
         run_together(self.spark, *appends)
 
-        trips = fact_grain(staged, self.year)
-        months = [month for (month,) in trips.select(F.month("trip_date")).distinct().collect()]
-        last_key = self.fact.read().agg(F.max("trip_key")).first()[0] or 0
-        if last_key:
-            trips = materialize(trips.join(self.fact.read_months(months), "trip_hash", "left_anti"))
-        self.fact.append(star.lookup_keys(star.number_trips(trips, last_key + 1), self.read_dimensions()))
+    def _append_facts(self, trips: DataFrame) -> None:
+        if self.fact.exists():
+            trips = materialize(trips.join(self.fact.read_months_of(trips), "trip_hash", "left_anti"))
+        # Keys are reserved before they are used. A failed batch leaves a gap, never a repeat.
+        first_key = self._keys.read().get("next_key", 1)
+        self._keys.write({"next_key": first_key + trips.count()})
+        self.fact.append(star.lookup_keys(star.number_trips(trips, first_key), self.read_dimensions()))
 
     def read_dimensions(self) -> star.DimensionTables:
         """The rows of the four stored dimensions."""
