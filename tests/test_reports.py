@@ -22,19 +22,23 @@ HOUR = timedelta(hours=1)
 def test_near_duplicates_match_comparing_all_pairs(spark):
     chance = random.Random(7)
     before_midnight = datetime(2025, 5, 31, 23, 45)
-    trips = facts(
-        spark,
-        [
-            trip(
-                before_midnight + timedelta(seconds=chance.randrange(0, 1800, 5), microseconds=n % 7 // 6),
-                minutes=chance.randrange(60, 1200, 5) / 60,
-                vendor_id=chance.choice([1, 1, 2]),
-                total_amount=float(n),
-            )
-            for n in range(400)
-        ],
-    )
+    scattered = [
+        trip(
+            before_midnight + timedelta(seconds=chance.randrange(0, 1800, 5), microseconds=n % 7 // 6),
+            minutes=chance.randrange(60, 1200, 5) / 60,
+            vendor_id=chance.choice([1, 1, 2]),
+            total_amount=float(n),
+        )
+        for n in range(400)
+    ]
+    times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    clumped = [
+        centre | {"vendor_id": 3} | {name: centre[name] + timedelta(seconds=chance.randrange(20)) for name in times}
+        for centre in scattered[:80] * 12
+    ]
+    trips = facts(spark, scattered + clumped)
     points = rows(trips, "vendor_id", "pickup_datetime", "dropoff_datetime", "total_amount")
+    assert len(set(points)) == len(points)
     cluster_of = {point: frozenset([point]) for point in points}
     for a, b in itertools.combinations(points, 2):
         if a[0] == b[0] and max(abs(a[1] - b[1]), abs(a[2] - b[2])) <= timedelta(seconds=60):

@@ -109,7 +109,7 @@ class RawLayer:
         return actions
 
     def _stored_months(self, year: int) -> dict[int, str]:
-        folders = set(storage.child_names(self.spark, f"{self.table.path}/source_year={year}"))
+        folders = storage.child_names(self.spark, f"{self.table.path}/source_year={year}")
         entries = self._journal(year).read()
         return {m: entries.get(str(m), _UNFINISHED) for m in ALL_MONTHS if f"source_month={m}" in folders}
 

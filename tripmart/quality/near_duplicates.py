@@ -27,7 +27,7 @@ def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> Da
     """One row per chain-linked set of two or more trips, with the money that it counts too often."""
     width = tolerance_seconds * SECOND
     points = materialize(_crowded_points(trips, width))
-    components = connected_components(_cell_links(points, width))
+    components = connected_components(_cell_links(points.where("exposed"), width))
     return (
         points.selectExpr("*", f"{_cell('i', 'j')} AS node")
         .join(components, "node", "left")
@@ -49,9 +49,19 @@ def _cell(i: str, j: str) -> str:
 
 
 def _crowded_points(trips: DataFrame, width: int) -> DataFrame:
-    """The distinct points with their cells (i, j), less those that provably have no pickup near them."""
+    """The distinct points with their cells (i, j), less those that provably have no pickup near them.
+
+    A point is ``exposed`` unless others of its cell lie beyond it in all four diagonal directions. Only
+    exposed points can decide whether two cells are linked, and a crowded cell has few of them.
+    """
     stretch = _CELLS_PER_STRETCH * width
     in_order = f"OVER (PARTITION BY stretch, {', '.join(_PLANE)} ORDER BY pickup)"
+    in_cell = f"PARTITION BY i, j, stretch, {', '.join(_PLANE)} ORDER BY pickup"
+    outermost = ", ".join(
+        f"{extreme}(dropoff) OVER ({in_cell} {direction} ROWS UNBOUNDED PRECEDING)"
+        for direction in ("ASC", "DESC")
+        for extreme in ("min", "max")
+    )
     return (
         trips.groupBy(
             *_PLANE,
@@ -77,6 +87,7 @@ def _crowded_points(trips: DataFrame, width: int) -> DataFrame:
             f"(pickup - pmod(pickup, {width})) div {width} AS i",
             f"(dropoff - pmod(dropoff, {width})) div {width} AS j",
         )
+        .selectExpr("*", f"dropoff IN ({outermost}) AS exposed")
     )
 
 

@@ -1,7 +1,6 @@
 """A durable note of how far a job has come."""
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,9 +10,9 @@ from tripmart.sources import storage
 
 @dataclass(frozen=True)
 class Journal:
-    """Numbered JSON documents in a folder; the newest readable one is the current state.
+    """JSON documents in a folder, numbered from 1; the newest readable one is the current state.
 
-    Nothing is changed in place, so a job that dies while writing leaves the state before intact.
+    Nothing is changed or removed, so a job that dies while writing leaves the state before intact.
     """
 
     spark: SparkSession
@@ -21,7 +20,7 @@ class Journal:
 
     def read(self) -> dict:
         """The current state, which is empty before the first write."""
-        for version in self._newest_first():
+        for version in range(self._newest(), 0, -1):
             try:
                 return json.loads(storage.read_text(self.spark, self._path(version)))
             except json.JSONDecodeError:
@@ -30,12 +29,11 @@ class Journal:
 
     def write(self, state: dict) -> None:
         """Make ``state`` the current state."""
-        version = next(self._newest_first(), 0) + 1
+        version = self._newest() + 1
         storage.create_text(self.spark, self._path(version), json.dumps(state, sort_keys=True))
 
-    def _newest_first(self) -> Iterator[int]:
-        stems = (name.removesuffix(".json") for name in storage.child_names(self.spark, self.folder))
-        return (int(stem) for stem in stems if stem.isdigit())
+    def _newest(self) -> int:
+        return storage.count_matches(self.spark, f"{self.folder}/*.json")
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:08d}.json"

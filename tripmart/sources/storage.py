@@ -1,7 +1,5 @@
 """Folders and short texts, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,19 +28,23 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names of a folder's entries from last to first, fetched as they are needed; none if it is absent."""
+def child_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of a small folder's entries; none if it is absent."""
     file_system, location = resolve(spark, folder)
-    if file_system.exists(location):
-        entries = file_system.listStatus(location)
-        getattr(spark._jvm, "java.util.Arrays").sort(entries)
-        yield from (entry.getPath().getName() for entry in reversed(entries))
+    if not file_system.exists(location):
+        return set()
+    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return len(file_system.globStatus(location) or [])
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds something other than an earlier Spark output, since overwriting empties it."""
-    file_system, output_files = resolve(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
-    if not file_system.globStatus(output_files) and any(child_names(spark, path)):
+    if not count_matches(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}") and child_names(spark, path):
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
 
 

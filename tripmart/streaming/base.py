@@ -37,12 +37,11 @@ def watch_landing(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    published = reader.parquet(folder).withColumns(
-        {
-            "file_name": F.expr(f"coalesce(file_name, if({own_name} LIKE 'part-%', {parent}, {own_name}))"),
-            "revision": F.zeroifnull("revision"),
-            "source_file_url": F.concat_ws("#", "_metadata.file_path", "file_name"),
-        }
+    published = (
+        reader.parquet(folder)
+        .withColumn("file_name", F.expr(f"coalesce(file_name, if({own_name} LIKE 'part-%', {parent}, {own_name}))"))
+        .withColumn("source_file_url", F.expr(f"concat_ws('#', _metadata.file_path, nullif(file_name, {own_name}))"))
+        .withColumn("revision", F.zeroifnull("revision"))
     )
     return with_file_month(as_delivery(published, keep=["source_file_url"]))
 
