@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import in_period
+from tripmart.functions.names import quoted
 from tripmart.operators.conform import conform
 from tripmart.schemas import INT, columns
 from tripmart.session import small_frame
 from tripmart.sources import catalog, storage
 
+# Spark splits only what exceeds its advisory size; shares also spread a busy day that is smaller.
+_SHARES_PER_DAY = 8
+
 
 class Table:
     """A folder of Parquet files. Every write is conformed to ``schema``, with ``defaults`` for absent columns.
@@ -83,8 +87,10 @@ class Table:
 
 
 def cluster_by_day(df: DataFrame, time: str) -> DataFrame:
-    """Bring the rows of each day together. Spark splits a large day over many tasks and packs small ones."""
-    return df.withColumn("_day", F.col(time).cast("date")).hint("rebalance", "_day").drop("_day")
+    """Bring the rows of each day together, in a few shares. Spark splits a large share and packs small ones."""
+    share = f"pmod(hash({', '.join(map(quoted, df.columns))}), {_SHARES_PER_DAY})"
+    keyed = df.selectExpr("*", f"date({quoted(time)}) AS _day", f"{share} AS _share")
+    return keyed.hint("rebalance", "_day", "_share").drop("_day", "_share")
 
 
 class DateClusteredTable(Table):
