@@ -5,35 +5,42 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import materialize
+from tripmart.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) the id of one node of its ``component``.
 
-    In each step every node joins the neighbour, or itself, with the lowest hash, and the graph is
-    rewritten in terms of those leaders. It shrinks by a constant factor whatever its shape, so even a
-    chain of n nodes needs only about log n ever smaller steps.
+    In each step every node joins the lowest of its neighbours and itself, and the graph is rewritten in
+    terms of those leaders. Even steps compare the ids, which folds a star around its smallest node at
+    once. Odd steps compare fresh hashes, which shrinks a graph of any shape by a constant factor, so even
+    a chain of n nodes needs only about log n ever smaller steps.
     """
     edges = materialize(edges.select("a", "b").distinct())
     steps = []
     for step in count():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = F.min(F.struct(F.xxhash64(F.lit(step), "neighbour"), "neighbour"))
+        priority = F.xxhash64(F.lit(step), "neighbour") if step % 2 else F.lit(0)
+        lowest = F.min(F.struct(priority, "neighbour"))
         leaders = materialize(neighbours.groupBy("node").agg(lowest["neighbour"].alias("leader")))
         steps.append(leaders)
-        edges = materialize(
+        contracted = materialize(
             edges.join(leaders.toDF("a", "leader_a"), "a")
             .join(leaders.toDF("b", "leader_b"), "b")
             .where("leader_a != leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
         )
+        release(edges)
+        edges = contracted
         if edges.isEmpty():
             break
 
-    labels = steps.pop()
-    for earlier in reversed(steps):
+    release(edges)
+    labels = steps[-1]
+    for earlier in reversed(steps[:-1]):
         later = labels.toDF("leader", "top")
         labels = earlier.join(later, "leader", "left").selectExpr("node", "coalesce(top, leader)")
-    return labels.toDF("node", "component")
+    components = materialize(labels.toDF("node", "component"))
+    release(*steps)
+    return components

@@ -6,17 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.sources import storage
 
-# Spark reads a result of this size in one task anyway. Saying so spares later steps their shuffles.
-_ONE_TASK_BYTES = 512 * 1024
-
 _BROADCAST_VALUES = 1_000_000
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -59,7 +58,23 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     _written_in_scope.get([]).append(path)
     stored = spark.read.schema(df.schema).parquet(path)
-    return stored.coalesce(1) if storage.size(spark, path) <= _ONE_TASK_BYTES else stored
+    _folder_of[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of frames that ``materialize`` returned and that nothing will read again.
+
+    Any other frame is left alone, so a loop may pass its starting value too.
+    """
+    for step in steps:
+        if path := _folder_of.pop(step, None):
+            _remove(step.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = storage.resolve(spark, path)
+    file_system.delete(location, True)
 
 
 @contextmanager
@@ -75,8 +90,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for path in written:
-            file_system, location = storage.resolve(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
