@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from tripmart.operators.conform import conform, normalize_columns
 from tripmart.operators.numbering import number_rows, rank_ids
 from tripmart.operators.sampling import stratified_sample
 from tripmart.sources import storage
+from tripmart.session import temporary_settings
 
 
 @pytest.mark.parametrize("schema", ["VendorID int, vendor_id int", "`#` int"])
@@ -146,15 +148,14 @@ def test_rank_ids_across_blocks(spark):
 @pytest.mark.parametrize("on_the_busy_day", [0, 1000])
 def test_row_numbers_are_dense_repeatable_and_assigned_in_small_blocks(spark, on_the_busy_day):
     records = [(date(2025, 1, 1) + timedelta(40 if n < on_the_busy_day else n % 90), n) for n in range(2000)]
-    results = [
-        number_rows(frame(spark, "day date, id int", order), "key", "day", ["id"], "id", start=11, max_block_rows=100)
-        for order in (records, records[::-1])
-    ]
-    numbered = rows(results[0], "key", "day", "id")
-    assert [key for key, _, _ in numbered] == list(range(11, 2011))
-    assert [day for _, day, _ in numbered] == sorted(day for day, _ in records)
-    assert numbered == rows(results[1], "key", "day", "id")
-    assert max(Counter(rows(results[0], "spark_partition_id()")).values()) <= 200
+    for order, partitions in ((records, 20), (records[::-1], 33)):
+        settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+        with temporary_settings(spark, settings):
+            by_both = number_rows(frame(spark, "day date, id int", order), "key", ["day", "id"], "id", start=11)
+            by_day = number_rows(frame(spark, "day date, id int", order), "key", ["day"], "id", start=11)
+        assert rows(by_both, "key", "day", "id") == [(key, *row) for key, row in enumerate(sorted(records), 11)]
+        assert rows(by_day, "key", "day") == rows(by_both, "key", "day")
+        assert max(pq.read_metadata(file).num_rows for file in by_day.inputFiles()) <= 200
 
 
 def test_stratified_sample_has_exact_sizes_and_ignores_order(spark):

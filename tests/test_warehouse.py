@@ -1,6 +1,8 @@
 """Loads, builds and merges: repeating them, stopping them halfway, and what they must leave alone."""
 
 import uuid
+from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -9,11 +11,12 @@ import pytest
 from tests.samples import as_published, deliveries, frame, publish, rows, trip
 from tripmart.analytics import summaries
 from tripmart.operators.constraints import ConstraintViolation
-from tripmart.plans import clean_layer, contents, merges, star
+from tripmart.plans import clean_layer, contents, inputs, merges, queries, star
 from tripmart.plans.clean_layer import CleanLayer, UnfinishedWork
 from tripmart.plans.trips import stage_trips, trip_values
 from tripmart.plans.warehouse import LoadReport, Warehouse
 from tripmart.scratch import materialize
+from tripmart.session import temporary_settings
 from tripmart.sources.monthly import ALL_MONTHS, MonthlyFolder, file_name
 
 MEMBERS = "dimension string, member_key long, member_id int, member_name string"
@@ -193,3 +196,16 @@ def test_a_year_is_appended_once_even_after_a_stop(spark, tmp_path):
         (None, 2, False),
     ]
     assert archived_files < set(history.read().inputFiles())
+
+
+def test_a_very_busy_day_gets_the_same_keys_by_either_route(spark, tmp_path):
+    morning = datetime(2025, 5, 5, 8)
+    made = [trip(morning + timedelta(seconds=n % 7), fare_amount=float(n % 11), extra=float(n)) for n in range(32_000)]
+    pq.write_table(as_published([trip(), *made]).drop_columns("revision"), tmp_path / "trip_records.parquet")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        alone = queries.fact_trip(spark, str(tmp_path)).toArrow().sort_by("trip_key")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        built = inputs.built_warehouse(spark, str(tmp_path)).clean("yellow", 2025).read_facts()
+    assert alone.equals(built.toArrow().sort_by("trip_key"))
+    assert alone["trip_key"].to_pylist() == list(range(1, 32_002))
+    assert alone["pickup_datetime"].equals(alone["pickup_datetime"].sort())

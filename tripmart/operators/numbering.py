@@ -2,19 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
 from tripmart.operators.running import running_totals
 from tripmart.scratch import materialize
 
-MAX_BLOCK_ROWS = 4_000_000
-_MIN_BLOCK_ROWS = 30_000
-_MIN_BLOCKS = 16
-# Beyond this a task takes several blocks, since the bookkeeping of a shuffle grows with its tasks.
-_MAX_TASKS = 100_000
-
 
 def rank_ids(df: DataFrame, groups: Sequence[str], id_column: str, name: str) -> DataFrame:
     """Number each group's distinct 32-bit ids from 1 in ascending order, at most 65,536 to a window."""
@@ -23,48 +17,22 @@ def rank_ids(df: DataFrame, groups: Sequence[str], id_column: str, name: str) ->
     return ranked.withColumnRenamed("_id_through", name).drop("_id", "_id_total")
 
 
-def number_rows(
-    df: DataFrame,
-    name: str,
-    day: str,
-    order: Sequence[str],
-    identity: str,
-    start: int = 1,
-    max_block_rows: int = MAX_BLOCK_ROWS,
-) -> DataFrame:
-    """Add keys from ``start`` without gaps, rising with the non-null date column ``day``.
+def number_rows(df: DataFrame, name: str, order: Sequence[str], identity: str, start: int = 1) -> DataFrame:
+    """Add keys from ``start`` without gaps, in the order of the columns ``order``.
 
-    The rows are dealt into blocks of similar size that follow the calendar. A quiet day shares a
-    block with its neighbours, and a busy day is spread over as many as it needs by a hash of the
-    column ``identity``, which must tell the rows apart. One task numbers each block in ``order`` and
-    adds the size of the blocks before it. The keys depend on the data alone, and the result is
-    clustered by date, ready to be written without another shuffle.
+    Spark sorts the rows into as many ranges as the session has shuffle partitions, cutting through a busy
+    day like any other. Each task numbers its own range, and adds the size of the ranges before it. A hash
+    of the column ``identity`` spreads rows that tie in all of ``order``, and decides only among those.
+    So the keys depend on the data alone, and the result is clustered, ready to be written as it is.
 
-    ``df`` is read up to three times, twice for two columns at most, so it should be stored.
+    ``df`` is sampled before it is sorted, so it should be stored.
     """
-    rows_per_day = df.groupBy(day).agg(F.count("*").alias("_rows"))
-    days = materialize(rows_per_day.withColumn("_before", _sum_before("_rows", day)))
-    total, busiest = days.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
-    block_rows = min(max_block_rows, max(_MIN_BLOCK_ROWS, total // _MIN_BLOCKS + 1))
-
-    if busiest <= block_rows:
-        whole_days = days.withColumn("_block", F.expr(f"int(_before div {block_rows})"))
-        blocked = df.join(whole_days.selectExpr("*", "min(_before) OVER (PARTITION BY _block) AS _offset"), day)
-    else:
-        draw = f"if(_rows > {block_rows}, pmod(xxhash64({quoted(identity)}), _rows), 0)"
-        dealt = df.join(days, day).withColumn("_block", F.expr(f"int((_before + {draw}) div {block_rows})"))
-        offsets = dealt.groupBy("_block").count().select("_block", _sum_before("count", "_block").alias("_offset"))
-        blocked = dealt.join(materialize(offsets), "_block")
-
-    place = f"row_number() OVER (PARTITION BY _block ORDER BY {', '.join(map(quoted, [day, *order]))})"
-    return (
-        blocked.select(*df.columns, "_block", "_offset")
-        .repartitionById(min(total // block_rows + 1, _MAX_TASKS), "_block")
-        .withColumn(name, F.expr(f"{start - 1}L + _offset + {place}"))
-        .drop("_block", "_offset")
+    ordered = df.orderBy(*order, F.xxhash64(quoted(identity)))
+    ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    # This window has no partitions, but only one row per range.
+    shifts = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+        .selectExpr("_range", f"{start}L + sum(size) OVER (ORDER BY _range) - size - first_id AS _shift")
     )
-
-
-def _sum_before(weight: str, order: str) -> Column:
-    """A window without partitions, for tables that have one row per day or per block."""
-    return F.expr(f"sum({quoted(weight)}) OVER (ORDER BY {quoted(order)}) - {quoted(weight)}")
+    return ranges.join(materialize(shifts), "_range").select(*df.columns, F.expr("_id + _shift").alias(name))

@@ -57,7 +57,7 @@ DIMENSIONS = (VENDOR, PAYMENT_TYPE, PICKUP_LOCATION, DROPOFF_LOCATION)
 
 DimensionTables = Mapping[Dimension, DataFrame]
 
-# Facts of one day are numbered in the order of all their values, so those that tie are interchangeable.
+# Facts are numbered in the order of all their values, so those that tie are interchangeable.
 _KEY_ORDER = ("pickup_datetime", "dropoff_datetime", *(dimension.id for dimension in DIMENSIONS), *MEASURES)
 
 # All that the fact table needs of a staged trip.
@@ -150,8 +150,8 @@ def lookup_ids(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
 
 
 def number_trips(trips: DataFrame, first_key: int = 1) -> DataFrame:
-    """Add ``trip_key``: without gaps, rising day by day, and the same in every build of the same trips."""
-    return number_rows(trips, "trip_key", "trip_date", _KEY_ORDER, "trip_hash", first_key)
+    """Add ``trip_key``: without gaps, rising with the pickup time, and the same in every build of the same trips."""
+    return number_rows(trips, "trip_key", _KEY_ORDER, "trip_hash", first_key)
 
 
 def build_facts(staged: DataFrame, dimensions: DimensionTables, year: int, first_key: int = 1) -> DataFrame:
