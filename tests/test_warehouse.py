@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,7 +18,7 @@ from tripmart.plans.trips import stage_trips, trip_values
 from tripmart.plans.warehouse import LoadReport, Warehouse
 from tripmart.scratch import materialize
 from tripmart.session import temporary_settings
-from tripmart.sources.monthly import ALL_MONTHS, MonthlyFolder, file_name
+from tripmart.sources.monthly import ALL_MONTHS, MonthlyFolder, file_name, scan_monthly_parquet
 
 MEMBERS = "dimension string, member_key long, member_id int, member_name string"
 
@@ -37,8 +38,8 @@ def stop_after_part_of(table, method: str, part: str):
     """Make a table's next write store only some rows and then fail."""
     write = getattr(table, method)
 
-    def broken(df):
-        write(df.where(part))
+    def broken(df, *arguments):
+        write(df.where(part), *arguments)
         raise OSError("stopped on purpose")
 
     return patch.object(table, method, broken)
@@ -71,7 +72,7 @@ def test_a_stopped_load_is_finished_by_repeating_it(warehouse, serve):
     source = serve([trip(month=month, vendor_id=vendor) for month in (1, 2, 3) for vendor in (1, 2)])
     first = warehouse.raw("yellow")
     first.load(source, 2025, [1, 2])
-    with stop_after_part_of(first.table, "replace_partitions", "vendor_id = 1"), pytest.raises(OSError):
+    with stop_after_part_of(first, "write_month", "vendor_id = 1"), pytest.raises(OSError):
         first.load(source, 2025, [2, 4])
 
     second = warehouse.raw("yellow")
@@ -130,6 +131,7 @@ def test_the_clean_build_waits_for_all_months_and_its_failure_fails_the_run(ware
         assert warehouse.load_and_build(source, "yellow", 2025, [9, 10, 11, 12]) == LoadReport(4, 4, 4, False)
         with pytest.raises(OSError):
             warehouse.load_and_build(source, "yellow", 2025, range(1, 9))
+    assert len(list(Path(warehouse.root, "landing").glob("file_name=*/*.parquet"))) == 12
 
 
 def test_merging_a_batch_again_inserts_nothing(spark, warehouse):
@@ -209,3 +211,48 @@ def test_a_very_busy_day_gets_the_same_keys_by_either_route(spark, tmp_path):
     assert alone.equals(built.toArrow().sort_by("trip_key"))
     assert alone["trip_key"].to_pylist() == list(range(1, 32_002))
     assert alone["pickup_datetime"].equals(alone["pickup_datetime"].sort())
+
+
+def test_every_column_of_a_file_is_kept_and_a_build_names_those_it_lacks(spark, warehouse, tmp_path):
+    names = as_published([]).column_names
+    green = as_published([trip()]).rename_columns([name.replace("tpep", "lpep") for name in names]).select(range(2, 22))
+    source, raw = MonthlyFolder(spark, str(tmp_path)), warehouse.raw("green")
+    for month, added in ((1, {"Zone": 3}), (2, {"Zone": 2.5, "Ehail Fee ($)": 1.5})):
+        file = pa.table(green.to_pydict() | {name: [value] for name, value in added.items()})
+        pq.write_table(file, tmp_path / file_name("green", 2025, month))
+        warehouse.load_raw(source, "green", 2025, [month])
+
+    shown = ("source_month", "day(lpep_pickup_datetime)", "tpep_pickup_datetime", "ehail_fee", "zone")
+    expected = [(1, 15, None, None, 3), (2, 15, None, 1.5, 2.5)]
+    assert rows(raw.read(), *shown) == expected
+    assert rows(scan_monthly_parquet(spark, source.root, "green", 2025, [1, 2]), *shown) == expected
+    assert rows(spark.table(raw.name), *shown[:4]) == [row[:4] for row in expected]
+    with pytest.raises(ConstraintViolation, match=r"'tpep_pickup_datetime': \[1, 2\]"):
+        warehouse.build_clean("green", 2025)
+
+
+def test_a_bad_file_costs_only_its_own_month_and_not_the_rows_stored_before(warehouse, serve):
+    raw, source = warehouse.raw("yellow"), serve([trip(month=month) for month in (1, 2, 3, 4)])
+    warehouse.load_raw(source, "yellow", 2025, [3])
+    march = raw.loaded_at(2025)[3]
+    # Damaged on purpose: February is no Parquet file, and the new March has a vendor that is no number.
+    Path(source.root, file_name("yellow", 2025, 2)).write_bytes(b"unreadable")
+    pq.write_table(pa.table({"VendorID": ["x"]}), f"{source.root}/{file_name('yellow', 2025, 3)}")
+    with pytest.raises(Exception, match="2025-02"):
+        warehouse.load_raw(source, "yellow", 2025, [1, 2, 3, 4], force=True)
+    assert list(raw.loaded_at(2025)) == [1, 3, 4] and raw.loaded_at(2025)[3] == march
+    assert rows(raw.read(), "source_month", "vendor_id") == [(1, 1), (3, 1), (4, 1)]
+
+
+def test_a_rejected_build_leaves_the_published_one_readable(warehouse, serve):
+    raw, builds = warehouse.raw("yellow"), warehouse.builds("yellow", 2025)
+    raw.load(serve([trip()]), 2025, [1])
+    builds.rebuild(raw)
+    raw.load(serve([trip(month=2, total_amount=1e10)]), 2025, [2])
+    for _ in range(2):
+        with pytest.raises(ConstraintViolation, match="decimal"):
+            builds.refresh(raw)
+    clean = warehouse.clean("yellow", 2025)
+    assert rows(clean.read_staging(), "total_amount") == rows(clean.read_trips(), "total_amount") == [(15,)]
+    with pytest.raises(ValueError, match="no earlier build"):
+        builds.roll_back()

@@ -40,12 +40,11 @@ _STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix)
+    return Warehouse(spark, args.warehouse, args.prefix, lands_files=not getattr(args, "no_landing", False))
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> MonthlySource:
-    source = StackedFiles(spark, *args.stacked) if args.stacked else MonthlyFolder(spark, args.folder)
-    return source if args.no_landing else _warehouse(spark, args).landing(source)
+    return StackedFiles(spark, *args.stacked) if args.stacked else MonthlyFolder(spark, args.folder)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -67,7 +66,7 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load only missing or unfinished months, then bring a complete year's clean layer up to date."""
     warehouse = _warehouse(spark, args)
     raw = warehouse.raw(args.dataset)
-    print(raw.load_missing(_source(spark, args), args.year, args.months, args.force))
+    print(raw.load_missing(warehouse.landing(_source(spark, args)), args.year, args.months, args.force))
     if not raw.missing_months(args.year):
         warehouse.refresh_clean(args.dataset, args.year)
 
@@ -83,6 +82,11 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args).build_clean(args.dataset, args.year)
 
 
+def roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the previously published build of a year's clean layer current again."""
+    print(_warehouse(spark, args).builds(args.dataset, args.year).roll_back().namespace, "is current")
+
+
 def accept(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the acceptance checks; the exit status is 1 if any fails."""
     checks = warehouse_acceptance(_warehouse(spark, args), args.dataset, args.year)
@@ -97,9 +101,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an SQL statement with the year's clean tables as the current namespace."""
-    warehouse = _warehouse(spark, args)
-    warehouse.publish(args.dataset, args.year)
-    spark.catalog.setCurrentDatabase(warehouse.clean(args.dataset, args.year).namespace)
+    spark.catalog.setCurrentDatabase(_warehouse(spark, args).publish(args.dataset, args.year).namespace)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -152,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command(catch_up, stored, year, source, months)
     command(backfill, stored, source).add_argument("--years", type=int, nargs="+", required=True)
     command(build, stored, year)
+    command(roll_back, stored, year)
     command(accept, stored, year)
     command(report, stored, year, output).add_argument("name", choices=REPORTS)
     command(sql, stored, year, output).add_argument("statement")

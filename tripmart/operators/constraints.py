@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tripmart.functions.names import quoted
 from tripmart.operators.conform import union_all
@@ -78,6 +79,19 @@ def require_not_null(df: DataFrame, names: Sequence[str], table: str) -> None:
     _require_none(nulls.select(*names), f"{table} has a null in a required column")
 
 
+def require_fit(df: DataFrame, names: Sequence[str], kind: DecimalType, table: str) -> None:
+    """Raise ``ConstraintViolation`` on a value too large for ``kind``. For a sound table, Parquet footers answer."""
+    limit = 10 ** (kind.precision - kind.scale)
+    oversized = df.where(" OR ".join(f"{quoted(name)} >= {limit} OR {quoted(name)} <= -{limit}" for name in names))
+    _require_none(oversized.select(*names), f"{table} cannot hold a value as {kind.simpleString()}")
+
+
+def require_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame], table: str) -> None:
+    """Raise ``ConstraintViolation`` on a key that is null or that its dimension lacks."""
+    broken = check_foreign_keys(fact, dimensions).where("null_rows + orphan_rows > 0")
+    _require_none(broken, f"{table} has keys without a member")
+
+
 def _require_none(violations: DataFrame, problem: str) -> None:
     count, example = violations.selectExpr("count(*)", "min(to_json(struct(*)))").first()
     if count:

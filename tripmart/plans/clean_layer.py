@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.constraints import require_not_null, require_unique
+from tripmart.operators.constraints import ConstraintViolation, require_fit, require_not_null, require_unique
 from tripmart.plans import star
 from tripmart.plans.raw_layer import RawLayer
 from tripmart.plans.star import DIMENSIONS, DimensionTables
-from tripmart.plans.trips import distinct_trips, hash_and_clean, valid_trips
-from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_REQUIRED, STAGING
+from tripmart.plans.trips import VALIDITY_INPUTS, distinct_trips, hash_and_clean, is_fact, valid_trips
+from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_MEASURE, FACT_REQUIRED, MEASURES, STAGING
 from tripmart.scratch import materialize, scratch_scope
 from tripmart.session import run_together
 from tripmart.sources import catalog
@@ -37,7 +37,7 @@ class UnfinishedWork(RuntimeError):
 
 
 class CleanLayer:
-    """Six tables in one namespace, built in three steps.
+    """One build: six tables in one namespace, written in three steps.
 
     Keys are renumbered by every build, so facts are only meaningful with the dimensions of the same
     build. A journal notes the raw loads that a build started from and the steps it has finished;
@@ -92,8 +92,12 @@ class CleanLayer:
         This finishes a build that stopped, does nothing to a current one, and starts over once any
         month was reloaded: late rows and copies let one file change any month and every later key.
         """
-        same_input = self._journal.read().get("raw_loads") == self._raw_loads(raw)
-        return self._finish(raw) if same_input else self.rebuild(raw)
+        return self._finish(raw) if self.started_from(raw) else self.rebuild(raw)
+
+    def started_from(self, raw: RawLayer) -> bool:
+        """Whether a build was begun here from the very loads that the raw layer holds now."""
+        progress = self._journal.read()
+        return "raw_loads" in progress and progress["raw_loads"] == self._raw_loads(raw)
 
     def write_staging(self, raw_rows: DataFrame) -> None:
         """Replace the staging table, and check that no hash repeats."""
@@ -132,11 +136,14 @@ class CleanLayer:
 
     def _finish(self, raw: RawLayer) -> int:
         if self._finished_steps() < _Step.STAGING:
+            if lacking := raw.months_lacking(self.year, VALIDITY_INPUTS):
+                raise ConstraintViolation(f"trips cannot be validated: these months' files lack a column: {lacking}")
             self.write_staging(raw.read(self.year))
         staged = self.staging.read()
         if self._finished_steps() < _Step.DIMENSIONS:
             self.write_dimensions(staged)
         if self._finished_steps() < _Step.FACT:
+            require_fit(staged.where(is_fact(self.year)), MEASURES, FACT_MEASURE, self.fact.name)
             self.write_fact(staged, self.read_dimensions())
         return self.fact.read().count()
 

@@ -8,6 +8,7 @@ earlier warehouse's star schema, and ``passenger_csv`` holds the numbered lines
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.functions.hashing import row_hash
 from tripmart.operators.conform import normalize_columns
@@ -85,3 +86,11 @@ def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = loaded_warehouse(spark, data_dir)
     warehouse.build_clean(DATASET, YEAR)
     return warehouse
+
+
+def reload_republished(warehouse: Warehouse, data_dir: str) -> None:
+    """Replace each month that was published again by its newest revision."""
+    files = deliveries(warehouse.spark, data_dir, REVISIONS).select("source_year", "source_month")
+    revisions = source(warehouse.spark, data_dir, REVISIONS)
+    for year, months in files.distinct().groupBy("source_year").agg(F.collect_set("source_month")).collect():
+        warehouse.raw(DATASET).load(revisions, year, months, force=True)

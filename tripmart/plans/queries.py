@@ -18,7 +18,7 @@ from tripmart.operators.conform import union_all
 from tripmart.plans import contents, inputs, merges, star
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
-from tripmart.plans.warehouse import THIRDS_OF_A_YEAR, Warehouse
+from tripmart.plans.warehouse import THIRDS_OF_A_YEAR
 from tripmart.schemas import (
     BOOLEAN,
     FACT,
@@ -90,17 +90,10 @@ def ingest_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer after each republished month was replaced by its newest revision."""
     warehouse = inputs.loaded_warehouse(spark, data_dir)
-    _reload_republished(warehouse, data_dir)
+    inputs.reload_republished(warehouse, data_dir)
     return warehouse.raw(DATASET).read().selectExpr(*_ROW_OF_A_FILE, "revision")
 
 
-def _reload_republished(warehouse: Warehouse, data_dir: str) -> None:
-    files = inputs.deliveries(warehouse.spark, data_dir, REVISIONS).select("source_year", "source_month")
-    source = inputs.source(warehouse.spark, data_dir, REVISIONS)
-    for year, months in files.distinct().groupBy("source_year").agg(F.collect_set("source_month")).collect():
-        warehouse.raw(DATASET).load(source, year, months, force=True)
-
-
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with cleaned values, its date and its duration."""
     return clean_trips(inputs.deliveries(spark, data_dir))
@@ -221,7 +214,7 @@ def clean_refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts per month and vendor before and after the republished months reach the clean layer."""
     warehouse = inputs.built_warehouse(spark, data_dir)
     before = materialize(contents.vendor_months(warehouse.clean(DATASET, YEAR).read_trips()))
-    _reload_republished(warehouse, data_dir)
+    inputs.reload_republished(warehouse, data_dir)
     after = contents.vendor_months(warehouse.refresh_clean(DATASET, YEAR).read_trips())
     return contents.compare_vendor_months(before, after)
 

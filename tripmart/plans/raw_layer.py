@@ -1,29 +1,51 @@
 """The raw layer: every published row, unchanged but for column names, with its lineage."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.operators.conform import union_all
-from tripmart.schemas import RAW
+from tripmart.operators.conform import normalize_columns, union_all
+from tripmart.schemas import RAW, columns
+from tripmart.session import run_together
 from tripmart.sources import catalog, storage
 from tripmart.sources.journal import Journal
-from tripmart.sources.monthly import ALL_MONTHS, MonthlySource, add_lineage, check_months, file_name
-from tripmart.sources.tables import Table
+from tripmart.sources.monthly import (
+    ALL_MONTHS,
+    MonthlySource,
+    add_lineage,
+    check_months,
+    fetch_file,
+    file_name,
+    undeclared,
+)
+from tripmart.sources.tables import Table, swap_partitions
 
 log = logging.getLogger(__name__)
 
-_UNFINISHED = "unfinished"
+_PARTITIONS = ("source_year", "source_month")
+
+
+class _Load(NamedTuple):
+    """When a month was loaded, and the columns that its file had."""
+
+    time: str
+    layout: StructType
 
 
 class RawLayer:
     """One dataset's raw table, partitioned by the year and month of each row's file.
 
-    A journal per year marks a month as unfinished before its rows are written, and notes the time of
-    its load once they are all there. A load that dies in between therefore cannot pass for finished.
+    It holds every column of every file: the source values under their declared types, null where a file
+    lacks one, and any others as they came. Each month is swapped in on its own, and its journal then
+    notes the files written. A month whose files are not the noted ones is unfinished. So a load that
+    dies cannot pass for finished, and a reload that fails before its swap leaves the month as good as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, namespace: str, dataset: str) -> None:
@@ -31,18 +53,19 @@ class RawLayer:
         self.folder = folder
         self.namespace = namespace
         self.dataset = dataset
-        self.table = Table(
-            spark,
-            f"{folder}/{dataset}_tripdata",
-            RAW,
-            name=f"{namespace}.{dataset}_tripdata",
-            partition_by=("source_year", "source_month"),
-        )
+        self.path = f"{folder}/{dataset}_tripdata"
+        self.name = f"{namespace}.{dataset}_tripdata"
 
     def read(self, year: int | None = None) -> DataFrame:
-        """The stored rows of one year's files, or of all files."""
-        rows = self.table.read()
-        return rows if year is None else rows.where(F.col("source_year") == year)
+        """The stored rows of one year's files, or of all files. A column whose type drifted is widened."""
+        months_by_schema = defaultdict(list)
+        for month, schema in self._stored_schemas(year).items():
+            months_by_schema[schema].append(month)
+        month_number = F.expr("source_year * 100 + source_month")
+        return union_all(
+            self._table(schema).read().where(month_number.isin(months))
+            for schema, months in (months_by_schema or {RAW: []}).items()
+        )
 
     def read_deliveries(self, year: int | None = None) -> DataFrame:
         """The stored rows with the ``file_name`` under which they were published."""
@@ -51,11 +74,17 @@ class RawLayer:
 
     def loaded_at(self, year: int) -> dict[int, str]:
         """The time of load of each stored month that is finished."""
-        return {month: entry for month, entry in self._stored_months(year).items() if entry != _UNFINISHED}
+        return {month: load.time for month, load in self._stored_months(year).items() if load}
 
     def unfinished_months(self, year: int) -> list[int]:
         """The months that hold rows for which no finished load answers."""
-        return [month for month, entry in self._stored_months(year).items() if entry == _UNFINISHED]
+        return [month for month, load in self._stored_months(year).items() if not load]
+
+    def months_lacking(self, year: int, names: Sequence[str]) -> dict[str, list[int]]:
+        """For each of the columns that some finished month's file did not have, those months."""
+        layouts = {month: load.layout for month, load in self._stored_months(year).items() if load}
+        lacking = {name: [month for month, layout in layouts.items() if name not in layout.names] for name in names}
+        return {name: months for name, months in lacking.items() if months}
 
     def missing_months(self, year: int) -> list[int]:
         """The months that keep a year from being complete."""
@@ -68,50 +97,80 @@ class RawLayer:
         """Store each month in place of its old rows, and return the rows loaded per month.
 
         A month whose file is empty or absent stays as it was. ``force`` makes the source fetch its
-        files anew. All months go in one job: a scan and a partitioned write, without a shuffle.
+        files anew. The months run side by side, each a scan and a write without a shuffle. If one
+        fails, the others are still stored before the error is raised.
         """
         months = check_months(months)
-        layouts = source.fetch([file_name(self.dataset, year, month) for month in months], force)
         catalog.create_namespace(self.spark, self.namespace, self.folder)
-        loaded = dict.fromkeys(months, 0)
-        if layouts:
-            now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-            ingested_at = F.lit(now).cast("timestamp_ntz")
-            journal = self._journal(year)
-            before = journal.read()
-            journal.write(before | {str(month): _UNFINISHED for month in months})
-            self.table.replace_partitions(union_all(add_lineage(layout, ingested_at) for layout in layouts))
-            written = self.read(year).where(F.col("source_month").isin(months) & (F.col("ingested_at") == ingested_at))
-            loaded |= dict(written.groupBy("source_month").count().collect())
-            journal.write(before | {str(month): now for month, rows in loaded.items() if rows})
-        log.info("rows loaded into %s for %d, by month: %s", self.table.name, year, loaded)
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        try:
+            counts = run_together(self.spark, *(partial(self._load_month, source, year, m, force, now) for m in months))
+        finally:
+            self.publish()
+        loaded = dict(zip(months, counts))
+        log.info("rows loaded into %s for %d, by month: %s", self.name, year, loaded)
         return loaded
 
     def load_missing(
-        self,
-        source: MonthlySource,
-        year: int,
-        months: Sequence[int],
-        force: bool = False,
-        months_per_commit: int = 12,
+        self, source: MonthlySource, year: int, months: Sequence[int], force: bool = False
     ) -> dict[int, str]:
         """Load the requested months that are missing or unfinished, or all of them if forced.
 
-        This is also how a load that stopped is resumed; a smaller ``months_per_commit`` loses less
-        work to a stop. Returns ``skipped``, ``loaded`` or ``absent`` for each month.
+        This is also how a load that stopped is resumed. Returns ``skipped``, ``loaded`` or ``absent`` per month.
         """
         held = self.loaded_at(year)
         actions = {month: "skipped" if month in held else "absent" for month in check_months(months)}
-        wanted = [month for month in actions if force or month not in held]
-        for first in range(0, len(wanted), months_per_commit):
-            loaded = self.load(source, year, wanted[first : first + months_per_commit], force)
-            actions |= {month: "loaded" for month, rows in loaded.items() if rows}
+        if wanted := [month for month in actions if force or month not in held]:
+            actions |= {month: "loaded" for month, rows in self.load(source, year, wanted, force).items() if rows}
         return actions
 
-    def _stored_months(self, year: int) -> dict[int, str]:
-        folders = storage.child_names(self.spark, f"{self.table.path}/source_year={year}")
-        entries = self._journal(year).read()
-        return {m: entries.get(str(m), _UNFINISHED) for m in ALL_MONTHS if f"source_month={m}" in folders}
-
-    def _journal(self, year: int) -> Journal:
-        return Journal(self.spark, f"{self.folder}/_journal/{self.dataset}/{year}")
+    def publish(self) -> None:
+        """Make the stored files visible to SQL, with the columns whose type is the same in all that have them."""
+        schemas = self._stored_schemas().values()
+        merged = columns(RAW, *schemas)
+        drifting = {field.name for schema in schemas for field in schema if field != merged[field.name]}
+        self._table(StructType([field for field in merged if field.name not in drifting])).publish()
+
+    def write_month(self, rows: DataFrame, month: int) -> int:
+        """Swap in one month's rows, and return their number."""
+        log.debug("writing month %d of %s", month, self.name)
+        return swap_partitions(rows, self.path, _PARTITIONS)
+
+    def _load_month(self, source: MonthlySource, year: int, month: int, force: bool, now: str) -> int:
+        file = fetch_file(source, file_name(self.dataset, year, month), force)
+        if file is None:
+            return 0
+        rows = self.write_month(add_lineage(file, F.lit(now).cast("timestamp_ntz")), month)
+        if rows:
+            layout = normalize_columns(file).schema.jsonValue()
+            self._journal(year, month).write({"time": now, "layout": layout, "files": self._files(year, month)})
+        return rows
+
+    def _stored_months(self, year: int) -> dict[int, _Load | None]:
+        """The load that answers for each month with files, if one does."""
+        months = {}
+        for month in ALL_MONTHS:
+            if files := self._files(year, month):
+                entry = self._journal(year, month).read()
+                finished = entry.get("files") == files
+                months[month] = _Load(entry["time"], StructType.fromJson(entry["layout"])) if finished else None
+        return months
+
+    def _stored_schemas(self, year: int | None = None) -> dict[int, StructType]:
+        """The columns of each stored month, under its number YYYYMM."""
+        folders = (name.partition("source_year=") for name in storage.child_names(self.spark, self.path))
+        years = sorted(int(value) for _, _, value in folders if value)
+        return {
+            stored_year * 100 + month: columns(RAW, undeclared(load.layout)) if load else RAW
+            for stored_year in (years if year is None else [year])
+            for month, load in self._stored_months(stored_year).items()
+        }
+
+    def _table(self, schema: StructType) -> Table:
+        return Table(self.spark, self.path, schema, name=self.name, partition_by=_PARTITIONS)
+
+    def _files(self, year: int, month: int) -> str | None:
+        return storage.fingerprint(self.spark, f"{self.path}/source_year={year}/source_month={month}")
+
+    def _journal(self, year: int, month: int) -> Journal:
+        return Journal(self.spark, f"{self.folder}/_journal/{self.dataset}/{year}-{month:02d}")

@@ -22,6 +22,17 @@ RowHash = Callable[[Sequence[str]], Column]
 
 LOCATION_FAULTS = ("bad_pickup_location", "bad_dropoff_location")
 
+# The source values that decide whether a row is valid.
+VALIDITY_INPUTS = (
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "pu_location_id",
+    "do_location_id",
+    "trip_distance",
+    "fare_amount",
+    "total_amount",
+)
+
 
 @cache
 def cleaned_values() -> Mapping[str, Column]:
@@ -109,7 +120,11 @@ def stage_trips(raw: DataFrame, hashed_by: RowHash = row_hash) -> DataFrame:
     return hash_and_clean(distinct_trips(valid_trips(raw)), hashed_by)
 
 
+def is_fact(year: int) -> Column:
+    """Whether a staged trip becomes a fact: it is of the year and has a vendor."""
+    return F.col("vendor_id").isNotNull() & in_period(F.col("trip_date"), *year_period(year))
+
+
 def fact_grain(staged: DataFrame, year: int) -> DataFrame:
-    """The staged trips that become facts, still with business ids: those of the year that have a vendor."""
-    trips = staged.where(F.col("vendor_id").isNotNull() & in_period(F.col("trip_date"), *year_period(year)))
-    return conform(trips, columns(staged.schema, **dict.fromkeys(MEASURES, FACT_MEASURE)))
+    """The staged trips that become facts, with the facts' types but still with business ids."""
+    return conform(staged.where(is_fact(year)), columns(staged.schema, **dict.fromkeys(MEASURES, FACT_MEASURE)))

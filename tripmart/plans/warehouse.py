@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmart.operators.conform import union_all
+from tripmart.plans.builds import CleanBuilds
 from tripmart.plans.clean_layer import CleanLayer
 from tripmart.plans.raw_layer import RawLayer
 from tripmart.session import run_together
@@ -33,28 +36,39 @@ class LoadReport(NamedTuple):
 class Warehouse:
     """All layers under one root folder. One job at a time may write to a dataset's year.
 
-    The namespaces are ``raw`` and ``clean_<dataset>_<year>``. A ``prefix`` keeps apart several
-    warehouses that share a catalog.
+    The namespaces are ``raw`` and ``clean_<dataset>_<year>_build_<n>``. A ``prefix`` keeps apart several
+    warehouses that share a catalog. Loads keep a landing copy of each file unless ``lands_files`` is off.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
+    lands_files: bool = True
 
     def raw(self, dataset: str) -> RawLayer:
         """The raw layer of a dataset, for all years."""
         return RawLayer(self.spark, f"{self.root}/raw", f"{self.prefix}raw", check_dataset(dataset))
 
-    def clean(self, dataset: str, year: int) -> CleanLayer:
-        """The clean layer of one year. No other year's tables are reachable from it."""
+    def read_raw(self, datasets: Sequence[str]) -> DataFrame:
+        """The raw rows of several datasets, lined up by column name, each with its ``dataset``."""
+        return union_all(self.raw(name).read().select(F.lit(name).alias("dataset"), "*") for name in datasets)
+
+    def builds(self, dataset: str, year: int) -> CleanBuilds:
+        """The builds of one year's clean layer. No other year's tables are reachable from them."""
         name = f"clean_{check_dataset(dataset)}_{year:d}"
-        return CleanLayer(self.spark, f"{self.root}/{name}", f"{self.prefix}{name}", year)
+        return CleanBuilds(self.spark, f"{self.root}/{name}", f"{self.prefix}{name}", year)
 
-    def publish(self, dataset: str, year: int) -> None:
-        """Make stored tables visible to SQL in a session whose catalog does not know them yet."""
-        for table in (self.raw(dataset).table, *self.clean(dataset, year).tables.values()):
+    def clean(self, dataset: str, year: int) -> CleanLayer:
+        """The current build of one year's clean layer."""
+        return self.builds(dataset, year).current()
+
+    def publish(self, dataset: str, year: int) -> CleanLayer:
+        """Make the raw table and the current build, which is returned, visible to SQL in this session's catalog."""
+        raw, clean = self.raw(dataset), self.clean(dataset, year)
+        for table in (raw, *clean.tables.values()):
             if not self.spark.catalog.tableExists(table.name):
                 table.publish()
+        return clean
 
     def load_raw(
         self, source: MonthlySource, dataset: str, year: int, months: Sequence[int], force: bool = False
@@ -62,27 +76,23 @@ class Warehouse:
         """Load months by way of the landing zone, whose copies are reused unless ``force`` is set."""
         return self.raw(dataset).load(self.landing(source), year, months, force)
 
-    def landing(self, source: MonthlySource) -> LandingZone:
-        """``source`` behind this warehouse's landing copies. Worth it where the source is slow or may change."""
-        return LandingZone(self.spark, f"{self.root}/landing", source)
+    def landing(self, source: MonthlySource) -> MonthlySource:
+        """``source`` behind this warehouse's landing copies, if it keeps any."""
+        return LandingZone(self.spark, f"{self.root}/landing", source) if self.lands_files else source
 
     def build_clean(self, dataset: str, year: int) -> CleanLayer:
-        """Rebuild a year's six clean tables from its stored raw months."""
-        clean = self.clean(dataset, year)
-        clean.rebuild(self.raw(dataset))
-        return clean
+        """Build a year's six clean tables anew from its stored raw months, and publish them if they are sound."""
+        return self.builds(dataset, year).rebuild(self.raw(dataset))
 
     def refresh_clean(self, dataset: str, year: int) -> CleanLayer:
         """Bring a year's clean tables up to date after a stop or a reload."""
-        clean = self.clean(dataset, year)
-        clean.refresh(self.raw(dataset))
-        return clean
+        return self.builds(dataset, year).refresh(self.raw(dataset))
 
     def load_and_build(
         self, source: MonthlySource, dataset: str, year: int, months: Sequence[int], force: bool = False
     ) -> LoadReport:
         """Load months, then build the clean layer if, and only if, the year now has all twelve."""
-        return self._build_if_complete(dataset, year, self.raw(dataset).load(source, year, months, force))
+        return self._build_if_complete(dataset, year, self.load_raw(source, dataset, year, months, force))
 
     def load_year(
         self, source: MonthlySource, dataset: str, year: int, runs: Sequence[Sequence[int]] = THIRDS_OF_A_YEAR
@@ -92,16 +102,16 @@ class Warehouse:
 
     def backfill(self, source: MonthlySource, dataset: str, years: Sequence[int]) -> dict[int, LoadReport]:
         """Load whole years, then build those that turn out complete, all at the same time."""
-        loaded = {year: self.raw(dataset).load(source, year, ALL_MONTHS) for year in years}
+        loaded = {year: self.load_raw(source, dataset, year, ALL_MONTHS) for year in years}
         builds = (partial(self._build_if_complete, dataset, year, rows) for year, rows in loaded.items())
         return dict(zip(loaded, run_together(self.spark, *builds)))
 
     def _build_if_complete(self, dataset: str, year: int, loaded: dict[int, int]) -> LoadReport:
-        raw, clean = self.raw(dataset), self.clean(dataset, year)
+        raw = self.raw(dataset)
         missing = raw.missing_months(year)
         report = LoadReport(sum(loaded.values()), raw.read(year).count(), len(ALL_MONTHS) - len(missing), not missing)
         if missing:
             log.info("%s %d is not built: months %s are missing", dataset, year, missing)
             return report
-        fact_rows = clean.rebuild(raw)
-        return report._replace(staging_rows=clean.read_staging().count(), fact_rows=fact_rows)
+        clean = self.build_clean(dataset, year)
+        return report._replace(staging_rows=clean.read_staging().count(), fact_rows=clean.read_facts().count())

@@ -27,7 +27,10 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
 
 
 def register(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-    """Declare the Parquet files at ``path`` as the external table ``namespace.table`` and refresh it."""
+    """Declare the Parquet files at ``path`` as the external table ``namespace.table`` and refresh it.
+
+    A partitioned table that is declared already gains the partitions and columns that are new.
+    """
     create_namespace(spark, name.split(".")[0], path.rsplit("/", 1)[0])
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
@@ -35,6 +38,9 @@ def register(spark: SparkSession, name: str, path: str, schema: StructType, part
         {"path": storage.qualified(spark, path)},
     )
     if partition_by:
+        known = spark.table(name).columns
+        if added := [field for field in schema if field.name not in known]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 

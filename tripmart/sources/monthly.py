@@ -8,16 +8,20 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.operators.conform import conform, normalize_columns, union_all
 from tripmart.schemas import DELIVERY, RAW, columns
 from tripmart.scratch import materialize
+from tripmart.session import run_together
 from tripmart.sources import storage
 from tripmart.sources.journal import Journal
+from tripmart.sources.tables import swap_partitions
 
 ALL_MONTHS = tuple(range(1, 13))
 
@@ -53,10 +57,19 @@ def with_file_month(df: DataFrame) -> DataFrame:
     )
 
 
+def undeclared(layout: StructType) -> StructType:
+    """The columns of a file, under their normalised names, that are neither source values nor lineage."""
+    return StructType([field for field in layout if field.name not in (*DELIVERY.names, *RAW.names)])
+
+
 def as_delivery(published: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Published rows of any layout under the declared names and types, with ``file_name`` and ``revision``."""
-    schema = columns(DELIVERY, **{name: published.schema[name].dataType for name in keep})
-    return conform(normalize_columns(published), schema, {"revision": 0})
+    """Published rows of any layout under the declared names and types, with ``file_name`` and ``revision``.
+
+    Undeclared columns follow with their own types, and lineage columns only if they are in ``keep``.
+    """
+    named = normalize_columns(published)
+    schema = columns(DELIVERY, undeclared(named.schema), **{name: named.schema[name].dataType for name in keep})
+    return conform(named, schema, {"revision": 0})
 
 
 def union_months(layouts: Iterable[DataFrame]) -> DataFrame:
@@ -67,7 +80,7 @@ def union_months(layouts: Iterable[DataFrame]) -> DataFrame:
 def add_lineage(published: DataFrame, ingested_at: Column) -> DataFrame:
     """A source's rows as the raw layer stores them. Year and month describe the file, not the trip."""
     stamped = with_file_month(normalize_columns(published)).withColumn("ingested_at", ingested_at)
-    return conform(stamped, RAW, {"revision": 0})
+    return conform(stamped, columns(RAW, undeclared(stamped.schema)), {"revision": 0})
 
 
 class MonthlySource(Protocol):
@@ -77,6 +90,16 @@ class MonthlySource(Protocol):
         """The rows of those of the named files that exist. ``force`` bypasses any cached copy."""
 
 
+def fetch_file(source: MonthlySource, name: str, force: bool = False) -> DataFrame | None:
+    """The rows of one file with just its own columns; None or no rows if the source lacks it."""
+    layouts = source.fetch([name], force)
+    if len(layouts) > 1:
+        layouts = [layout for layout in layouts if not layout.isEmpty()]
+    if len(layouts) > 1:
+        return union_all(map(normalize_columns, layouts))
+    return layouts[0] if layouts else None
+
+
 @dataclass(frozen=True)
 class MonthlyFolder:
     """A folder with one Parquet file, or one folder of Parquet parts, per month."""
@@ -132,41 +155,36 @@ class LandingZone:
     origin: MonthlySource
 
     def fetch(self, names: Sequence[str], force: bool = False) -> list[DataFrame]:
-        """Copy the files that have not landed, or all if forced, and read the copies.
-
-        The journal lists a copy, with its schema, only once it is whole.
-        """
-        journal = Journal(self.spark, f"{self.root}/_journal")
-        landed = journal.read()
-        wanted = [name for name in names if force or name not in landed]
-        if wanted:
-            landed = {name: schema for name, schema in landed.items() if name not in wanted}
-            journal.write(landed)
-            for layout in self.origin.fetch(wanted, force):
-                landed |= dict.fromkeys(self._copy(layout), layout.schema.toDDL())
-            journal.write(landed)
-
+        """Copy the files that have not landed, or all if forced, and read the copies."""
+        schemas = run_together(self.spark, *(partial(self._land, name, force) for name in names))
         layouts = defaultdict(list)
-        for name in names:
-            if name in landed:
-                layouts[landed[name]].append(f"{self.root}/file_name={name}")
+        for name, schema in zip(names, schemas):
+            if schema:
+                layouts[schema].append(f"{self.root}/file_name={name}")
         return [
             self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
             for schema, paths in layouts.items()
         ]
 
-    def _copy(self, layout: DataFrame) -> list[str]:
-        names = [name for (name,) in layout.select("file_name").distinct().collect()]
-        if names:
-            writer = layout.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("file_name").parquet(self.root)
-        return names
+    def _land(self, name: str, force: bool) -> str | None:
+        """The schema of a file's copy, if it has rows. Its journal holds that only while the copy is whole."""
+        journal = Journal(self.spark, f"{self.root}/_journal/{name}")
+        if schema := journal.read().get("schema"):
+            if not force:
+                return schema
+            journal.write({})
+        file = fetch_file(self.origin, name, force)
+        if file is None or not swap_partitions(file, self.root, ["file_name"]):
+            return None
+        schema = file.schema.toDDL()
+        journal.write({"schema": schema})
+        return schema
 
 
 def scan_monthly_parquet(
     spark: SparkSession, root: str, dataset: str, year: int, months: Sequence[int]
 ) -> DataFrame:
-    """The requested months of a ``MonthlyFolder``, united under the declared schema."""
+    """The requested months of a ``MonthlyFolder``, united under the declared schema and any further columns."""
     names = [file_name(dataset, year, month) for month in check_months(months)]
     layouts = MonthlyFolder(spark, root).fetch(names)
     if not layouts:

@@ -42,6 +42,13 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str | None:
+    """A short text that changes when a folder's parts are written again or some go missing; None without parts."""
+    file_system, pattern = resolve(spark, f"{folder}/part-*")
+    parts = file_system.globStatus(pattern)
+    return f"{len(parts)} from {parts[0].getPath().getName()}" if parts else None
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds something other than an earlier Spark output, since overwriting empties it."""
     if not count_matches(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}") and child_names(spark, path):

@@ -7,7 +7,7 @@ whose catalog starts empty.
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +86,17 @@ class Table:
         self.publish()
 
 
+def swap_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+    """Replace the partitions for which ``df`` has rows once all are written, and return the number of rows.
+
+    Several such writes to different partitions of one folder may run at the same time.
+    """
+    written = Observation()
+    writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return written.get.get("rows", 0)
+
+
 def cluster_by_day(df: DataFrame, time: str) -> DataFrame:
     """Bring the rows of each day together, in a few shares. Spark splits a large share and packs small ones."""
     share = f"pmod(hash({', '.join(map(quoted, df.columns))}), {_SHARES_PER_DAY})"
