@@ -180,7 +180,7 @@ def test_passenger_file_is_imputed_by_header_name(spark, tmp_path):
         "Four,4,1,1,20\n"
         "Five,NA,0\n"
     )
-    assert rows(impute_passenger_file(spark, str(source), str(tmp_path / "filled"))) == [
+    assert rows(impute_passenger_file(spark, str(source), str(tmp_path / "filled"), header=None)) == [
         (10.0, 1.0, 0, 3, None, 0),
         (20.0, 2.0, 0, 3, None, 1),
         (20.0, 3.0, 0, 3, None, 0),
@@ -194,6 +194,25 @@ def test_passenger_file_is_imputed_by_header_name(spark, tmp_path):
         scan_csv(spark, str(source), StructType.fromDDL("Cabin string"))
 
 
+@pytest.mark.parametrize("before, after", [([HEADER], []), ([], [HEADER]), ([], [])])
+def test_imputation_does_not_depend_on_where_the_header_stands(spark, tmp_path, before, after):
+    # Made-up passengers, one of whose remarks lists the column names.
+    records = [f'1,0,3,A,10,0,0,T,1,"see,{HEADER}"', "2,1,1,B,,1,2,T,5,"]
+    (tmp_path / "source.csv").write_text("\n".join([*before, *records, *after]))
+    filled = impute_passenger_file(spark, str(tmp_path / "source.csv"), str(tmp_path / "filled"))
+    assert rows(filled) == [(10.0, 1.0, 0, 3, 0, 0), (10.0, 5.0, 2, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("header", [None, "Age,Fare"])
+def test_files_that_order_their_columns_differently_are_refused(spark, tmp_path, header):
+    schema = StructType.fromDDL("Fare double, Age int")
+    (tmp_path / "a.csv").write_text("Age,Fare\n30,7.5\nAge,Fare\n")
+    assert rows(scan_csv(spark, str(tmp_path), schema, header)) == [(7.5, 30)]
+    (tmp_path / "b.csv").write_text('"Fare",Age\n8,40\n')
+    with pytest.raises(Exception, match="header"):
+        scan_csv(spark, str(tmp_path), schema, header).collect()
+
+
 def test_database_round_trip_replaces_and_appends(spark):
     database = Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
     records = [(n or None, text, datetime(2025, 3, 9, 2, 30, 0, 5)) for n, text in enumerate([*AWKWARD, ""])]

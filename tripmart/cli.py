@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.constraints import ConstraintViolation
 from tripmart.plans.clean_layer import UnfinishedWork
-from tripmart.plans.passengers import impute_passenger_file
+from tripmart.plans.passengers import HEADER, impute_passenger_file
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality.audits import warehouse_acceptance
 from tripmart.reports import REPORTS, StoredYear
@@ -123,7 +123,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def impute(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the gaps of a passenger CSV file with medians."""
-    impute_passenger_file(spark, args.source, args.target)
+    impute_passenger_file(spark, args.source, args.target, None if args.own_header else HEADER)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     imputing = command(impute)
     imputing.add_argument("source")
     imputing.add_argument("target")
+    imputing.add_argument("--own-header", action="store_true", help="find the columns by the files' first line")
     return parser
 
 

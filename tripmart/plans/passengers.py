@@ -25,13 +25,14 @@ HEADER = ",".join(PASSENGER.names)
 NUMBERS = columns(Age=DOUBLE, Fare=DOUBLE, Parch=INT, Pclass=INT, SibSp=INT, Survived=INT)
 
 
-def impute_passenger_file(spark: SparkSession, source: str, target: str) -> DataFrame:
+def impute_passenger_file(spark: SparkSession, source: str, target: str, header: str | None = HEADER) -> DataFrame:
     """Write the six numeric columns of ``source`` to ``target`` with their gaps filled; return them as written.
 
-    The text is parsed once. The job fails if the source has no header with these columns, or if the
+    Fields are taken in the order of ``header``, wherever that line stands; with None, in that of each
+    file's first line. The text is parsed once. The job fails if a file has another header, or if the
     written files do not hold one row per record read.
     """
-    records = materialize(scan_csv(spark, source, NUMBERS))
+    records = materialize(scan_csv(spark, source, NUMBERS, header))
     sink_csv(impute_median(records, NUMBERS.names), target)
     written = scan_export(spark, target, NUMBERS)
     read_count, written_count = records.count(), written.count()

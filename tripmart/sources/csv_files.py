@@ -1,8 +1,9 @@
 """CSV with a header line, quoted fields and doubled inner quotes."""
 
 import csv
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,20 +37,34 @@ def scan_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, header: str | None = None
+) -> DataFrame:
     """Read CSV from outside whose records do not span lines, so that large files are split among tasks.
 
-    With a schema, its columns are found in the header by name and read as ``parse_csv_lines`` does.
+    With a schema, its columns are found in the header by name and typed as ``parse_csv_lines`` does.
     Without one, all columns are read and their types inferred in an extra pass.
+
+    If the caller declares the ``header``, lines may come in any order, with or without it. Otherwise it is
+    the first line of each file. Either way, a file that orders the columns differently fails the job.
     """
-    if schema is None:
-        return spark.read.options(**_DIALECT, header=True, inferSchema=True).csv(path)
-    lines = spark.read.text(path)
-    names_all = "^" + "".join(f'(?=(.*,)?"?{re.escape(name)}"?(,|$))' for name in schema.names)
-    header = lines.where(F.col("value").rlike(names_all)).first()
     if header is None:
-        raise ValueError(f"{path} has no header line that names {schema.names}")
-    return parse_csv_lines(lines, "value", header.value, schema)
+        texts = spark.read.options(**_DIALECT, header=True, enforceSchema=False, inferSchema=schema is None).csv(path)
+        if schema is None:
+            return texts
+        if not set(schema.names) <= set(texts.columns):
+            raise ValueError(f"{path} has no header line that names {schema.names}")
+        records = texts.where(F.array(*map(quoted, texts.columns)) != F.lit(texts.columns))
+        return records.selectExpr(*(_typed(quoted(field.name), field) for field in schema))
+    if schema is None:
+        raise ValueError("a declared header needs a schema")
+
+    lines, line = spark.read.text(path), F.col("value")
+    fields = F.regexp_extract_all(line, F.lit('(?:^|,)"?((?<=")(?:[^"]++|"")*+|[^,]*)'))
+    mentions_all = reduce(and_, map(line.contains, schema.names))
+    other_header = mentions_all & (line != header) & (F.size(F.array_except(F.lit(schema.names), fields)) == 0)
+    refusal = F.raise_error(F.concat(F.lit(f"expected the header {header} but found "), line))
+    return parse_csv_lines(lines.where(F.when(other_header, refusal).otherwise(True)), "value", header, schema)
 
 
 def parse_csv_lines(
