@@ -13,6 +13,7 @@ from tripmart.quality import queries as quality
 from tripmart.scratch import materialize
 from tripmart.session import temporary_settings
 from tripmart.sources.monthly import file_name
+from tripmart.sources.tables import DateClusteredTable
 
 # The JVM never compiles a method with more bytecode than this.
 JIT_LIMIT = 8000
@@ -86,3 +87,17 @@ def test_wide_projections_are_short_enough_to_be_compiled(spark, small_data, cap
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         query(spark, small_data).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
+
+
+@pytest.mark.parametrize("max_values, shuffled_sides", [(1000, 0), (10, 2)])
+def test_late_keys_probe_old_months_without_shuffling_them(spark, tmp_path, final_plan, max_values, shuffled_sides):
+    history = spark.range(3650).selectExpr("DATE '2025-01-01' + int(id % 365) AS trip_date", "id")
+    table = DateClusteredTable(spark, str(tmp_path), history.schema)
+    table.replace(history)
+    keys = materialize(history.where("month(trip_date) = 12 OR id IN (0, 40, 80)"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.probe(keys, max_values=max_values)
+        plan = final_plan(found)
+    assert found.count() == 313
+    assert table.probe(keys, "left_anti", max_values).count() == 900 - 3
+    assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning")) == (1, shuffled_sides)

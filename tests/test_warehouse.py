@@ -160,6 +160,9 @@ def test_revisions_may_be_applied_in_any_order_and_twice(spark, tmp_path):
             (3, 0, 15, "unchanged"),
             (4, 1, 15, "inserted"),
         ]
+    files = current.read().inputFiles()
+    current.upsert(deliveries(spark, revisions[0]))
+    assert current.read().inputFiles() == files
 
 
 def test_upserting_members_never_changes_a_key(spark):

@@ -15,7 +15,7 @@ from tripmart.plans import star
 from tripmart.plans.star import DIMENSIONS, Dimension, DimensionTables
 from tripmart.plans.trips import clean_trips, is_valid, trip_values, valid_trips, with_trip_hash
 from tripmart.schemas import FACT, FACT_DEFAULTS, INT, LONG, RIDE, STAGED_MEASURE, STAGING, columns
-from tripmart.scratch import materialize
+from tripmart.scratch import materialize, release
 from tripmart.session import run_together
 from tripmart.sources.journal import Journal
 from tripmart.sources.tables import DateClusteredTable, Table, cluster_by_day
@@ -36,17 +36,17 @@ class StagingMerge(NamedTuple):
 def merge_into_staging(staging: DateClusteredTable, raw: DataFrame) -> StagingMerge:
     """Insert the valid trips of which ``staging`` holds no copy yet.
 
-    Copies share their pickup date, so only the hashes of the months in the batch are read.
+    Copies share their pickup date, so the batch only probes the hashes of its own months.
     """
-    valid = is_valid()
-    offered, invalid, months = raw.agg(
-        F.count("*"), F.count_if(~valid), F.collect_set(F.when(valid, F.month("tpep_pickup_datetime")))
-    ).first()
+    offered, invalid = raw.agg(F.count("*"), F.count_if(~is_valid())).first()
 
     inserted = repeated = 0
-    if months:
-        groups = with_trip_hash(count_copies(trip_values(valid_trips(raw))))
-        new = groups.join(staging.read_months(months), "trip_hash", "left_anti")
+    if offered > invalid:
+        new = groups = with_trip_hash(count_copies(trip_values(valid_trips(raw))))
+        if staging.exists():
+            groups = materialize(groups)
+            known = staging.probe(groups.selectExpr("trip_hash", "date(tpep_pickup_datetime) AS trip_date"))
+            new = groups.join(known, "trip_hash", "left_anti")
         # Observed in the stage that writes, where Spark counts a task once however often it is retried.
         written = Observation()
         clustered = cluster_by_day(new, "tpep_pickup_datetime").observe(
@@ -54,6 +54,7 @@ def merge_into_staging(staging: DateClusteredTable, raw: DataFrame) -> StagingMe
         )
         staging.append(clean_trips(clustered, keep=["trip_hash"]))
         inserted, repeated = (written.get.get(name) or 0 for name in ("inserted", "repeated"))
+        release(groups)
 
     counts = StagingMerge(offered, invalid, offered - invalid - inserted - repeated, inserted, repeated)
     log.info("merged into %s: %s", staging.path, counts)
@@ -76,19 +77,24 @@ class CurrentTrips:
         self.table = DateClusteredTable(spark, path, columns(**key, newest=self._VERSION, original=self._VERSION))
 
     def upsert(self, deliveries: DataFrame) -> None:
-        """Apply the valid rows that have a vendor. Only the months of their pickups are rewritten."""
+        """Apply the valid rows that have a vendor. Only the months in which a ride changes are rewritten."""
         version = f"struct({', '.join(self._VERSION.names)})"
-        offered = (
+        offered = materialize(
             clean_trips(valid_trips(deliveries), keep=["revision"])
             .where("vendor_id IS NOT NULL")
-            .selectExpr(*self._KEY, f"{version} AS newest", f"if(revision = 0, {version}, NULL) AS original")
-        )
-        merged = (
-            union_all([self.table.read_months_of(offered), offered])
             .groupBy(*self._KEY)
-            .agg(F.max("newest").alias("newest"), F.max("original").alias("original"))
+            .agg(F.expr(f"max({version}) AS newest"), F.expr(f"max(if(revision = 0, {version}, NULL)) AS original"))
+        )
+        held = self.table.probe(offered.select(*self._KEY)).selectExpr(*self._KEY, "struct(newest, original) AS held")
+        changed = materialize(
+            offered.join(held, list(self._KEY), "left")
+            .withColumns({name: F.greatest(name, f"held.{name}") for name in ("newest", "original")})
+            .where("NOT (newest <=> held.newest AND original <=> held.original)")
+            .drop("held")
         )
-        self.table.replace_partitions(cluster_by_day(merged, "trip_date"))
+        untouched = self.table.probe(changed.select(*self._KEY), "left_anti")
+        self.table.replace_partitions(union_all([untouched, cluster_by_day(changed, "trip_date")]))
+        release(offered, changed)
 
     def read(self) -> DataFrame:
         """One row per ride; ``status`` says whether revisions ``inserted``, ``updated`` or left it ``unchanged``."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.sources import storage
 
-_BROADCAST_VALUES = 1_000_000
+BROADCAST_VALUES = 1_000_000
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -95,4 +95,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored frame of fixed-width columns is small enough for a broadcast hint."""
-    return stored.count() * len(stored.columns) <= _BROADCAST_VALUES
+    return stored.count() * len(stored.columns) <= BROADCAST_VALUES

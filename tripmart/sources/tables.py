@@ -6,6 +6,7 @@ whose catalog starts empty.
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import in_period
 from tripmart.functions.names import quoted
-from tripmart.operators.conform import conform
+from tripmart.operators.conform import conform, union_all
 from tripmart.schemas import INT, columns
+from tripmart.scratch import BROADCAST_VALUES
 from tripmart.session import small_frame
 from tripmart.sources import catalog, storage
 
@@ -122,9 +124,22 @@ class DateClusteredTable(Table):
         """The rows whose ``trip_date`` lies in one of the calendar months."""
         return self._scan().where(F.col("trip_month").isin(sorted(months))).selectExpr(*self.schema.names)
 
-    def read_months_of(self, trips: DataFrame) -> DataFrame:
-        """The rows of the calendar months in which ``trips`` have a ``trip_date``."""
-        return self.read_months(month for (month,) in trips.select(F.month("trip_date")).distinct().collect())
+    def probe(self, keys: DataFrame, how: str = "left_semi", max_values: int = BROADCAST_VALUES) -> DataFrame:
+        """In the months of the stored ``keys``, the rows that equal one of them, or with ``left_anti`` none.
+
+        ``keys`` are short columns of this table, ``trip_date`` among them. A batch mostly fills one month and
+        brings a few late rows for many others. The months with the fewest keys, up to ``max_values`` values
+        in all, are filtered by a broadcast where they lie. Only the others are shuffled.
+        """
+        month = F.month("trip_date")
+        sizes = sorted((count, number) for number, count in keys.groupBy(month).count().collect())
+        months = [number for _, number in sizes]
+        few = sum(total * len(keys.columns) <= max_values for total in accumulate(count for count, _ in sizes))
+
+        def joined(some: list[int], strategy: str) -> DataFrame:
+            return self.read_months(some).join(keys.where(month.isin(some)).hint(strategy), keys.columns, how)
+
+        return union_all([joined(months[:few], "broadcast"), joined(months[few:], "merge")])
 
     def read_period(self, start: date, end: date) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``."""

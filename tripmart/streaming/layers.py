@@ -128,7 +128,8 @@ class StarUpsert(BatchwiseJob):
 
     def _append_facts(self, trips: DataFrame) -> None:
         if self.fact.exists():
-            trips = materialize(trips.join(self.fact.read_months_of(trips), "trip_hash", "left_anti"))
+            known = self.fact.probe(trips.select("trip_hash", "trip_date"))
+            trips = materialize(trips.join(known, "trip_hash", "left_anti"))
         # Keys are reserved before they are used. A failed batch leaves a gap, never a repeat.
         first_key = self._keys.read().get("next_key", 1)
         self._keys.write({"next_key": first_key + trips.count()})

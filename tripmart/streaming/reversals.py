@@ -7,12 +7,13 @@ from tripmart.functions.hashing import compact_hash
 from tripmart.operators.copies import repeat_rows
 from tripmart.plans.trips import distinct_trips, with_trip_hash
 from tripmart.quality.repeats import as_payments, billed_rows
-from tripmart.schemas import BOOLEAN, BYTES, INT, RIDE, STAGED_MEASURE, STAGING, columns
+from tripmart.schemas import BOOLEAN, BYTES, DATE, INT, LONG, RIDE, STAGED_MEASURE, STAGING, columns
 from tripmart.scratch import materialize
+from tripmart.sources.tables import DateClusteredTable, cluster_by_day
 from tripmart.streaming.base import BatchLog, BatchwiseJob
 
 _MATCH = columns(**{name: STAGING[name].dataType for name in RIDE}, amount=STAGED_MEASURE)
-_PAYMENTS = columns(_MATCH, trip_hash=BYTES, payment_type_id=INT, is_reversal=BOOLEAN)
+_PAYMENTS = columns(_MATCH, trip_hash=BYTES, payment_type_id=INT, is_reversal=BOOLEAN, trip_date=DATE, batch_id=LONG)
 
 PAIRS = columns(_MATCH, charge_payment_type_id=INT, reversal_payment_type_id=INT)
 
@@ -20,20 +21,24 @@ PAIRS = columns(_MATCH, charge_payment_type_id=INT, reversal_payment_type_id=INT
 class ReversalMatching(BatchwiseJob):
     """Stores each pair of a charge and its exact opposite once, in the batch that brings the second of them.
 
-    Rows wait for a partner without limit. They are counted per ride, amount and payment type before
-    they are joined, so a ride with very many versions yields products of counts, not a large join.
+    Rows wait for a partner without limit, stored by pickup date, and a batch fetches only those of the
+    rides and amounts that it brings. They are counted per ride, amount and payment type before they
+    are joined, so a ride with very many versions yields products of counts, not a large join.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._payments = BatchLog(spark, f"{root}/payments", _PAYMENTS)
+        self._payments = DateClusteredTable(spark, f"{root}/payments", _PAYMENTS, partition_by=["batch_id"])
         self._pairs = BatchLog(spark, f"{root}/pairs", PAIRS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self._payments.before(batch_id)
         offered = as_payments(with_trip_hash(distinct_trips(billed_rows(batch)), compact_hash), "trip_hash")
-        arrived = self._payments.write(offered.join(waiting, "trip_hash", "left_anti"), batch_id)
-        payments = waiting.withColumn("waited", F.lit(True)).union(arrived.withColumn("waited", F.lit(False)))
+        offered = materialize(offered.selectExpr("*", "date(pickup_datetime) AS trip_date", f"{batch_id}L AS batch_id"))
+        waited = F.col("batch_id") < batch_id
+        waiting = materialize(self._payments.probe(offered.select("trip_date", *_MATCH.names)).where(waited))
+        arrived = offered.join(waiting, "trip_hash", "left_anti")
+        self._payments.replace_partitions(cluster_by_day(arrived, "trip_date"))
+        payments = waiting.unionByName(arrived).withColumn("waited", waited)
 
         def counted(rows: DataFrame, side: str) -> DataFrame:
             return rows.groupBy(*_MATCH.names, F.col("payment_type_id").alias(f"{side}_payment_type_id")).agg(
