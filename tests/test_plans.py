@@ -5,11 +5,13 @@ import re
 import pytest
 
 from tripmart.analytics import queries as analytics
+from tripmart.operators.constraints import check_unique
 from tripmart.operators.copies import keep_keys
 from tripmart.plans import inputs, star
 from tripmart.plans import queries as plans
 from tripmart.plans.trips import distinct_trips, hash_and_clean
 from tripmart.quality import queries as quality
+from tripmart.quality.profiles import raw_quality_profile
 from tripmart.scratch import materialize
 from tripmart.session import temporary_settings
 from tripmart.sources.monthly import file_name
@@ -101,3 +103,21 @@ def test_late_keys_probe_old_months_without_shuffling_them(spark, tmp_path, fina
     assert found.count() == 313
     assert table.probe(keys, "left_anti", max_values).count() == 900 - 3
     assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning")) == (1, shuffled_sides)
+
+
+@pytest.mark.parametrize("query", [plans.dedup_by_key, analytics.trips_with_labels])
+def test_one_scan_and_one_shuffle_are_enough(spark, small_data, final_plan, query):
+    plan = final_plan(query(spark, small_data))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
+def test_the_profile_shuffles_hashes_and_not_rows(spark, small_data, final_plan):
+    plan = final_plan(raw_quality_profile(inputs.deliveries(spark, small_data)))
+    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert keys == [["file_name"], ["file_name", "hash_1", "hash_2", "mask"]]
+
+
+def test_only_rows_with_a_repeated_key_are_compared_whole(spark, small_data, capsys):
+    check_unique(inputs.table(spark, small_data, "archive_facts"), ["trip_key"]).explain()
+    steps = re.findall("BroadcastHashJoin|Exchange hashpartitioning", capsys.readouterr().out)
+    assert steps[-1] == "BroadcastHashJoin"

@@ -24,10 +24,8 @@ def _dimensions(spark: SparkSession, data_dir: str) -> star.DimensionTables:
 
 
 def trips_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact with the names that its vendor and payment type keys lead to."""
-    dimensions = _dimensions(spark, data_dir)
-    used = {dimension: dimensions[dimension] for dimension in (star.VENDOR, star.PAYMENT_TYPE)}
-    return summaries.trips_with_labels(star.lookup_keys(inputs.trips(spark, data_dir), used), used)
+    """Every fact with the names of its vendor and payment type."""
+    return summaries.trips_with_labels(inputs.trips(spark, data_dir))
 
 
 def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from tripmart.functions.names import quoted
 from tripmart.operators.conform import union_all
-from tripmart.operators.copies import count_copies, repeated_keys
+from tripmart.operators.copies import count_copies, keep_keys, repeated_keys
 from tripmart.operators.profile import null_counts
 
 
@@ -23,14 +23,14 @@ def check_unique(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The non-null values that repeat within any one of the columns ``names``.
 
     ``row_count`` counts the rows with that ``key_value`` and ``distinct_rows`` the different ones
-    among them: 1 means plain copies, more means a conflict.
+    among them: 1 means plain copies, more means a conflict. Each key is counted on its own first, and
+    whole rows are compared only where it repeats.
     """
-    return (
-        count_copies(df)
-        .unpivot("copies", list(names), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
+    return union_all(
+        keep_keys(count_copies(df), repeated_keys(df, [name]).select(name))
+        .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("key_value IS NOT NULL AND row_count > 1")
+        for name in names
     )
 
 

@@ -17,7 +17,7 @@ from tripmart.operators import copies, quantiles
 from tripmart.operators.conform import union_all
 from tripmart.plans import contents, inputs, merges, star
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
-from tripmart.plans.trips import clean_trips
+from tripmart.plans.trips import clean_trips, hash_and_clean, is_valid, trip_values
 from tripmart.plans.warehouse import THIRDS_OF_A_YEAR
 from tripmart.schemas import (
     BOOLEAN,
@@ -106,7 +106,9 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per ride: of versions that differ, the one with the greatest total, then tip."""
-    return copies.dedup_by_key(inputs.staged(spark, data_dir), RIDE, prefer=["total_amount", "tip_amount"])
+    # Copies cannot change a maximum, so they need no shuffle of their own.
+    with_copies = hash_and_clean(trip_values(inputs.deliveries(spark, data_dir).where(is_valid())))
+    return copies.dedup_by_key(with_copies, RIDE, prefer=["total_amount", "tip_amount"])
 
 
 def stg_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.hashing import fingerprint
 from tripmart.operators.copies import count_copies
 from tripmart.plans.trips import cleaned_values, is_valid
 from tripmart.quality.faults import ERRORS
@@ -29,7 +30,7 @@ def raw_quality_profile(deliveries: DataFrame) -> DataFrame:
     """Per file and ``metric``, the ``row_count`` and its ``pct`` of the file, from a single scan.
 
     The metrics are all rows, the nulls of each column, surplus copies, each kind of error, and
-    erroneous rows.
+    erroneous rows. A row is shuffled as its file, a 128-bit hash and one bit per condition.
     """
     conditions = {
         **{f"null_{name}": f"{name} IS NULL" for name in SOURCE_VALUES},
@@ -39,10 +40,12 @@ def raw_quality_profile(deliveries: DataFrame) -> DataFrame:
     metrics = {
         "rows": "sum(copies)",
         "duplicates": "sum(copies - 1)",
-        **{metric: f"sum(if({condition}, copies, 0))" for metric, condition in conditions.items()},
+        **{metric: f"sum(getbit(mask, {bit}) * copies)" for bit, metric in enumerate(conditions)},
     }
+    mask = " | ".join(f"if({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions.values()))
+    hashes = [fingerprint(SOURCE_VALUES, seed).alias(f"hash_{seed}") for seed in (1, 2)]
     return (
-        count_copies(deliveries.selectExpr("file_name", *SOURCE_VALUES))
+        count_copies(deliveries.select("file_name", *hashes, F.expr(mask).alias("mask")))
         .groupBy("file_name")
         .agg(F.expr("sum(copies) AS file_rows"), *(F.expr(f"{sql} AS `{metric}`") for metric, sql in metrics.items()))
         .unpivot(["file_name", "file_rows"], list(metrics), "metric", "row_count")
