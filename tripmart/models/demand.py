@@ -13,31 +13,31 @@ from tripmart.session import run_together
 
 _LOCATION = "pickup_location_id"
 
-_LEVEL_WEEKS = 12
-_SHARE_HALF_LIFE_DAYS = 45
 
-
-def forecast_demand(trips: DataFrame, start: date, end: date) -> DataFrame:
+def forecast_demand(trips: DataFrame, start: date, end: date, half_life_days: float = 45) -> DataFrame:
     """Daily pickups from ``start`` up to ``end`` at each location seen before: actual, naive and forecast.
 
     The naive ``baseline_trips`` repeats the last week. ``forecast_trips`` uses only earlier trips: it
     is the whole city's usual count on that weekday times the location's share of the city. The usual
-    count is a median over recent weeks, which a holiday or a silent vendor does not move, and the share
-    fades with age, so that it follows a location that is new or growing.
+    count is a weighted median, which a holiday or a silent vendor does not move. In both, every earlier
+    day counts, half as much for each ``half_life_days`` of its age, so that they follow what is new or growing.
     """
     daily = materialize(
         trips.groupBy(_LOCATION, "trip_date").agg(F.count("*").alias("trips"))
     ).withColumn("age", F.datediff(F.lit(start), "trip_date"))
-    history = daily.where("age > 0")
+    history = daily.where("age > 0").withColumn("weight", F.pow(0.5, F.col("age") / half_life_days))
 
+    # These windows hold one row per day of one weekday.
     city = (
-        history.where(f"age <= {7 * _LEVEL_WEEKS}")
-        .groupBy("trip_date")
+        history.groupBy("trip_date", F.weekday("trip_date").alias("weekday"), "weight")
         .agg(F.sum("trips").alias("trips"))
-        .groupBy(F.weekday("trip_date").alias("weekday"))
-        .agg(F.median("trips").alias("city_trips"))
+        .withColumn("up_to_here", F.expr("sum(weight) OVER (PARTITION BY weekday ORDER BY trips)"))
+        .withColumn("in_all", F.expr("sum(weight) OVER (PARTITION BY weekday)"))
+        .where("2 * up_to_here >= in_all")
+        .groupBy("weekday")
+        .agg(F.min("trips").alias("city_trips"))
     )
-    recent = F.expr(f"sum(trips * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})) AS recent")
+    recent = F.expr("sum(trips * weight) AS recent")
     shares = history.groupBy(_LOCATION).agg(recent).withColumn("share", F.col("recent") / history.agg(recent).scalar())
     last_week = history.where("age <= 7").selectExpr(_LOCATION, "weekday(trip_date) AS weekday", "trips AS baseline")
     return (

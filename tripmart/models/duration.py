@@ -14,22 +14,36 @@ DURATION_INPUTS = (*RIDE, "trip_date", "trip_distance", "trip_duration_minutes")
 # An effect is shrunk as if this many more trips had shown no effect at all.
 _PRIOR_TRIPS = 20
 
+# A distance, or a pace, counts half at this logarithm of its ratio to the usual one: about 55 and 7 times.
+_DISTANCE_REACH = 4.0
+_PACE_REACH = 2.0
+
 
 def _described(trips: DataFrame) -> DataFrame:
-    """Add the features. A distance that a working meter cannot have measured is left null."""
+    """Add the features. A distance of 0 was not measured, and its logarithm is null."""
     return trips.selectExpr(
         "*",
-        "if(trip_distance BETWEEN 0.01 AND 100, ln(trip_distance), NULL) AS log_miles",
+        "ln(trip_distance) AS log_miles",
         "hour(pickup_datetime) + if(weekday(pickup_datetime) > 4, 24, 0) AS time_slot",
     )
 
 
+def _trust(deviation: Column, reach: float) -> Column:
+    """A weight that is near 1 for ordinary values and falls smoothly towards 0 for absurd ones. 0 for null."""
+    return F.zeroifnull(1 / (1 + F.pow(deviation / reach, 8)))
+
+
+def _weighted_mean(value: Column, prior_trips: float = 0) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight") + prior_trips)
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """ln(minutes) = intercept + slope * ln(miles) + effect of the time slot + effect of the route.
 
     The terms are fitted one after the other, each by one aggregation of what is left unexplained.
-    Working in logarithms aims at the typical trip, and keeps every prediction positive.
+    Working in logarithms aims at the typical trip, and keeps every prediction positive. Trips count
+    the less, the further their distance and pace are from the usual, so faulty meters do not bend the fit.
     """
 
     intercept: float
@@ -40,36 +54,43 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel | None":
-        """Learn from ``trips``, which are read three times; None if there are none."""
-        examples = _described(trips).selectExpr(
-            "*", "ln(least(greatest(trip_duration_minutes, 0.5), 180)) AS log_minutes"
-        )
-        mean, intercept, slope, usual_log_miles = examples.selectExpr(
-            "avg(log_minutes)",
-            "regr_intercept(log_minutes, log_miles)",
-            "regr_slope(log_minutes, log_miles)",
-            "coalesce(avg(log_miles), 0)",
+        """Learn from ``trips``, which are read four times; None if there are none."""
+        # A duration that was rounded to 0.00 stands for about a quarter of a hundredth of a minute.
+        log_minutes = F.expr("ln(coalesce(nullif(trip_duration_minutes, 0), 0.0025))")
+        examples = _described(trips).withColumn("log_minutes", log_minutes)
+        mean, usual_log_miles, usual_log_pace = examples.selectExpr(
+            "avg(log_minutes)", "coalesce(avg(log_miles), 0)", "coalesce(avg(log_minutes - log_miles), 0)"
         ).first()
         if mean is None:
             return None
-        if slope is None:
-            intercept, slope = mean, 0.0
-
-        def effect(residual: Column) -> Column:
-            return F.sum(residual) / (F.count(residual) + _PRIOR_TRIPS)
 
-        left = F.col("log_minutes") - intercept - slope * F.col("log_miles")
-        time_effects = materialize(examples.groupBy("time_slot").agg(effect(left).alias("time_effect")))
+        x, y = F.col("log_miles") - usual_log_miles, F.col("log_minutes")
+        weight = _trust(x, _DISTANCE_REACH) * _trust(y - F.col("log_miles") - usual_log_pace, _PACE_REACH)
+        examples = examples.withColumn("weight", weight)
+        mean_x, mean_y, mean_xx, mean_xy = examples.agg(*map(_weighted_mean, (x, y, x * x, x * y))).first()
+        intercept, slope = mean, 0.0
+        if mean_x is not None and mean_xx - mean_x**2 > 1e-12:
+            slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x**2)
+            intercept = mean_y - slope * (mean_x + usual_log_miles)
+
+        left = y - intercept - slope * F.col("log_miles")
+        time_effect = _weighted_mean(left, _PRIOR_TRIPS).alias("time_effect")
+        time_effects = materialize(examples.groupBy("time_slot").agg(time_effect))
         route_effects = materialize(
             examples.join(time_effects, "time_slot")
             .groupBy(*ROUTE)
-            .agg(effect(left - F.col("time_effect")).alias("route_effect"), F.avg("log_miles").alias("route_log_miles"))
+            .agg(
+                _weighted_mean(left - F.col("time_effect"), _PRIOR_TRIPS).alias("route_effect"),
+                (usual_log_miles + _weighted_mean(x, 1)).alias("route_log_miles"),
+            )
         )
         return cls(intercept, slope, usual_log_miles, time_effects, route_effects)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes``. An unusable distance is replaced by the route's usual one."""
-        log_miles = F.coalesce("log_miles", "route_log_miles", F.lit(self.usual_log_miles))
+        """Add ``predicted_minutes``. The less believable a distance, the more the route's usual one stands in."""
+        trust = _trust(F.col("log_miles") - self.usual_log_miles, _DISTANCE_REACH)
+        on_route = F.coalesce("route_log_miles", F.lit(self.usual_log_miles))
+        log_miles = trust * F.zeroifnull("log_miles") + (1 - trust) * on_route
         effects = F.zeroifnull("time_effect") + F.zeroifnull("route_effect")
         log_minutes = self.intercept + self.slope * log_miles + effects
         return (

@@ -104,6 +104,8 @@ def cleaning_impact(deliveries: DataFrame) -> DataFrame:
         after = cleaned_values()[name]
         outcome = F.struct(after.isNull().alias("null_after"), (after != F.col(source)).alias("differs"))
         outcomes.append(F.when(F.col("position") == position, outcome))
+    # A row that counts nothing keeps each column in the report when the table is empty.
+    listed = deliveries.sparkSession.range(1).select(F.explode(F.lit(list(_CLEANED_FROM))).alias("column_name"))
     return (
         values.select(
             F.get(F.lit(list(_CLEANED_FROM)), "position").alias("column_name"),
@@ -112,6 +114,7 @@ def cleaning_impact(deliveries: DataFrame) -> DataFrame:
             "count",
         )
         .select("column_name", "null_before", "outcome.*", "count")
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.expr("sum(if(null_after AND NOT null_before, count, 0)) AS nulled_rows"),

@@ -14,8 +14,8 @@ PERCENTILES = (1, 25, 50, 75, 95, 99)
 _HLL_PRECISION = 14
 # The rank error of a quantile sketch is at most one in this many rows.
 _QUANTILE_ACCURACY = 2000
-# A frequent-items sketch errs by at most 3.5 / this share of all rows.
-_TRACKED_ROUTES = 12_000
+# A frequent-items sketch of n counters errs by at most 3.5 / n of all rows: here a fifth of the share sought.
+_COUNTERS_PER_HEAVY_ROUTE = 18
 
 
 def _trip_fingerprints(deliveries: DataFrame, *keep: str) -> DataFrame:
@@ -39,11 +39,16 @@ def distinct_profile(deliveries: DataFrame) -> DataFrame:
         F.expr(f"struct(count({name}) AS value_count, hll_sketch_agg({name}, {_HLL_PRECISION}) AS sketch) AS {name}")
         for name in names
     )
+    # A row without a sketch keeps each column in the report when the table is empty.
+    listed = deliveries.sparkSession.range(1).select(
+        F.lit("all").alias("file_name"), F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("value_count")
+    )
     return (
         values.groupBy("file_name")
         .agg(*summaries)
         .unpivot("file_name", names, "column_name", "summary")
         .selectExpr("explode(array(file_name, 'all')) AS file_name", "column_name", "summary.*")
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("file_name", "column_name")
         .agg(
             F.sum("value_count").alias("value_count"),
@@ -68,13 +73,14 @@ def measure_quantiles(trips: DataFrame) -> DataFrame:
 def heavy_routes(deliveries: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The routes whose estimated share of the rows with two usable locations reaches ``min_share``.
 
-    A frequent-items sketch of fixed size does the counting, however many routes the data invents.
+    A frequent-items sketch does the counting. Its size follows from ``min_share``, however many routes the
+    data invents. Spark refuses a share so small that it would need over a million counters.
     """
     route = "shiftleft(bigint(pu_location_id), 32) | do_location_id"
-    candidates = min(int(2 / min_share), _TRACKED_ROUTES)
+    candidates, counters = round(2 / min_share), round(_COUNTERS_PER_HEAVY_ROUTE / min_share)
     return (
         deliveries.where("pu_location_id > 0 AND do_location_id > 0")
-        .selectExpr("count(*) AS all_rows", f"approx_top_k({route}, {candidates}, {_TRACKED_ROUTES}) AS routes")
+        .selectExpr("count(*) AS all_rows", f"approx_top_k({route}, {candidates}, {counters}) AS routes")
         .select("all_rows", F.inline("routes"))
         .where(F.col("count") >= min_share * F.col("all_rows"))
         .selectExpr(
