@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import materialize
+from tripmart.scratch import materialize, release
 
 # Moves that are each within the tolerance are still made if together they exceed it this many times.
 _WORTHWHILE_TOGETHER = 6
@@ -52,14 +52,16 @@ def modularity_communities(edges: DataFrame, tolerance: float = 0.0009) -> DataF
 
     unit, settled_kinds, step = "node", 0, 0
     while settled_kinds < 2:
-        grouping = _assess(links, nodes, unit, ends)
+        grouping = _assess(links, nodes.select("node", "degree", "community"), unit, ends)
+        release(nodes)
         settled_kinds += 1
         while not grouping.is_settled(tolerance):
             settled_kinds, step = 1, step + 1
             grouping = _improve(links, grouping, unit, ends, step)
-        nodes = grouping.nodes.select("node", "degree", "community")
+        nodes = grouping.nodes
         unit = "community" if unit == "node" else "node"
 
+    release(links)
     names = nodes.groupBy("community").agg(F.min("node").alias("name"))
     return nodes.join(names, "community").selectExpr("node", "degree", "name AS community")
 
@@ -71,8 +73,10 @@ def _improve(links: DataFrame, grouping: _Grouping, unit: str, ends: int, step:
         chosen = F.lit(True) if percent == 100 else (draw < percent) | (F.col("unit") == grouping.best_unit)
         attempt = _assess(links, grouping.moved(chosen), unit, ends)
         promised = grouping.total_gain * percent / 100
-        if attempt.modularity - grouping.modularity > promised / 100:
+        if not percent or attempt.modularity - grouping.modularity > promised / 100:
             break
+        release(attempt.nodes)
+    release(grouping.nodes)
     return attempt
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.scratch import fits_broadcast, materialize
+from tripmart.scratch import fits_broadcast, materialize, release
 
 # An id outside the 32-bit range of real nodes.
 _JUMP_NODE = 2**40
@@ -38,6 +38,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     # Every node has a move to the jump node, along which it also keeps its score of the step before.
     flows = f"stack(2, target, score * chance, 0D, if(target = {_JUMP_NODE}, source, NULL), 0D, score)"
     while True:
+        superseded = scores
         for _ in range(_STEPS_PER_CHECK):
             scores = (
                 scores.join(moves, "source")
@@ -47,10 +48,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
                 .agg(F.expr("sum(score) AS score"), F.expr("sum(previous) AS previous"))
             )
         scores = materialize(scores)
+        release(superseded)
         moved, on_real_nodes = scores.selectExpr(
             "sum(abs(score - previous))", f"sum(if(source = {_JUMP_NODE}, 0, score))"
         ).first()
         if moved < tolerance:
+            release(moves)
             real = scores.where(F.col("source") != _JUMP_NODE)
             return real.select(F.expr("int(source) AS node"), (F.col("score") / on_real_nodes).alias("score"))
 
@@ -76,6 +79,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .where("source != target")
             .selectExpr("source", "target", "so_far + length AS length")
         )
-        paths = materialize(extended.union(paths).groupBy("source", "target").agg(F.min("length").alias("length")))
-        hops *= 2
+        longer = materialize(extended.union(paths).groupBy("source", "target").agg(F.min("length").alias("length")))
+        release(paths)
+        paths, hops = longer, hops * 2
     return paths.selectExpr("source", "target", f"length div {_HOP_BASE} AS cost", f"int(length % {_HOP_BASE}) AS hops")
