@@ -23,6 +23,11 @@ def _dimensions(spark: SparkSession, data_dir: str) -> star.DimensionTables:
     return star.split_members(materialize(star.build_members(inputs.valid_rows(spark, data_dir))))
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty rows of the stored fact table, with their keys, distance and total."""
+    return summaries.preview(inputs.stored_facts(spark, data_dir).read())
+
+
 def trips_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with the names of its vendor and payment type."""
     return summaries.trips_with_labels(inputs.trips(spark, data_dir))

@@ -5,15 +5,21 @@ dimensions, which are then named by the standard rule. Rows are aggregated first
 that result are named.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import exact_mean, exact_sum
 from tripmart.operators.profile import row_counts
-from tripmart.plans.star import PAYMENT_TYPE, PICKUP_LOCATION, VENDOR, Dimension, DimensionTables
-from tripmart.schemas import MEASURES
+from tripmart.plans.star import DIMENSIONS, PAYMENT_TYPE, PICKUP_LOCATION, VENDOR, Dimension, DimensionTables
+from tripmart.schemas import FACT_REQUIRED, MEASURES
+
+_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+
+# The columns of a sample that shows how facts refer to their members, and of one that shows that each is one trip.
+KEY_SAMPLE = (*FACT_REQUIRED[:-1], *_KEYS, "trip_count", "trip_distance", "total_amount")
+GRAIN_SAMPLE = (*FACT_REQUIRED, "trip_distance", "total_amount", "trip_duration_minutes")
 
 
 def _member(dimension: Dimension, dimensions: DimensionTables | None) -> str:
@@ -29,9 +35,9 @@ def with_names(facts: DataFrame, dimensions: DimensionTables | None, *wanted: Di
     return facts
 
 
-def preview(facts: DataFrame, rows: int = 20) -> DataFrame:
-    """The facts with the lowest keys, for a look at the table."""
-    return facts.orderBy("trip_key").limit(rows)
+def preview(facts: DataFrame, names: Sequence[str] = KEY_SAMPLE, rows: int = 20) -> DataFrame:
+    """The named columns of the facts with the lowest keys, for a look at the table."""
+    return facts.orderBy(F.asc_nulls_last("trip_key")).limit(rows).select(*names)
 
 
 def trips_with_labels(facts: DataFrame, dimensions: DimensionTables | None = None) -> DataFrame:

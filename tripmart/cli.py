@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.constraints import ConstraintViolation
 from tripmart.plans.clean_layer import UnfinishedWork
+from tripmart.plans.delivery import export_clean_layer
 from tripmart.plans.passengers import HEADER, impute_passenger_file
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality.audits import warehouse_acceptance
@@ -105,13 +106,22 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export a raw year to a table of the SQL database at $TRIPMART_JDBC_URL."""
+def _database() -> Database:
     if JDBC_URL_VARIABLE not in os.environ:
         raise ValueError(f"set {JDBC_URL_VARIABLE} to the database's JDBC URL")
+    return Database(os.environ[JDBC_URL_VARIABLE])
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a raw year to a table of the SQL database at $TRIPMART_JDBC_URL."""
     rows = _warehouse(spark, args).raw(args.dataset).read(args.year)
-    database = Database(os.environ[JDBC_URL_VARIABLE])
-    print(sink_jdbc(rows, database, args.schema, args.table, args.mode, args.batch_size), "rows exported")
+    print(sink_jdbc(rows, _database(), args.schema, args.table, args.mode, args.batch_size), "rows exported")
+
+
+def export_clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a year's six clean tables, with their keys, to a schema of the SQL database at $TRIPMART_JDBC_URL."""
+    clean = _warehouse(spark, args).clean(args.dataset, args.year)
+    print(export_clean_layer(clean, _database(), args.schema, args.batch_size))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +137,7 @@ def impute(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, year, source, months, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stored, year, source, months, output, database = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     stored.add_argument("--prefix", default="", help="prefix of its namespaces in the catalog")
     stored.add_argument("--dataset", default="yellow")
@@ -141,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=50, help="rows to show if no folder is given")
     output.add_argument("--csv", help="folder to export the result to")
     output.add_argument("--parquet", help="new folder to write the result to")
+    database.add_argument("--schema", required=True)
+    database.add_argument("--batch-size", type=int, default=50_000)
 
     parser = argparse.ArgumentParser(prog="tripmart", description="A taxi-trip warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -159,11 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     command(report, stored, year, output).add_argument("name", choices=REPORTS)
     command(sql, stored, year, output).add_argument("statement")
 
-    exporting = command(export, stored, year)
-    exporting.add_argument("--schema", required=True)
+    command(export_clean, stored, year, database)
+    exporting = command(export, stored, year, database)
     exporting.add_argument("--table", required=True)
     exporting.add_argument("--mode", choices=["replace", "append"], required=True)
-    exporting.add_argument("--batch-size", type=int, default=50_000)
 
     streaming = command(stream, year)
     streaming.add_argument("job", choices=_STREAMS)

@@ -10,15 +10,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.hashing import row_hash
+from tripmart.functions.hashing import fingerprint, row_hash
 from tripmart.operators.conform import normalize_columns
 from tripmart.plans.passengers import HEADER, PASSENGER
-from tripmart.plans.star import DIMENSIONS, Dimension
+from tripmart.plans.star import DIMENSIONS, FACT_INPUTS, Dimension, build_members, split_members
 from tripmart.plans.trips import RowHash, clean_trips, fact_grain, stage_trips, valid_trips
 from tripmart.plans.warehouse import Warehouse
-from tripmart.scratch import new_folder
+from tripmart.scratch import materialize, new_folder
 from tripmart.sources.csv_files import parse_csv_lines
 from tripmart.sources.monthly import ALL_MONTHS, StackedFiles, union_months
+from tripmart.sources.tables import DateClusteredTable
 
 DATASET = "yellow"
 YEAR = 2025
@@ -58,6 +59,19 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_grain(staged(spark, data_dir), YEAR)
 
 
+def fact_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's staged trips, stored with just the columns that facts are made from."""
+    return materialize(staged(spark, data_dir, fingerprint).selectExpr(*FACT_INPUTS))
+
+
+def stored_facts(spark: SparkSession, data_dir: str, **options) -> DateClusteredTable:
+    """The year's fact table, written and checked without the other layers. ``options`` go to ``write_fact``."""
+    clean = empty_warehouse(spark).clean(DATASET, YEAR)
+    rows = fact_inputs(spark, data_dir)
+    clean.write_fact(rows, split_members(materialize(build_members(rows))), **options)
+    return clean.fact
+
+
 def archive_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
     """The four dimensions of the earlier warehouse."""
     return {dimension: table(spark, data_dir, f"archive_{dimension.table}") for dimension in DIMENSIONS}

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_period
 from tripmart.functions.exact import exact_sum
-from tripmart.functions.hashing import fingerprint
 from tripmart.operators import copies, quantiles
 from tripmart.operators.conform import union_all
-from tripmart.plans import contents, inputs, merges, star
+from tripmart.plans import contents, delivery, inputs, merges, star
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
+from tripmart.plans.migration import MigratedStar
 from tripmart.plans.trips import clean_trips, hash_and_clean, is_valid, trip_values
 from tripmart.plans.warehouse import THIRDS_OF_A_YEAR
 from tripmart.schemas import (
@@ -39,7 +39,7 @@ from tripmart.sources import catalog
 from tripmart.sources.csv_files import scan_export, sink_csv
 from tripmart.sources.database import Database, scan_jdbc, sink_jdbc
 from tripmart.sources.monthly import ALL_MONTHS, file_name
-from tripmart.sources.tables import DateClusteredTable, Table
+from tripmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -127,23 +127,12 @@ def star_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write, check and analyse the fact table, and return it."""
-    return _stored_facts(spark, data_dir).read()
-
-
-def _fact_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.staged(spark, data_dir, fingerprint).selectExpr(*star.FACT_INPUTS))
-
-
-def _stored_facts(spark: SparkSession, data_dir: str, **options) -> DateClusteredTable:
-    clean = inputs.empty_warehouse(spark).clean(DATASET, YEAR)
-    staged = _fact_inputs(spark, data_dir)
-    clean.write_fact(staged, star.split_members(materialize(star.build_members(staged))), **options)
-    return clean.fact
+    return inputs.stored_facts(spark, data_dir).read()
 
 
 def write_date_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts by date, read each month back as a period of its own, and total its days."""
-    fact = _stored_facts(spark, data_dir)
+    fact = inputs.stored_facts(spark, data_dir)
     periods = (month_period(YEAR, month) for month in ALL_MONTHS)
     return (
         union_all(
@@ -157,7 +146,8 @@ def write_date_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that the catalog keeps for the fact table after its load."""
-    return catalog.table_statistics(spark, _stored_facts(spark, data_dir, analyzed=FACT.names).name, FACT.names)
+    fact = inputs.stored_facts(spark, data_dir, analyzed=FACT.names)
+    return catalog.table_statistics(spark, fact.name, FACT.names)
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +247,18 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's fact table after the year was appended to it, continuing its keys."""
     history = merges.FactHistory(spark, new_folder(spark, "fact_history"))
     history.start_from(inputs.table(spark, data_dir, "archive_facts"))
-    staged = _fact_inputs(spark, data_dir)
+    staged = inputs.fact_inputs(spark, data_dir)
     history.append_year(staged, star.split_members(_merged_members(spark, data_dir, staged)), YEAR)
     return history.read()
 
 
+def archive_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the archive into a sound star schema, and return its facts together with the quarantined ones."""
+    target = MigratedStar(spark, new_folder(spark, "migration"))
+    target.migrate(inputs.table(spark, data_dir, "archive_facts"), inputs.archive_dimensions(spark, data_dir))
+    return target.read()
+
+
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the passenger file as typed records."""
     return inputs.passengers(spark, data_dir)
@@ -295,6 +292,13 @@ def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_jdbc(spark, database, schema, table, "source_month", 1, 12).selectExpr(*_ROW_OF_A_FILE)
 
 
+def export_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the six clean tables to the database that ``export_to_database`` uses, and read the star back."""
+    database = _configured_database(spark)
+    clean = inputs.built_warehouse(spark, data_dir).clean(DATASET, YEAR)
+    return delivery.read_exported_star(spark, database, "clean", delivery.export_clean_layer(clean, database, "clean"))
+
+
 def _configured_database(spark: SparkSession) -> Database:
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         return Database(url)

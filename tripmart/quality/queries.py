@@ -8,7 +8,7 @@ from tripmart.operators.conform import union_all
 from tripmart.plans import inputs
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
-from tripmart.quality import audits, distributions, faults, near_duplicates, profiles, repeats, sketches
+from tripmart.quality import audits, distributions, faults, grain, near_duplicates, profiles, repeats, sketches
 from tripmart.schemas import FACT_REQUIRED, RIDE, SOURCE_MEASURES, SOURCE_VALUES
 from tripmart.scratch import materialize, new_folder
 
@@ -166,6 +166,17 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_table(reports)
 
 
+def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the year's and of the archive's facts is one clean trip; samples of both go to the log."""
+    tables = {
+        "fact_trip": inputs.stored_facts(spark, data_dir).read(),
+        "archive_facts": inputs.table(spark, data_dir, "archive_facts"),
+    }
+    for name, facts in tables.items():
+        grain.log_samples(facts, name)
+    return _by_table({name: grain.check_fact_grain(facts) for name, facts in tables.items()})
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four links from the archived facts to their dimensions."""
     dimensions = {dimension.key: rows for dimension, rows in inputs.archive_dimensions(spark, data_dir).items()}

@@ -13,7 +13,7 @@ from tripmart.plans import contents
 from tripmart.plans.star import DimensionTables
 from tripmart.plans.trips import clean_trips
 from tripmart.plans.warehouse import Warehouse
-from tripmart.quality import audits, distributions, faults, near_duplicates, profiles, repeats, sketches
+from tripmart.quality import audits, distributions, faults, grain, near_duplicates, profiles, repeats, sketches
 
 
 class StoredYear:
@@ -71,6 +71,8 @@ REPORTS: dict[str, Callable[[StoredYear], DataFrame]] = {
     "clean_tables": lambda s: contents.clean_tables(s.clean),
     "check_foreign_keys": _foreign_keys,
     "preview": lambda s: summaries.preview(s.clean.read_facts()),
+    "grain_preview": lambda s: summaries.preview(s.clean.read_facts(), summaries.GRAIN_SAMPLE),
+    "check_fact_grain": lambda s: grain.check_fact_grain(s.clean.read_facts()),
     "fact_totals": lambda s: summaries.fact_totals(s.clean.read_facts()),
     "fact_months": lambda s: contents.fact_months(s.clean.read_facts()),
     "dimension_counts": lambda s: summaries.dimension_counts(s.clean.read_dimensions()),
