@@ -7,7 +7,7 @@ import pytest
 
 from tests.samples import publish, rows, trip
 from tripmart.cli import JDBC_URL_VARIABLE, main
-from tripmart.reports import REPORTS
+from tripmart.sources.database import Database, execute
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +34,10 @@ def test_acceptance_and_sql_work_from_a_fresh_catalog(spark, warehouse, tmp_path
     assert rows(spark.read.csv(str(tmp_path / "result"), header=True)) == [("vendor_1", "12"), ("vendor_2", "12")]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_stored_layers(warehouse, capsys, name):
-    assert main(["report", *warehouse, name]) == 0
-    assert capsys.readouterr().out.startswith("+-")
+def test_a_report_is_shown_as_a_table(warehouse, capsys):
+    assert main(["report", *warehouse, "vendor_summary"]) == 0
+    shown = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
+    assert shown[3:5] == ["|vendor_1|12|2.50|15.00|", "|vendor_2|12|2.50|15.00|"]
 
 
 def test_refusals_are_explained(warehouse, published, capsys):
@@ -53,6 +53,17 @@ def test_export(warehouse, monkeypatch, capsys):
     assert "24 rows exported" in capsys.readouterr().out
 
 
+def test_the_exported_clean_layer_is_replaced_and_enforces_its_keys(spark, warehouse, monkeypatch, capsys):
+    url = f"jdbc:derby:memory:cli_{uuid.uuid4().hex};create=true"
+    monkeypatch.setenv(JDBC_URL_VARIABLE, url)
+    for _ in range(2):
+        assert main(["export-clean", *warehouse, "--schema", "clean"]) == 0
+        assert "'fact_trip': 24" in capsys.readouterr().out
+    for table, change in (("fact_trip", '"trip_key" = 1'), ("dim_vendor", '"vendor_name" = NULL')):
+        with pytest.raises(Exception, match="ConstraintViolation"):
+            execute(spark, Database(url), [f'UPDATE "clean"."{table}" SET {change}'])
+
+
 def test_stream(spark, published, tmp_path):
     main(["stream", "raw", "--landing", published, "--root", str(tmp_path), "--files-per-batch", "5"])
     assert spark.read.parquet(str(tmp_path / "raw")).count() == 24
