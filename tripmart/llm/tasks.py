@@ -55,7 +55,11 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """``materialize`` for steps as large as the corpus: packed tightly, and with their shuffle files freed."""
+    """``materialize`` for steps as large as the corpus: packed tightly, and with their shuffle files freed.
+
+    A summary is stored before it is joined back to its rows. Otherwise the join would reuse the summary's
+    partitioning, and Spark could not split a hot key.
+    """
     with temporary_settings(df.sparkSession, _STEP_SETTINGS):
         return materialize(df)
 

@@ -121,12 +121,13 @@ def _grow_tree(urls: DataFrame, min_support: int, prior_weight: float) -> DataFr
     whole = urls.agg(*counts, F.max(F.size("shape")).alias("depth")).first()
     corpus_share = F.lit(whole.bad / (whole.labelled + prior_weight + 1))
     hosts = urls.groupBy("host").agg(*counts).select("host", _smoothed(corpus_share, prior_weight).alias("purity"))
-    leaves = materialize(urls.groupBy("host", "shape").agg(*counts).join(hosts, "host").withColumn("template", F.lit("")))
+    roots = materialize(hosts.withColumn("template", F.lit("")))
+    leaves = materialize(urls.groupBy("host", "shape").agg(*counts).join(roots, "host"))
 
     for level in range(whole.depth or 0):
         stepping = leaves.withColumn("segment", F.get("shape", level))
         branches = materialize(_summed(stepping.dropna(subset="segment"), "segment"))
-        nodes = _merge_branches(branches, min_support, prior_weight)
+        nodes = materialize(_merge_branches(branches, min_support, prior_weight))
         deeper = materialize(
             stepping.join(nodes, [*_PARENT, "segment"], "left").select(
                 "host",
@@ -136,7 +137,7 @@ def _grow_tree(urls: DataFrame, min_support: int, prior_weight: float) -> DataFr
                 F.coalesce("node_purity", "purity").alias("purity"),
             )
         )
-        release(leaves, branches)
+        release(leaves, branches, nodes)
         leaves = deeper
     return leaves
 
@@ -168,7 +169,7 @@ def _merge_branches(branches: DataFrame, min_support: int, prior_weight: float)
         .select(*_PARENT, "bin", "name", _smoothed(F.col("purity"), prior_weight).alias("node_purity"))
     )
     # A frequent branch with too few labels to be compared is in no bin, and remains a node of its own.
-    return binned.join(merged, [*_PARENT, "bin"], "left").select(
+    return binned.join(materialize(merged), [*_PARENT, "bin"], "left").select(
         *_PARENT,
         "segment",
         F.coalesce("name", "segment").alias("name"),

@@ -62,7 +62,7 @@ def page_records(
     contents = store(captures.where(F.length("payload") >= min_revisit_bytes).select("id", "content", "record_id"))
     originals = contents.groupBy("content").agg(F.max("id").alias("original"), F.count("*").alias("copies"))
     revisits = store(
-        contents.join(originals.where("copies > 1"), "content")
+        contents.join(store(originals.where("copies > 1")), "content")
         .where("NOT id <=> original")
         .select("record_id", _record_id(F.col("original"), F.col("content")).alias("refers_to"))
         .distinct()
@@ -159,7 +159,7 @@ def index_records(chunks: DataFrame) -> DataFrame:
     records = store(chunks.where("is_last").select(*kept))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     holders = records.where(~is_revisit).select("record_id", "page_id", "payload_bytes", "running_digest")
-    holders = holders.dropDuplicates(["record_id"]).toDF("refers_to", "holder", "payload_bytes", "running_digest")
+    holders = store(holders.dropDuplicates(["record_id"])).toDF("refers_to", "holder", *holders.columns[2:])
     revisits = records.where(is_revisit).drop("payload_bytes", "running_digest").join(holders, "refers_to", "left")
     return revisits.unionByName(records.where(~is_revisit), allowMissingColumns=True).select(
         "archive",
