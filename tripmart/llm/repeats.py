@@ -111,10 +111,10 @@ def _shared_excerpts(texts: DataFrame, length: int, anchor_length: int, max_grou
 
     texts = texts.select("row", "start", "text")
     marks = store(map_batches(texts, mark, "row binary, start long, anchor long, skip int, size int, offset int"))
-    shared = marks.groupBy("anchor").count().where("count > 1")
+    shared = store(marks.groupBy("anchor").count().where("count > 1"))
     details = F.struct("anchor", "skip", "size", "offset", (F.col("count") > max_group).alias("crowded"))
     wanted = store(marks.join(shared, "anchor").groupBy("row", "start").agg(F.collect_set(details).alias("marks")))
-    release(marks)
+    release(marks, shared)
     excerpts = store(
         texts.join(wanted.hint("shuffle_hash"), ["row", "start"])
         .select("row", "start", "text", F.inline("marks"))
