@@ -85,13 +85,13 @@ def _groups(docs: DataFrame, n: int, threshold: float, id_col: str, text_col: st
     rows = profiles.select("doc_id", "row", "node", "n_shingles").join(components, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    firsts = rows.groupBy("component").agg(F.min(order).alias("first"))
+    firsts = store(rows.groupBy("component").agg(F.min(order).alias("first")))
     groups = store(
         rows.join(firsts, "component").selectExpr(
             "doc_id", "row", "n_shingles", "first.doc_id AS component_id", "row = first.row AS stays"
         )
     )
-    release(profiles, components)
+    release(profiles, components, firsts)
     return groups
 
 
@@ -156,13 +156,13 @@ class _Join:
     def _members(self, profiles: DataFrame) -> DataFrame:
         """The nodes of each ``tile`` that has several, with their ``count`` and the ``capacity`` of a block.
 
-        All prefix shingles whose lowest holder is the same, their hub, share tiles. Near copies have hundreds
+        All prefix shingles whose first holder is the same, their hub, share tiles. Near copies have hundreds
         of shingles in common but only a few hubs, so they meet only a few times.
         """
-        postings = profiles.select("number", F.xxhash64("node").alias("holder"), F.explode("prefix").alias("shingle"))
-        hubs = postings.groupBy("shingle").agg(F.min("holder").alias("hub"), F.max("holder").alias("highest"))
-        shared = hubs.where("hub != highest").select("shingle", "hub")
-        visits = postings.drop("holder").join(shared.hint("shuffle_hash"), "shingle")
+        postings = profiles.select("number", F.explode("prefix").alias("shingle"))
+        hubs = postings.groupBy("shingle").agg(F.min("number").alias("hub"), F.count("*").alias("holders"))
+        shared = store(hubs.where("holders > 1").drop("holders"))
+        visits = postings.join(shared.hint("shuffle_hash"), "shingle")
         visits = visits.groupBy("number").agg(F.collect_set("hub").alias("hubs"))
 
         # Band b holds the sizes of b binary digits. A set also visits the lower bands that may hold a partner.
@@ -177,8 +177,9 @@ class _Join:
             .select("tile", "capacity", "node", "row", "n_shingles", "signature")
         )
         placed = store(_one_per(placed, "tile", "node"))
-        members = store(placed.join(placed.groupBy("tile").count().where("count > 1"), "tile"))
-        release(placed)
+        sizes = store(placed.groupBy("tile").count().where("count > 1"))
+        members = store(placed.join(sizes, "tile"))
+        release(shared, placed, sizes)
         return members
 
     def _connect(self, cells: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -222,7 +223,7 @@ def _tiles(members: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[slice
 def _block_pairs(members: DataFrame) -> DataFrame:
     """Cells in which every two members of a tile meet, unless both belong to its largest component."""
     sizes = members.groupBy("tile", "label").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("tile").agg(F.max(F.struct("size", "label")).alias("largest"))
+    largest = store(sizes.groupBy("tile").agg(F.max(F.struct("size", "label")).alias("largest")))
     outer_blocks = F.ceil((F.col("count") - F.col("largest.size")) / F.col("capacity"))
     inner_blocks = F.ceil(F.col("largest.size") / F.col("capacity"))
     is_inner = F.col("label") == F.col("largest.label")
