@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from tripmart.llm.arrays import Ragged
 from tripmart.session import small_frame
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "\x00", "12 34 !?", "naïve 東京 😀 \u00a0 ÉCOLE", "a\n\na\n \n \nb"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "\x00", "12 34 !?"]
+ODD_TEXTS += ["naïve 東京 😀 \u00a0 ÉCOLE", "a\n\na\n \n \nb"]
 
 # Names that the operators use for their own columns.
 CLASHING = "row start spans kept score ids label node place count length rest columns language host cell".split()

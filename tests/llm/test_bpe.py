@@ -13,7 +13,8 @@ from tripmart.llm import bpe, queries
 
 TRICKY = [
     *("'s", "'ll", "'re", "'", "''t", "'S", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u3000"),
-    *("a", "aaaa", " the", "é", "ß", "東", "😀", "\u0301", "1", "000", "²", "!", "...", "-" * 9, "<|endoftext|>", "<|"),
+    *("a", "aaaa", " the", "é", "ß", "東", "😀", "\u0301", "1", "000", "²", "!", "...", "-" * 9),
+    *("<|endoftext|>", "<|"),
 ]
 
 
@@ -44,7 +45,8 @@ def test_many_and_very_long_pretokens(codec, library):
     rng = random.Random(1)
     texts = ["".join(rng.choices(TRICKY, k=rng.randrange(12))) for _ in range(5000)]
     texts += ["".join(chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x32000)])) for _ in range(20000))]
-    assert_like_library(codec, library, [*texts, prose(2, 5000), prose(3, 5000).replace(" ", ""), "a" * 30001, " " * 999])
+    texts += [prose(2, 5000), prose(3, 5000).replace(" ", ""), "a" * 30001, " " * 999]
+    assert_like_library(codec, library, texts)
 
 
 def test_odd_rows_keep_their_place_and_columns(spark, library):

@@ -20,7 +20,8 @@ def brute_force(rows: list, n: int, percent: int) -> list[tuple]:
         if a and groups[i] != groups[j] and 100 * (common := len(a & b)) >= percent * (len(a) + len(b) - common):
             groups = [groups[i] if group == groups[j] else group for group in groups]
     ids = {group: [key for (key, _), own in zip(rows, groups) if own == group and key is not None] for group in groups}
-    return in_order((key, len(some), min(ids[group], default=None)) for (key, _), some, group in zip(rows, sets, groups))
+    smallest = [min(ids[group], default=None) for group in groups]
+    return in_order((key, len(some), first) for (key, _), some, first in zip(rows, sets, smallest))
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -25,9 +25,12 @@ def test_mixtures_get_their_proportions_and_stray_words_no_language(spark, model
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    for row in language.identify_languages(documents(spark, [(None, text) for text in [*ODD_TEXTS, "€ ²"] * 2]), model).collect():
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+    docs = documents(spark, [(None, text) for text in [*ODD_TEXTS, "€ ²"] * 2])
+    for row in language.identify_languages(docs, model).collect():
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, model):
@@ -45,6 +48,7 @@ def test_the_penalty_decides_the_number_of_languages():
 
 
 def test_held_out_accuracy(spark, medium_data):
-    judged = queries.document_languages(spark, medium_data).join(queries.read_table(spark, medium_data, "documents"), "doc_id")
+    docs = queries.read_table(spark, medium_data, "documents")
+    judged = queries.document_languages(spark, medium_data).join(docs, "doc_id")
     right, count = judged.where("held_out").agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
     assert count > 200 and right >= 0.98 * count

@@ -22,7 +22,8 @@ def brute_force(rows, every, k):
 
 def clustered(n_rows):
     random = np.random.default_rng(0)
-    return list(enumerate((1000 * np.eye(6, dtype=int)[np.arange(n_rows) % 6] + random.integers(-9, 9, (n_rows, 6))).tolist()))
+    centres = 1000 * np.eye(6, dtype=int)[np.arange(n_rows) % 6]
+    return list(enumerate((centres + random.integers(-9, 9, (n_rows, 6))).tolist()))
 
 
 def test_small_blocks_ties_and_odd_rows_match_brute_force(spark):
@@ -49,7 +50,8 @@ def test_few_rows_huge_scores_and_no_rows(spark):
 
 def test_quantize_rejects_incomplete_vectors(spark):
     vectors = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], []]
-    found = frame(spark, [(vector,) for vector in vectors], "v array<float>").select(neighbours.quantize(F.col("v"), 256))
+    table = frame(spark, [(vector,) for vector in vectors], "v array<float>")
+    found = table.select(neighbours.quantize(F.col("v"), 256))
     assert [row[0] for row in found.collect()] == [[128, -1], None, None, None, None, []]
 
 

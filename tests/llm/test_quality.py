@@ -43,7 +43,8 @@ def test_an_interaction_of_a_word_and_metadata_is_learned(spark):
 
     odd = [(text, None, None) for text in [*ODD_TEXTS, prose(1, 200_000)] * 2]
     scores = [row.score for row in quality_model.score_quality(frame(spark, odd, schema), model).collect()]
-    assert all(0 <= score <= 1 for score in scores) and scores[: len(odd) // 2] == pytest.approx(scores[len(odd) // 2 :])
+    assert all(0 <= score <= 1 for score in scores)
+    assert scores[: len(odd) // 2] == pytest.approx(scores[len(odd) // 2 :])
 
 
 def test_without_labels_every_score_is_a_half(spark):

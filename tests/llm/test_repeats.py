@@ -55,15 +55,18 @@ def test_anchors_and_transforms_find_exactly_the_repeated_bytes(texts, length, s
         places = ranges(found.starts, sizes)
         repeated = bwt.repeated_windows(Ragged(corpus.values[places], offsets_of(sizes)), found.offsets, length)
         covered[places[repeated][:, None] + np.arange(length)] = True
-    spans = [[run.span() for run in re.finditer(b"\x01+", row.tobytes())] for row in Ragged(covered, corpus.offsets).rows()]
+    by_text = Ragged(covered, corpus.offsets).rows()
+    spans = [[run.span() for run in re.finditer(b"\x01+", row.tobytes())] for row in by_text]
     assert spans == brute_force(texts, length)
 
 
 def test_crowded_anchors_and_odd_rows_match_brute_force(spark):
     passage, base = prose(0, 30), prose(1, 150)
     texts = [f"{prose(seed, 15)} {passage} {prose(-seed, seed % 20)}" for seed in range(10, 50)]
-    texts += [*ODD_TEXTS, *(edited(base, seed, 3) for seed in range(12)), "ab" * 400_000, prose(2, 20_000), "é" * 50 + "x"]
-    rows = [*enumerate(texts), *[(7, prose(3, 40))] * 9, (None, prose(4, 40)), (None, passage[:100]), (None, passage[:99])]
+    texts += [*ODD_TEXTS, *(edited(base, seed, 3) for seed in range(12))]
+    texts += ["ab" * 400_000, prose(2, 20_000), "é" * 50 + "x"]
+    rows = [*enumerate(texts), *[(7, prose(3, 40))] * 9]
+    rows += [(None, prose(4, 40)), (None, passage[:100]), (None, passage[:99])]
     found = repeats.find_repeats(documents(spark, rows), length=100, max_group=5).collect()
     expected = [(*row, spans) for row, spans in zip(rows, brute_force([text for _, text in rows], 100))]
     assert in_order((row.doc_id, row.text, list(map(tuple, row.spans))) for row in found) == in_order(expected)

@@ -24,7 +24,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     }
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     rule = fitting_rule(host, path, queries.URL_RULES)
-    found = frame(spark, [(url,) for url in cases], "url string").select("url", host, path, rule["name"], rule["verdict"])
+    urls = frame(spark, [(url,) for url in cases], "url string")
+    found = urls.select("url", host, path, rule["name"], rule["verdict"])
     assert {row[0]: row[1:] for row in found.collect()} == cases
 
 
@@ -37,7 +38,8 @@ def test_templates_generalise_merge_and_block(spark):
         for section, bad in sections.items()
         for number, name in enumerate(names)
     ]
-    rows += [(1, "http://other.test/tag/x", True), (None, None, None), (None, None, None), (2, "://" + "/a" * 50_000, None)]
+    rows += [(1, "http://other.test/tag/x", True), (None, None, None), (None, None, None)]
+    rows += [(2, "://" + "/a" * 50_000, None)]
     judged = judge_urls(frame(spark, rows, SCHEMA), F.col("bad"), max_depth=2)
     assert Counter((row.host, row.template, row.verdict) for row in judged.collect()) == {
         ("site.test", "/{advert..tag}/*", "block"): 60,

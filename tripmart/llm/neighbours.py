@@ -86,7 +86,7 @@ def top_inner_products(
 def route_to_groups(
     points: DataFrame, k: int, max_pivots: int, query_block: int, data_block: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The queries and the data of ``points`` (``id``, ``vector``, ``is_query``), copied to the blocks that need them."""
+    """The queries and data of ``points`` (``id``, ``vector``, ``is_query``), copied to the blocks that need them."""
     spark = points.sparkSession
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.coalesce(x, F.lit(0)), 2))
     n_rows, width, longest = points.agg(F.count("*"), F.max(F.size("vector")), F.max(squared_length)).first()

@@ -87,7 +87,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     packed = docs.select(F.col(quoted(id_col)), F.col(quoted(text_col)), others).toDF("doc_id", "text", "others")
     shortened = annotate(find_repeats(packed, length), cut, "rest string", utf8("text"), F.col("spans"))
     text = F.when(F.col("text").isNotNull(), F.col("rest"))
-    return shortened.select(*((text if name == text_col else F.col("others")[name]).alias(name) for name in docs.columns))
+    values = {name: F.col("others")[name] for name in docs.columns} | {text_col: text}
+    return shortened.select(*(value.alias(name) for name, value in values.items()))
 
 
 def _shared_excerpts(texts: DataFrame, length: int, anchor_length: int, max_group: int) -> DataFrame:
