@@ -122,6 +122,13 @@ def test_planted_faults_score_highest_and_are_explained(spark):
     assert flagged == [(1, "speed"), (2, "fare"), (3, "tip"), (4, "total")]
 
 
+def test_every_staged_trip_gets_a_score_and_few_are_anomalies(spark, small_data):
+    scored = rows(queries.trip_anomaly_scores(spark, small_data), "anomaly_score", "is_anomaly")
+    assert len(scored) == inputs.staged(spark, small_data).count()
+    assert all(np.isfinite(score) and flagged == (score > 6) for score, flagged in scored)
+    assert 0 < sum(flagged for _, flagged in scored) < 0.1 * len(scored)
+
+
 def test_survival_matches_newtons_method(spark, medium_data):
     passengers = inputs.passengers(spark, medium_data)
     table = np.array(rows(passengers, "line_no", "survived", *classifiers.SURVIVAL_FEATURES), float)

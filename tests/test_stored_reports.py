@@ -35,4 +35,5 @@ def test_distinct_estimates_of_the_catalog_are_close(stored):
     names = ["trip_date", "vendor_key", "pickup_location_key"]
     statistics = catalog.table_statistics(stored.clean.spark, stored.clean.fact.name, names)
     (exact,) = rows(stored.clean.read_facts(), *(f"count(DISTINCT {name})" for name in names))
-    assert dict(rows(statistics, "column_name", "distinct_estimate")) == pytest.approx(dict(zip(names, exact)), rel=0.15)
+    estimates = dict(rows(statistics, "column_name", "distinct_estimate"))
+    assert estimates == pytest.approx(dict(zip(names, exact)), rel=0.15)

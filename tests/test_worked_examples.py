@@ -58,7 +58,9 @@ def test_copies_are_traced_to_the_first_file_that_held_them(spark):
 def test_cleaning_nulls_defaults_alters_or_leaves_a_value(spark):
     made = [trip(passenger_count=9.0, tip_amount=None), trip(passenger_count=1.5, tip_amount=1.005), trip()]
     impact = {name: counts for name, *counts in rows(profiles.cleaning_impact(deliveries(spark, made)))}
-    assert (impact["passenger_count"], impact["tip_amount"], impact["extra"]) == ([1, 0, 1, 1], [0, 1, 1, 1], [0, 0, 0, 3])
+    assert impact["passenger_count"] == [1, 0, 1, 1]
+    assert impact["tip_amount"] == [0, 1, 1, 1]
+    assert impact["extra"] == [0, 0, 0, 3]
 
 
 @pytest.mark.parametrize(

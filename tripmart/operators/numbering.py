@@ -28,7 +28,8 @@ def number_rows(df: DataFrame, name: str, order: Sequence[str], identity: str, s
     ``df`` is sampled before it is sorted, so it should be stored.
     """
     ordered = df.orderBy(*order, F.xxhash64(quoted(identity)))
-    ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = materialize(ordered.withColumns(places))
     # This window has no partitions, but only one row per range.
     shifts = (
         ranges.groupBy("_range")

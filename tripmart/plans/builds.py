@@ -70,7 +70,8 @@ class CleanBuilds:
         return layer
 
     def _layer(self, number: int) -> CleanLayer:
-        return CleanLayer(self._spark, f"{self._folder}/build_{number}", f"{self._namespace}_build_{number}", self._year)
+        name = f"build_{number}"
+        return CleanLayer(self._spark, f"{self._folder}/{name}", f"{self._namespace}_{name}", self._year)
 
     def _state(self) -> dict:
         return self._journal.read() or {"published": [], "latest": 0, "pending": False}

@@ -29,9 +29,10 @@ def check_fact_grain(facts: DataFrame) -> DataFrame:
     }
     hashes = [fingerprint(facts.drop("trip_key").columns, seed).alias(f"hash_{seed}") for seed in (1, 2)]
     failures = {name: f"if({name}, 0, copies)" for name in rules} | {"one_row_per_trip": "copies - 1"}
+    counts = {"row_count": "copies", **failures}
     return (
         count_copies(facts.select(*hashes, *(holds.alias(name) for name, holds in rules.items())))
-        .selectExpr(*(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in {"row_count": "copies", **failures}.items()))
+        .selectExpr(*(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in counts.items()))
         .unpivot("row_count", list(failures), "check_name", "failed_rows")
         .selectExpr("check_name", "row_count", "failed_rows", "failed_rows = 0 AS passed")
     )
