@@ -25,7 +25,13 @@ def test_report_matches_the_sql_of_its_query(stored, small_data, name):
     assert_matches_sql(REPORTS[name](stored), small_data, statement(PACKAGE_OF[name], name))
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in PACKAGE_OF])
+def test_the_grain_check_matches_its_sql_for_the_year(stored, small_data):
+    both_tables = statement("tripmart.quality", "check_fact_grain")
+    the_year = f"SELECT * EXCLUDE (table_name) FROM ({both_tables}) WHERE table_name = 'fact_trip'"
+    assert_matches_sql(REPORTS["check_fact_grain"](stored), small_data, the_year)
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in (*PACKAGE_OF, "check_fact_grain")])
 def test_other_reports_have_rows_and_their_checks_pass(stored, name):
     report = REPORTS[name](stored).toArrow().to_pylist()
     assert report and all(row.get("passed", True) and row.get("ready", True) for row in report)
