@@ -10,11 +10,13 @@ from tripmart.llm import jaccard, queries
 from tripmart.llm.shingles import Tile, signature
 
 
+def shingles(text: str | None, n: int) -> set[tuple]:
+    found = [word.encode().lower() for word in words(text)]
+    return {tuple(found[start : start + n]) for start in range(max(len(found) - n + 1, bool(found)))}
+
+
 def brute_force(rows: list, n: int, percent: int) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        found = [word.encode().lower() for word in words(text)]
-        sets.append({tuple(found[start : start + n]) for start in range(max(len(found) - n + 1, bool(found)))})
+    sets = [shingles(text, n) for _, text in rows]
     groups = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and groups[i] != groups[j] and 100 * (common := len(a & b)) >= percent * (len(a) + len(b) - common):
@@ -54,6 +56,35 @@ def test_large_groups_chains_and_odd_rows_match_brute_force(spark):
     assert in_order(found.collect()) == brute_force(rows, 4, 85)
 
 
+def test_links_and_their_counts_match_brute_force(spark):
+    near = [edited(prose(1, 130), seed, 1 + seed % 3) for seed in range(40)]
+    numbered = [" ".join(f"w{number}" for number in range(count)) for count in (20, 23, 28, 125, 135)]
+    texts = [*near, *near[:5] * 3, *numbered, *ODD_TEXTS * 2]
+    sets = [shingles(text, 5) for text in texts]
+    expected = {
+        (i, j): len(a & b) / len(a | b)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a and 5 * len(a & b) >= 4 * len(a | b)
+    }
+
+    links = jaccard.near_duplicate_links(documents(spark, enumerate(texts)), block_size=4)
+    members = sorted(links.members.collect())
+    pairs = {(bytes(a), bytes(b)): similarity for a, b, similarity in links.pairs.collect()}
+    assert len(pairs) == links.pairs.count()
+    pairs |= {(bytes(member.class_id),) * 2: 1.0 for member in members if member.n_shingles}
+    found = {
+        (a.doc_id, b.doc_id): pairs[key]
+        for a, b in combinations(members, 2)
+        if (key := tuple(sorted((bytes(a.class_id), bytes(b.class_id))))) in pairs
+    }
+    assert found == expected
+    assert [member.n_links for member in members] == [sum(i in pair for pair in expected) for i in range(len(texts))]
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert all(table.isEmpty() for table in jaccard.near_duplicate_links(documents(spark, [])))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (5, "other"), (7, None), (8, "")]

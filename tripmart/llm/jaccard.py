@@ -1,15 +1,16 @@
-"""An exact Jaccard self-join on word shingles, reported as groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, reported as groups of near duplicates or as their links.
 
 Two similar sets share one of their rarest shingles, and are of similar size. That deals the sets into
 small tiles. Within a tile, bitmap signatures rule out most pairs, and only the texts that remain are
-fetched and intersected. A tile reports a spanning forest, never its pairs.
+fetched and intersected. For groups, a tile reports a spanning forest, never its pairs.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,17 @@ _BLOCK_SHINGLES = 1 << 20
 _MEMBER = ["node", "label", "row", "n_shingles", "signature"]
 
 
+class Links(NamedTuple):
+    """A join in which equal sets form a class, named by a digest of the set.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of other rows
+    that it links with. ``pairs`` has each two linked classes once, ``class_a`` < ``class_b``, and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     n: int = 5,
@@ -74,11 +86,41 @@ def drop_near_duplicates(
     return _one_per(rows, "row").join(groups.where("stays").select("row").distinct(), "row").select("columns.*")
 
 
-def _groups(docs: DataFrame, n: int, threshold: float, id_col: str, text_col: str, block_size: int) -> DataFrame:
+def near_duplicate_links(
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_size: int = 512,
+) -> Links:
+    """Every link behind ``near_duplicate_groups``, which says what links and what becomes of odd rows.
+
+    Exact copies are never expanded into pairs. Different texts that all resemble each other do have a link
+    for every two of them, so ask for the groups unless the links themselves are needed.
+    """
+    join = _join_of(docs, n, threshold, id_col, text_col, block_size)
+    profiles = store(join.profiles())
+    pairs = join.pairs(profiles)
+    sizes = store(profiles.where("n_shingles > 0").groupBy("node").count())
+    partners = pairs.selectExpr("stack(2, a, b, b, a) AS (node, other)").join(sizes.toDF("other", "rows"), "other")
+    reached = partners.select("node", "rows").union(sizes.selectExpr("node", "count - 1"))
+    totals = store(reached.groupBy("node").agg(F.sum("rows").alias("n_links")))
+    members = profiles.join(totals, "node", "left").fillna(0, ["n_links"])
+    members = store(members.selectExpr("doc_id", "n_shingles", "node AS class_id", "n_links"))
+    release(profiles, sizes, totals)
+    return Links(members, pairs.toDF("class_a", "class_b", "similarity"))
+
+
+def _join_of(docs: DataFrame, n: int, threshold: float, id_col: str, text_col: str, block_size: int) -> "_Join":
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
     texts = docs.select(F.col(quoted(id_col)), row_key(id_col, text_col), utf8(text_col)).toDF("doc_id", "row", "text")
-    join = _Join(texts, n, Fraction(threshold).limit_denominator(10**6), block_size)
+    return _Join(texts, n, Fraction(threshold).limit_denominator(10**6), block_size)
+
+
+def _groups(docs: DataFrame, n: int, threshold: float, id_col: str, text_col: str, block_size: int) -> DataFrame:
+    join = _join_of(docs, n, threshold, id_col, text_col, block_size)
     profiles = store(join.profiles())
     components = join.components(profiles)
 
@@ -153,6 +195,33 @@ class _Join:
         release(members)
         return components
 
+    def pairs(self, profiles: DataFrame) -> DataFrame:
+        """Every two linked nodes, ``a`` < ``b``, and their ``similarity``. A large tile is compared block by block."""
+        threshold = self._threshold
+
+        def linked(members: pa.RecordBatch, sets: list[np.ndarray]) -> Columns:
+            nodes = members["node"].to_pylist()
+            found = {
+                tuple(sorted((nodes[rows.start + one], nodes[rows.start + other]))): similarity
+                for rows, tile in _tiles(members, threshold)
+                for one, other, similarity in tile.pairs(sets[rows])
+            }
+            return {"a": [a for a, _ in found], "b": [b for _, b in found], "similarity": list(found.values())}
+
+        members = self._members(profiles)
+        blocks = F.ceil(F.col("count") / F.col("capacity"))
+        cell = F.xxhash64("tile", F.least("block", "partner"), F.greatest("block", "partner"))
+        cells = (
+            members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .where((F.col("partner") != F.col("block")) | (blocks == 1))
+            .withColumns({"cell": cell, "label": F.col("node")})
+        )
+        met = self._compare(cells, linked, "a binary, b binary, similarity double")
+        pairs = store(met.distinct())
+        release(members, met)
+        return pairs
+
     def _members(self, profiles: DataFrame) -> DataFrame:
         """The nodes of each ``tile`` that has several, with their ``count`` and the ``capacity`` of a block.
 
@@ -184,14 +253,9 @@ class _Join:
 
     def _connect(self, cells: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """The components that the links within each ``cell`` make, together with those ``known`` before."""
-        n, threshold, levels = self._n, self._threshold, self._levels
-
-        def screen(members: pa.RecordBatch) -> Columns:
-            kept = members.filter(np.concatenate([tile.candidates() for _, tile in _tiles(members, threshold)]))
-            return dict(zip(kept.schema.names, kept.columns))
+        threshold = self._threshold
 
-        def intersect(members: pa.RecordBatch) -> Columns:
-            sets = [some for texts, _ in text_slices([members]) for some in shingle_sets(texts, n, levels.value)]
+        def forest(members: pa.RecordBatch, sets: list[np.ndarray]) -> Columns:
             names = members["label"].to_pylist()
             edges = set()
             for rows, tile in _tiles(members, threshold):
@@ -201,15 +265,33 @@ class _Join:
                 edges.update((name, lowest[label]) for label, name in labelled if name != lowest[label])
             return {"a": [a for a, _ in edges], "b": [b for _, b in edges]}
 
+        edges = self._compare(cells, forest, "a binary, b binary")
+        components = connected_components(edges if known is None else edges.union(known))
+        release(edges)
+        return components
+
+    def _compare(
+        self, cells: DataFrame, report: Callable[[pa.RecordBatch, list[np.ndarray]], Columns], schema: str
+    ) -> DataFrame:
+        """Store what ``report`` makes of the members of each ``cell`` that pass the bit counts, and of their sets."""
+        n, threshold, levels = self._n, self._threshold, self._levels
+
+        def screen(members: pa.RecordBatch) -> Columns:
+            kept = members.filter(np.concatenate([tile.candidates() for _, tile in _tiles(members, threshold)]))
+            return dict(zip(kept.schema.names, kept.columns))
+
+        def intersect(members: pa.RecordBatch) -> Columns:
+            sets = [some for texts, _ in text_slices([members]) for some in shingle_sets(texts, n, levels.value)]
+            return report(members, sets)
+
         cells = cells.select("cell", *_MEMBER)
         candidates = map_groups(cells, "cell", screen, cells.schema.toNullable().toDDL())
         requests = store(candidates.groupBy(*_MEMBER).agg(F.collect_list("cell").alias("cells")))
         fetched = self._texts.drop("doc_id").join(requests.hint("shuffle_hash"), "row")
         fetched = _one_per(fetched, "row", "node").select(F.explode("cells").alias("cell"), *_MEMBER, "text")
-        edges = store(map_groups(fetched, "cell", intersect, "a binary, b binary"))
-        components = connected_components(edges if known is None else edges.union(known))
-        release(requests, edges)
-        return components
+        found = store(map_groups(fetched, "cell", intersect, schema))
+        release(requests)
+        return found
 
 
 def _tiles(members: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[slice, Tile]]:

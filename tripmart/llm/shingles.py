@@ -5,6 +5,7 @@ differ in at most as many bits as their sets do in members, so a bit count bound
 (Sandes, Teodoro and Melo, Information Systems 2020).
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -52,6 +53,10 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return int(np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other))
+
+
 def signature(shingles: np.ndarray) -> bytes:
     """The set's bitmap, of two to four bits a member and at least 64. Its length is a power of two."""
     n_bits = max(64, 2 << len(shingles).bit_length())
@@ -90,6 +95,14 @@ class Tile:
                 found[member] = found[partners] = True
         return found
 
+    def pairs(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int, float]]:
+        """Every two linked members, with their similarity."""
+        for member, shingles in enumerate(sets[1:], 1):
+            for partner in self._plausible_before(member).tolist():
+                overlap, total = _overlap(shingles, sets[partner]), len(shingles) + len(sets[partner])
+                if self._enough(overlap, total):
+                    yield partner, member, overlap / (total - overlap)
+
     def link(self, sets: list[np.ndarray]) -> None:
         """Give linked sets the same label. Pairs that are connected by then need no intersection."""
         for member, shingles in enumerate(sets[1:], 1):
@@ -97,7 +110,6 @@ class Tile:
             while len(partners):
                 partner, partners = partners[0], partners[1:]
                 other = sets[partner]
-                overlap = np.count_nonzero(shingles.take(np.searchsorted(shingles, other), mode="clip") == other)
-                if self._enough(overlap, len(shingles) + len(other)):
+                if self._enough(_overlap(shingles, other), len(shingles) + len(other)):
                     self.labels[self.labels == self.labels[member]] = self.labels[partner]
                     partners = partners[self.labels[partners] != self.labels[member]]
