@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words
 from tripmart.llm import quality_model, quality_rules, queries
 from tripmart.llm.arrays import Ragged
+from tripmart.llm.labelled import named_in
 
 
 def base_counts(text: str | None) -> tuple:
@@ -88,3 +89,11 @@ def test_rule_verdicts_of_the_documents(spark, small_data):
     rows = queries.rule_verdicts(spark, small_data).collect()
     assert {row.doc_id: row[1:7] for row in rows} == {key: base_counts(text) for key, text in texts.items()}
     assert not any(row.kept and row.base_failed for row in rows)
+
+
+@pytest.mark.parametrize("broadcast_values", [0, 1000])
+def test_every_labelled_document_is_trusted_once_whether_or_not_ids_are_broadcast(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr("tripmart.scratch.BROADCAST_VALUES", broadcast_values)
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")])
+    labels = frame(spark, [(1,), (3,), (3,), (None,), (9,)], "doc_id long")
+    assert sorted(row.text for row in named_in(docs, labels).collect()) == ["a", "a", "c"]

@@ -1,14 +1,26 @@
-"""Bounded, repeatable samples of labelled documents, and folds for holding some out."""
+"""Labelled documents, all of them or a bounded and repeatable sample, and folds for holding some out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.tasks import store
+from tripmart.scratch import fits_broadcast
+
 
 def fold_of(doc_id: Column, n_folds: int) -> Column:
     """The CRC-32 of the id as text, modulo ``n_folds``: the same in every run and engine. Null for a null id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds
 
 
+def named_in(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row of ``docs`` whose ``doc_id`` occurs in ``labels``, however often. Null ids match nothing.
+
+    The ids are counted, and broadcast if they are few. Otherwise both sides are shuffled, with the same result.
+    """
+    ids = store(labels.select("doc_id").dropna().distinct())
+    return docs.join(ids.hint("broadcast" if fits_broadcast(ids) else "shuffle_hash"), "doc_id", "left_semi")
+
+
 def with_sampled_labels(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
     """The documents of at most ``max_ids`` labelled ids, chosen by hash, with their ``label``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import bpe, jaccard, language, neighbours, packing, quality_model, quality_rules, repeats, warc
-from tripmart.llm.labelled import fold_of, with_sampled_labels
+from tripmart.llm.labelled import fold_of, named_in, with_sampled_labels
 from tripmart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, looks_like_junk
 from tripmart.scratch import new_folder
 
@@ -25,9 +25,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 MIN_QUALITY_SCORE = 0.3
 
-# The most labelled documents that the classifier is fitted on, and that stand for trusted text in the rules.
+# The most labelled documents that the classifier is fitted on.
 MAX_TRAINING_DOCUMENTS = 10_000
-MAX_TRUSTED_DOCUMENTS = 250_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,10 +112,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and verdicts under the quality rules, trusting the documents labelled as good."""
+    """Each document's counts and verdicts under the quality rules, trusting all documents labelled as good."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.col("quality").alias("label"))
-    log_ratios = quality_rules.fit_log_ratios(docs, with_sampled_labels(docs, good, MAX_TRUSTED_DOCUMENTS))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    log_ratios = quality_rules.fit_log_ratios(docs, named_in(docs, good))
     return quality_rules.apply_quality_rules(docs, log_ratios).select(
         "doc_id",
         "n_words",
