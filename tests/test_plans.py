@@ -121,3 +121,8 @@ def test_only_rows_with_a_repeated_key_are_compared_whole(spark, small_data, cap
     check_unique(inputs.table(spark, small_data, "archive_facts"), ["trip_key"]).explain()
     steps = re.findall("BroadcastHashJoin|Exchange hashpartitioning", capsys.readouterr().out)
     assert steps[-1] == "BroadcastHashJoin"
+
+
+@pytest.mark.parametrize("query", [quality.negative_amount_trips, quality.no_passenger_trips])
+def test_the_search_for_low_values_reaches_the_scan(spark, small_data, final_plan, query):
+    assert re.search(r"PushedFilters: .*LessThan", final_plan(query(spark, small_data)))

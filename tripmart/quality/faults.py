@@ -19,7 +19,7 @@ from tripmart.sources.tables import Table
 ERRORS = {
     "time_inverted": "tpep_dropoff_datetime <= tpep_pickup_datetime",
     "negative_distance": "trip_distance < 0",
-    "negative_amount": "least(fare_amount, total_amount, tip_amount, tolls_amount) < 0",
+    "negative_amount": "fare_amount < 0 OR total_amount < 0 OR tip_amount < 0 OR tolls_amount < 0",
     "no_passenger": "passenger_count <= 0",
     "missing_location": "pu_location_id IS NULL OR do_location_id IS NULL",
 }

@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import constraints, copies, profile, quantiles
-from tripmart.operators.conform import union_all
+from tripmart.operators.conform import normalize_columns, union_all
 from tripmart.plans import inputs
 from tripmart.plans.inputs import BACKFILL, DATASET, RECORDS, REVISIONS, YEAR
 from tripmart.plans.trips import clean_trips
 from tripmart.quality import audits, distributions, faults, grain, near_duplicates, profiles, repeats, sketches
 from tripmart.schemas import FACT_REQUIRED, RIDE, SOURCE_MEASURES, SOURCE_VALUES
 from tripmart.scratch import materialize, new_folder
+from tripmart.sources.monthly import as_delivery
 
 
 def _source_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.deliveries(spark, data_dir).selectExpr(*SOURCE_VALUES)
 
 
+def _too_low(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """NaN is never too low, so such an error can be sought before NaN becomes null, which lets it reach the scan."""
+    published = normalize_columns(inputs.table(spark, data_dir, RECORDS))
+    return faults.trips_with_error(as_delivery(published.where(faults.ERRORS[kind])), kind)
+
+
 def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
     return union_all(report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())
 
@@ -75,12 +82,12 @@ def time_inverted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips whose fare, total, tip or tolls are below 0."""
-    return faults.trips_with_error(inputs.deliveries(spark, data_dir), "negative_amount")
+    return _too_low(spark, data_dir, "negative_amount")
 
 
 def no_passenger_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips that report no passengers; an unknown count is not among them."""
-    return faults.trips_with_error(inputs.deliveries(spark, data_dir), "no_passenger")
+    return _too_low(spark, data_dir, "no_passenger")
 
 
 def missing_location_trips(spark: SparkSession, data_dir: str) -> DataFrame:
