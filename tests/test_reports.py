@@ -98,7 +98,8 @@ def test_waits_match_searching_all_pickups(spark):
         matched = [wait for wait in found if wait is not None]
         mean = pytest.approx(statistics.mean(matched)) if matched else None
         expected.append((location, len(found), len(matched), mean))
-    assert rows(timelines.next_pickup_wait(facts(spark, made))) == expected
+    for slot_seconds in (1, 60, 86_400):
+        assert rows(timelines.next_pickup_wait(facts(spark, made), slot_seconds=slot_seconds)) == expected
 
 
 def test_exactly_six_hours_is_no_gap(spark):

@@ -98,31 +98,39 @@ def _sweep(parts: DataFrame, length: int, *summaries: str) -> DataFrame:
     )
 
 
-def next_pickup_wait(trips: DataFrame, max_minutes: int = 60) -> DataFrame:
+def next_pickup_wait(trips: DataFrame, max_minutes: int = 60, slot_seconds: int = 60) -> DataFrame:
     """Per location, how soon after a dropoff the same vendor next picks someone up there.
 
-    This is a forward as-of join done as a sweep. Pickups near the beginning of a stretch are also
-    lent to the stretch before it, so that no match is lost at a boundary.
+    This is a forward as-of join done as a sweep within slots, whose length does not change the result.
+    A dropoff after its slot's last pickup takes the first pickup of a later slot, one summary per slot.
     """
-    limit = max_minutes * MINUTE
-    stretch = 8 * limit
-    events = f"""stack(3,
-        dropoff_location_id, dropoff, dropoff_stretch, 1,
-        pickup_location_id, pickup, pickup_stretch, 0,
-        pickup_location_id, pickup, if(pickup - pickup_stretch < {limit}, pickup_stretch - {stretch}, NULL), 0
-    ) AS (location_id, time, stretch, dropoffs)"""
-    from_here_on = "PARTITION BY stretch, location_id, vendor_id ORDER BY time DESC ROWS UNBOUNDED PRECEDING"
-    matched = f"FILTER (WHERE wait <= {limit})"
-    return (
+    events = "stack(2, dropoff_location_id, dropoff, 1, pickup_location_id, pickup, 0) AS (location_id, time, dropoffs)"
+    # As a struct, a slot equals itself even where an id is null. Its hash leads, to make sorting cheap.
+    slot = F.struct(slot_start(F.col("time"), slot_seconds * SECOND).alias("start"), "location_id", "vendor_id")
+    instants = (
         _in_micros(trips)
-        .withColumns({f"{end}_stretch": slot_start(F.col(end), stretch) for end in ("pickup", "dropoff")})
         .selectExpr("vendor_id", events)
-        .where("stretch IS NOT NULL")
-        .groupBy("vendor_id", "location_id", "stretch", "time")
-        .agg(F.sum("dropoffs").alias("dropoffs"), F.expr("min(dropoffs) = 0 AS has_pickup"))
-        .selectExpr("location_id", "dropoffs", f"min(if(has_pickup, time, NULL)) OVER ({from_here_on}) - time AS wait")
+        .groupBy("vendor_id", "location_id", "time")
+        .agg(F.sum("dropoffs").alias("dropoffs"), F.expr("if(min(dropoffs) = 0, time, NULL) AS pickup"))
+        .select(slot.alias("slot"), "time", "dropoffs", "pickup")
+        .withColumn("hash", F.xxhash64("slot"))
+    )
+    backwards = "PARTITION BY slot.location_id, slot.vendor_id ORDER BY slot.start DESC"
+    later_pickup = f"min(first) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = (
+        instants.groupBy("hash", "slot")
+        .agg(F.min("pickup").alias("first"), F.sum("dropoffs").alias("dropoffs"))
+        .withColumn("later_pickup", F.expr(later_pickup))
+        .where("dropoffs > 0")
+        .drop("first", "dropoffs")
+    )
+    from_here_on = "PARTITION BY hash, slot ORDER BY time DESC ROWS UNBOUNDED PRECEDING"
+    matched = f"FILTER (WHERE wait <= {max_minutes * MINUTE})"
+    return (
+        instants.join(carried.hint("merge"), ["hash", "slot"])
+        .withColumn("wait", F.expr(f"coalesce(min(pickup) OVER ({from_here_on}), later_pickup) - time"))
         .where("dropoffs > 0")
-        .groupBy("location_id")
+        .groupBy(F.col("slot.location_id").alias("location_id"))
         .agg(
             F.sum("dropoffs").alias("dropoffs"),
             F.expr(f"coalesce(sum(dropoffs) {matched}, 0) AS matched_dropoffs"),
