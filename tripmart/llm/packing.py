@@ -18,6 +18,9 @@ from tripmart.session import small_frame
 
 _ID_BYTES = 4
 
+# Most ids lie in whole windows, which all have one length. Lots of this many pieces spread them over the tasks.
+_PIECES_PER_LOT = 32
+
 
 def pack_documents(
     docs: DataFrame,
@@ -55,8 +58,10 @@ def pack_documents(
     schema = StructType([StructField(name, LongType()) for name in Slot._fields])
     slots = small_frame(docs.sparkSession, plan_slots(histogram, min_fill), schema)
 
+    lots = counts.withColumn("lot", F.expr(f"explode(sequence(0, (count - 1) DIV {_PIECES_PER_LOT}))"))
     placed = (
-        pieces.join(counts.hint("shuffle_hash"), ["length", "part"])
+        pieces.withColumn("lot", F.expr(f"number DIV {_PIECES_PER_LOT}"))
+        .join(lots.hint("shuffle_hash"), ["length", "part", "lot"])
         .join(F.broadcast(slots), "length")
         .withColumn("turn", F.expr("before + number - first_rank"))
         .where("turn >= 0 AND turn < n_pieces")
