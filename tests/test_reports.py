@@ -52,6 +52,7 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
         )
     assert len(expected) > 30
     assert rows(near_duplicate_clusters(trips)) == sorted(expected)
+    assert rows(near_duplicate_clusters(trips, cells_per_stretch=1)) == sorted(expected)
 
 
 def test_fleet_load_matches_counting_at_every_instant(spark):

@@ -19,14 +19,15 @@ _PLANE = ("vendor_id", *ROUTE)
 # The steps from a cell to half of its eight neighbours; the other half reach it by the same steps.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
-# Neighbours in time are sought within stretches of this many cells, which bounds every window.
-_CELLS_PER_STRETCH = 120
 
+def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60, cells_per_stretch: int = 15) -> DataFrame:
+    """One row per chain-linked set of two or more trips, with the money that it counts too often.
 
-def near_duplicate_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
-    """One row per chain-linked set of two or more trips, with the money that it counts too often."""
+    No sort spans more than ``cells_per_stretch`` cells of one vendor and route. Fewer, down to one, spread a
+    busy route further but rule out fewer lone trips early; the result is the same.
+    """
     width = tolerance_seconds * SECOND
-    points = materialize(_crowded_points(trips, width))
+    points = materialize(_crowded_points(trips, width, cells_per_stretch * width))
     components = connected_components(_cell_links(points.where("exposed"), width))
     return (
         points.selectExpr("*", f"{_cell('i', 'j')} AS node")
@@ -48,13 +49,12 @@ def _cell(i: str, j: str) -> str:
     return f"struct({', '.join(_PLANE)}, {i} AS i, {j} AS j)"
 
 
-def _crowded_points(trips: DataFrame, width: int) -> DataFrame:
+def _crowded_points(trips: DataFrame, width: int, stretch: int) -> DataFrame:
     """The distinct points with their cells (i, j), less those that provably have no pickup near them.
 
     A point is ``exposed`` unless others of its cell lie beyond it in all four diagonal directions. Only
     exposed points can decide whether two cells are linked, and a crowded cell has few of them.
     """
-    stretch = _CELLS_PER_STRETCH * width
     in_order = f"OVER (PARTITION BY stretch, {', '.join(_PLANE)} ORDER BY pickup)"
     in_cell = f"PARTITION BY i, j, stretch, {', '.join(_PLANE)} ORDER BY pickup"
     outermost = ", ".join(
