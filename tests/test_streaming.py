@@ -126,6 +126,15 @@ def test_a_late_trip_joins_two_busy_periods(deliver):
     assert rows(job.read()) == [(100, first, second, 3, 45), (100, third, third, 1, 15)]
 
 
+def test_a_batch_stores_only_the_busy_periods_within_its_reach(deliver):
+    deliver(BusyPeriods, [trip("2025-01-05 10:00"), trip("2025-01-20 10:00"), trip("2025-01-31 23:50")])
+    job = deliver(BusyPeriods, [trip("2025-02-01 00:20"), trip("2025-02-10 08:00")])
+    assert rows(job.versions.numbered().where("batch_id = 1"), "trips") == [(1,), (2,)]
+    job = deliver(BusyPeriods, [trip("2025-01-20 10:30")])
+    expected = [(1, 5, 1), (1, 20, 2), (1, 31, 2), (2, 10, 1)]
+    assert rows(job.read(), "month(first_pickup)", "day(first_pickup)", "trips") == expected
+
+
 def test_each_pair_of_charge_and_reversal_is_stored_once(deliver):
     def reversal(**changes):
         return trip(total_amount=-15.0, payment_type=4, **changes)

@@ -115,8 +115,12 @@ class BatchLog:
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of all earlier batches."""
-        return self._table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self.numbered().where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._table.read().drop("batch_id")
+        return self.numbered().drop("batch_id")
+
+    def numbered(self) -> DataFrame:
+        """The rows of all batches, each with its ``batch_id``."""
+        return self._table.read()

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import HOUR, MINUTE, from_micros, slot_start, to_micros
 from tripmart.functions.exact import exact_sum
 from tripmart.functions.hashing import compact_hash
+from tripmart.operators.conform import conform, union_all
 from tripmart.plans.trips import stage_trips, valid_trips
 from tripmart.schemas import BYTES, DATE, DELIVERY, INT, LONG, STAGED_MEASURE, TIME, TOTAL, columns
+from tripmart.scratch import materialize
 from tripmart.sources.tables import Table
 from tripmart.streaming.base import BatchLog, BatchwiseJob
 
 _COUNTED = columns(trip_hash=BYTES, pickup_location_id=INT, pickup=LONG, total_amount=STAGED_MEASURE)
-_SLOTS = columns(pickup_location_id=INT, slot=LONG, first=LONG, last=LONG, trips=LONG, total_amount=TOTAL)
+_RUNS = columns(pickup_location_id=INT, first=LONG, last=LONG, trips=LONG, total_amount=TOTAL)
+_SLOTS = columns(_RUNS, slot=LONG)
 
 HOURS = columns(pickup_location_id=INT, hour_start=TIME, trips=LONG, total_amount=TOTAL)
 PERIODS = columns(pickup_location_id=INT, first_pickup=TIME, last_pickup=TIME, trips=LONG, total_amount=TOTAL)
@@ -34,7 +37,7 @@ class _SlotCounter(BatchwiseJob):
 
     A batch is compared only with the counted trips in its own span of pickup times. That span is
     about a month per file, and Parquet statistics skip the rest, so a batch's work does not grow with
-    the history. Each batch stores its own slot totals, from which ``publish`` makes the result.
+    the history. ``publish`` adds each batch's slot totals to the result.
     """
 
     def __init__(self, spark: SparkSession, root: str, slot_length: int) -> None:
@@ -42,11 +45,10 @@ class _SlotCounter(BatchwiseJob):
         self.slot_length = slot_length
         self.set_aside = BatchLog(spark, f"{root}/set_aside", DELIVERY)
         self._counted = BatchLog(spark, f"{root}/counted", _COUNTED)
-        self._slots = BatchLog(spark, f"{root}/slots", _SLOTS)
 
     @abstractmethod
-    def publish(self, slots: DataFrame, first: int, last: int) -> None:
-        """Update the result from all batches' slots, after trips from ``first`` to ``last`` were added."""
+    def publish(self, slots: DataFrame, batch_id: int, first: int, last: int) -> None:
+        """Add the slots of a batch whose pickups lie from ``first`` to ``last``. A replay must change nothing."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside.write(valid_trips(batch).where(~is_on_time()), batch_id)
@@ -66,8 +68,7 @@ class _SlotCounter(BatchwiseJob):
             F.count("*").alias("trips"),
             exact_sum("total_amount").alias("total_amount"),
         )
-        self._slots.write(slots, batch_id)
-        self.publish(self._slots.read(), first, last)
+        self.publish(slots, batch_id, first, last)
 
 
 class HourlyDemand(_SlotCounter):
@@ -76,16 +77,19 @@ class HourlyDemand(_SlotCounter):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, HOUR)
         self.table = Table(spark, f"{root}/hours", columns(HOURS, month=DATE), partition_by=["month"])
+        self._slots = BatchLog(spark, f"{root}/slots", _SLOTS)
 
-    def publish(self, slots: DataFrame, first: int, last: int) -> None:
+    def publish(self, slots: DataFrame, batch_id: int, first: int, last: int) -> None:
         def month_of(micros: Column) -> Column:
             return F.trunc(from_micros(micros), "month")
 
         since = to_micros(month_of(F.lit(first)).cast(TIME))
         until = to_micros(F.add_months(month_of(F.lit(last)), 1).cast(TIME))
         slot = F.col("slot")
+        self._slots.write(slots, batch_id)
         self.table.replace_partitions(
-            slots.where((slot >= since) & (slot < until))
+            self._slots.read()
+            .where((slot >= since) & (slot < until))
             .groupBy(month_of(slot).alias("month"), "pickup_location_id", from_micros(slot).alias("hour_start"))
             .agg(F.sum("trips").alias("trips"), exact_sum("total_amount").alias("total_amount"))
             .hint("rebalance", "month")
@@ -101,29 +105,42 @@ class BusyPeriods(_SlotCounter):
     Slots are as long as the gap, so the pickups of one slot always share a period. Periods are chained
     from slots, of which even the busiest location has only a few dozen a day; a late trip that joins two
     periods needs no special handling.
+
+    A batch can change only the periods that end at or after its ``reach``, one gap before its first pickup.
+    It stores new versions of those, and leaves the older ones alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, root, gap_minutes * MINUTE)
-        self.table = Table(spark, f"{root}/periods", PERIODS)
-
-    def publish(self, slots: DataFrame, first: int, last: int) -> None:
-        merged = (
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("trips").alias("trips"),
-            exact_sum("total_amount").alias("total_amount"),
-        )
-        in_order = "OVER (PARTITION BY pickup_location_id ORDER BY slot)"
-        self.table.replace(
-            slots.groupBy("pickup_location_id", "slot")
-            .agg(*merged)
-            .selectExpr("*", f"first - lag(last) {in_order} > {self.slot_length} AS after_gap")
-            .selectExpr("*", f"count_if(after_gap) {in_order} AS period")
+        self.versions = BatchLog(spark, f"{root}/period_versions", columns(_RUNS, reach=LONG))
+
+    def publish(self, slots: DataFrame, batch_id: int, first: int, last: int) -> None:
+        reach = first - self.slot_length
+        still_open = _current(self.versions.numbered().where(f"batch_id < {batch_id} AND last >= {reach}"))
+        in_order = "PARTITION BY pickup_location_id ORDER BY first"
+        reached = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        periods = (
+            union_all(conform(runs, _RUNS) for runs in (still_open, slots))
+            .selectExpr("*", f"first - {reached} > {self.slot_length} AS after_gap")
+            .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS period")
             .groupBy("pickup_location_id", "period")
-            .agg(*merged)
-            .withColumns({f"{end}_pickup": from_micros(F.col(end)) for end in ("first", "last")})
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("trips").alias("trips"),
+                exact_sum("total_amount").alias("total_amount"),
+            )
         )
+        self.versions.write(periods.withColumn("reach", F.lit(reach)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        ends = {f"{end}_pickup": from_micros(F.col(end)) for end in ("first", "last")}
+        return conform(_current(self.versions.numbered()).withColumns(ends), PERIODS)
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The periods that no later batch reached. The window has one row per batch."""
+    later = "ORDER BY batch_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    batches = versions.select("batch_id", "reach").distinct()
+    limits = materialize(batches.selectExpr("batch_id", f"min(reach) OVER ({later}) AS replaced_from"))
+    return versions.join(limits, "batch_id").where("replaced_from IS NULL OR last < replaced_from")
