@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import frame, in_order, prose
@@ -62,6 +63,23 @@ def test_shuffled_chunks_come_back_in_order_with_running_digests(spark, tmp_path
         assert row.running_digest == f"sha1:{digest(payload[: 30_000 * (number + 1)])}"
 
 
+def test_abandoned_attempts_neither_lose_nor_double_a_record(spark, tmp_path):
+    pages = [(number, "http://a.test/", prose(number, 2000 if number % 2 else 5)) for number in range(8)]
+    chunks = warc.page_records(frame(spark, pages, SCHEMA)).toArrow().sort_by("page_id")
+
+    def attempt(order):
+        drafts = warc.write_drafts(chunks.take(order).to_batches(), f"file:{tmp_path}", 0, 3000, 4)
+        return [pa.record_batch(draft) for draft in drafts]
+
+    lost, accepted = attempt([1, 3, 5, 7, 0, 2, 4, 6]), attempt([0, 1, 2, 3, 4, 5, 6, 7])
+    assert len(lost) > len(accepted)
+    list(warc.publish_drafts(accepted[:2]))
+    attempt([7, 6, 5, 4, 3, 2, 1, 0])
+    list(warc.publish_drafts(accepted))
+    found = warc.read_archives(spark, str(tmp_path)).collect()
+    assert sorted(int(row.page_id) for row in found) == list(range(8))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(warc.page_records(frame(spark, [], SCHEMA)), str(tmp_path))
     assert warc.index_records(warc.read_archives(spark, str(tmp_path))).count() == 0

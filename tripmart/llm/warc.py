@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.names import quoted
 from tripmart.llm.tasks import Columns, map_batches, store, utf8
 from tripmart.llm.warc_format import FIELDS, compressed_record, read_chunks
+from tripmart.scratch import release
 from tripmart.sources import storage
 
 CHUNK_BYTES = 1 << 20
@@ -94,9 +95,12 @@ def write_archives(
     """Stream a chunk table into ``.warc.gz`` files in a new or empty folder. Returns ``archive`` and ``records``.
 
     The chunks of each record are first brought together, unless ``in_order`` says that they already
-    follow each other, as they do straight from ``page_records``. A file gets its name only once it is
-    complete, and a repeated task makes the same names, so a lost executor leaves no half or double file.
-    Control characters in header fields are percent-encoded. An empty table gives an empty folder.
+    follow each other, as they do straight from ``page_records``. Tasks write hidden drafts, and only those
+    of the attempt that Spark accepts are then named. Another attempt may have met the rows in another order
+    and cut its files elsewhere, so this is what keeps a lost executor from losing or doubling a record.
+
+    Control characters in header fields are percent-encoded. Repeated rows are all written if ``in_order``,
+    and otherwise once. An empty table gives an empty folder.
     """
     spark = chunks.sparkSession
     if storage.child_names(spark, folder):
@@ -110,20 +114,40 @@ def write_archives(
         chunks = chunks.dropDuplicates(key).repartition("record_id").sortWithinPartitions(*key)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        files, base = _open_store(folder)
-        records = _records(row for batch in batches for row in _rows(batch))
-        for number, first in enumerate(records):
-            name = f"archive-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz"
-            unfinished = f"{base}/.{name}.{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished, compression=None, buffer_size=CHUNK_BYTES) as file:
-                for written, record in enumerate(chain([first], records), 1):
-                    file.writelines(compressed_record(record, level))
-                    if file.tell() >= max_file_bytes:
-                        break
-            files.move(unfinished, f"{base}/{name}")
-            yield {"archive": [f"{folder}/{name}"], "records": [written]}
-
-    return store(map_batches(chunks, write, "archive string, records long"))
+        return write_drafts(batches, folder, TaskContext.get().partitionId(), max_file_bytes, level)
+
+    drafts = store(map_batches(chunks, write, "draft string, archive string, records long"))
+    archives = store(map_batches(drafts, publish_drafts, "archive string, records long"))
+    release(drafts)
+    return archives
+
+
+def write_drafts(
+    chunks: Iterable[pa.RecordBatch], folder: str, part: int, max_file_bytes: int, level: int
+) -> Iterator[Columns]:
+    """One attempt at a part of the archives: each hidden ``draft``, its future ``archive`` and its ``records``."""
+    files, base = _open_store(folder)
+    attempt = uuid.uuid4().hex
+    records = _records(row for batch in chunks for row in _rows(batch))
+    for number, first in enumerate(records):
+        name = f"archive-{part:05d}-{number:04d}.warc.gz"
+        draft = f".{name}.{attempt}"
+        with files.open_output_stream(f"{base}/{draft}", compression=None, buffer_size=CHUNK_BYTES) as file:
+            for written, record in enumerate(chain([first], records), 1):
+                file.writelines(compressed_record(record, level))
+                if file.tell() >= max_file_bytes:
+                    break
+        yield {"draft": [f"{folder}/{draft}"], "archive": [f"{folder}/{name}"], "records": [written]}
+
+
+def publish_drafts(drafts: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Give each draft its archive's name. A repeated task skips those that it has named already."""
+    for batch in drafts:
+        for row in batch.to_pylist():
+            (files, draft), (_, archive) = _open_store(row["draft"]), _open_store(row["archive"])
+            if not files.get_file_info(archive).is_file:
+                files.move(draft, archive)
+        yield {"archive": batch["archive"], "records": batch["records"]}
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
