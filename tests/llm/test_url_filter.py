@@ -47,11 +47,22 @@ def test_templates_generalise_merge_and_block(spark):
         ("site.test", "/{blog..news}/{n}", "allow"): 120,
         ("site.test", "/fresh/{n}", "allow"): 60,
         ("other.test", "/*/*", "allow"): 1,
-        ("", "/*/*", "allow"): 1,
+        ("", "/*/*/*", "allow"): 1,
         ("", "", "allow"): 2,
     }
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    # A site made up for the test, whose print views are bad.
+    views = {"print/": True, "read": False}
+    rows = [(n, f"http://site.test/a/b//{n}/{view}", bad) for view, bad in views.items() for n in range(40)]
+    judged = judge_urls(frame(spark, rows, SCHEMA), F.col("bad"), max_depth=1)
+    assert Counter((row.template, row.verdict) for row in judged.collect()) == {
+        ("/a/b//{n}/print/", "block"): 40,
+        ("/a/b//{n}/read", "allow"): 40,
+    }
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(frame(spark, [], SCHEMA), F.col("bad"), queries.URL_RULES).count() == 0
 

@@ -80,8 +80,8 @@ def judge_urls(
     it is null. Each host's paths form a tree. Numbers and long hexadecimal ids become placeholders,
     branches with fewer than ``min_support`` URLs fall together into ``/*``, and labelled siblings whose bad
     shares cannot be told apart are merged. ``purity`` is a template's bad share, drawn towards its
-    parent's by ``prior_weight`` rows, and from ``block_from`` on its URLs are blocked. A path deeper than
-    ``max_depth`` is judged with the branch that it continues.
+    parent's by ``prior_weight`` rows, and from ``block_from`` on its URLs are blocked. The first
+    ``max_depth`` segments have a level each, and all the rest of a path is one more.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is judged with the others of that
     kind. Every row is returned and counted, repeated or not. Other columns are ignored.
@@ -109,10 +109,12 @@ def judge_urls(
 
 
 def _shape(path: Column, max_depth: int) -> Column:
-    """The path's segments, each with its slash, with placeholders for what is plainly variable."""
+    """The path's segments, each with its slash, with placeholders for what is plainly variable.
+
+    Whatever follows the first ``max_depth`` is the last segment, so the tree stays shallow and sees whole paths.
+    """
     without_ids = F.regexp_replace(path, r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+", "{id}")
-    segments = F.regexp_extract_all(F.regexp_replace(without_ids, "[0-9]+", "{n}"), F.lit("/[^/]*"), 0)
-    return F.slice(segments, 1, max_depth)
+    return F.array_remove(F.split(F.regexp_replace(without_ids, "[0-9]+", "{n}"), "(?=/)", max_depth + 1), "")
 
 
 def _grow_tree(urls: DataFrame, min_support: int, prior_weight: float) -> DataFrame:
@@ -123,6 +125,7 @@ def _grow_tree(urls: DataFrame, min_support: int, prior_weight: float) -> DataFr
     hosts = urls.groupBy("host").agg(*counts).select("host", _smoothed(corpus_share, prior_weight).alias("purity"))
     roots = materialize(hosts.withColumn("template", F.lit("")))
     leaves = materialize(urls.groupBy("host", "shape").agg(*counts).join(roots, "host"))
+    release(roots)
 
     for level in range(whole.depth or 0):
         stepping = leaves.withColumn("segment", F.get("shape", level))
