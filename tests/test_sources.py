@@ -18,7 +18,7 @@ from tripmart.plans import inputs, queries
 from tripmart.plans.passengers import HEADER, impute_passenger_file
 from tripmart.sources import catalog, storage
 from tripmart.sources.csv_files import parse_csv_lines, scan_csv, scan_export, sink_csv
-from tripmart.sources.database import Database, scan_jdbc, sink_jdbc
+from tripmart.sources.database import Database, even_cuts, scan_jdbc, scan_jdbc_by_time, sink_jdbc
 from tripmart.sources.journal import Journal
 from tripmart.sources.monthly import check_months, scan_monthly_parquet
 from tripmart.sources.tables import DateClusteredTable, Table, cluster_by_day
@@ -228,3 +228,28 @@ def test_database_round_trip_replaces_and_appends(spark):
     assert stored() == rows(df)
     with pytest.raises(ValueError, match="mode"):
         sink_jdbc(df, database, "raw", "trips", "merge")
+
+
+def test_an_append_that_fails_halfway_leaves_the_database_as_it_was(spark):
+    database = Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
+    sink_jdbc(spark.range(3), database, "raw", "trips", "replace")
+    # The first task commits its few rows long before the second reaches its last one.
+    failing = spark.range(0, 20_000, 1, 1).selectExpr("if(id < 19999, id, raise_error('stopped on purpose')) AS id")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        sink_jdbc(spark.range(0, 5, 1, 1).union(failing), database, "raw", "trips", "append", batch_size=100)
+    assert rows(scan_jdbc(spark, database, "raw", "trips", "id", 0, 2)) == [(0,), (1,), (2,)]
+    query = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    assert rows(spark.read.format("jdbc").options(**database.options, query=query).load()) == [("trips",)]
+
+
+def test_a_busy_day_is_read_back_in_even_parts(spark):
+    database = Database(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
+    busy = [datetime(2025, 3, 9, minute // 60, minute % 60, 0, 5) for minute in range(400)]
+    df = frame(spark, "time timestamp_ntz", [(time,) for time in [None, datetime(2001, 1, 1), *busy]])
+    sink_jdbc(df, database, "raw", "trips", "replace")
+    for parts in (1, 20):
+        stored = scan_jdbc_by_time(spark, database, "raw", "trips", "time", even_cuts(df, "time", parts))
+        assert rows(stored) == rows(df)
+        sizes = rows(stored.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count")
+        assert max(sizes)[0] <= df.count() / parts + 5
+    assert even_cuts(df.limit(0), "time", 4) == []

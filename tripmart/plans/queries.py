@@ -37,7 +37,7 @@ from tripmart.scratch import materialize, new_folder, runs_in_one_process
 from tripmart.session import small_frame
 from tripmart.sources import catalog
 from tripmart.sources.csv_files import scan_export, sink_csv
-from tripmart.sources.database import Database, scan_jdbc, sink_jdbc
+from tripmart.sources.database import Database, even_cuts, scan_jdbc_by_time, sink_jdbc
 from tripmart.sources.monthly import ALL_MONTHS, file_name
 from tripmart.sources.tables import Table
 
@@ -289,7 +289,8 @@ def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     first_run = F.col("source_month").isin(*THIRDS_OF_A_YEAR[0])
     sink_jdbc(raw.where(first_run), database, schema, table, "replace")
     sink_jdbc(raw.where(~first_run), database, schema, table, "append")
-    return scan_jdbc(spark, database, schema, table, "source_month", 1, 12).selectExpr(*_ROW_OF_A_FILE)
+    cuts = even_cuts(raw, "tpep_pickup_datetime", database.connections)
+    return scan_jdbc_by_time(spark, database, schema, table, "tpep_pickup_datetime", cuts).selectExpr(*_ROW_OF_A_FILE)
 
 
 def export_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
