@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import NAN, as_published, deliveries, publish, rows, trip
 from tripmart.plans.star import VENDOR
 from tripmart.plans.trips import stage_trips
-from tripmart.streaming.base import watch_landing
+from tripmart.schemas import TEXT, columns
+from tripmart.streaming.base import PUBLISHED, landed_schema, watch_landing
 from tripmart.streaming.demand import BusyPeriods, HourlyDemand
 from tripmart.streaming.layers import MonthReplacement, RawIngest, Staging, StarUpsert
 from tripmart.streaming.monitor import QualityMonitor
@@ -65,6 +66,26 @@ def test_raw_ingest_takes_each_file_once(deliver, tmp_path):
         assert abs(datetime.now(UTC) - ingested_at.replace(tzinfo=UTC)) < timedelta(minutes=30)
 
 
+def test_raw_ingest_keeps_the_columns_that_later_files_add(spark, tmp_path):
+    landing, root = tmp_path / "new files", str(tmp_path / "job")
+    (landing / "nothing yet").mkdir(parents=True)
+
+    def land(month, **further):
+        file = as_published([trip(month=month)])
+        for name, value in further.items():
+            file = file.append_column(name, [[value]])
+        pq.write_table(file, landing / f"{month}.parquet")
+        RawIngest(spark, root).catch_up(watch_landing(spark, str(landing), landed_schema(spark, str(landing))))
+
+    land(1)
+    land(2, TripType=7)
+    assert rows(RawIngest(spark, root).read(), "source_month", "trip_type") == [(1, None), (2, 7)]
+    with pytest.raises(ValueError, match="TripType:string"):
+        land(3, TripType="street")
+    with pytest.raises(ValueError, match="another type"):
+        RawIngest(spark, root).catch_up(watch_landing(spark, str(landing), columns(PUBLISHED, TripType=TEXT)))
+
+
 def test_months_end_at_their_newest_revision(spark, deliver, tmp_path):
     MonthReplacement(spark, str(tmp_path / "job")).start_from(deliveries(spark, [trip(month=1), trip(month=2)]))
     deliver(MonthReplacement, [trip(revision=2, vendor_id=20), trip(revision=1, vendor_id=10)], crash=True)

@@ -19,7 +19,7 @@ from tripmart.session import get_session
 from tripmart.sources.csv_files import sink_csv
 from tripmart.sources.database import Database, sink_jdbc
 from tripmart.sources.monthly import ALL_MONTHS, MonthlyFolder, MonthlySource, StackedFiles
-from tripmart.streaming.base import watch_landing
+from tripmart.streaming.base import PUBLISHED, landed_schema, watch_landing
 from tripmart.streaming.demand import BusyPeriods, HourlyDemand
 from tripmart.streaming.layers import MonthReplacement, RawIngest, Staging, StarUpsert
 from tripmart.streaming.monitor import QualityMonitor
@@ -128,7 +128,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
     job_type = _STREAMS[args.job]
     job = StarUpsert(spark, args.root, args.year) if job_type is StarUpsert else job_type(spark, args.root)
-    job.start(watch_landing(spark, args.landing, files_per_batch=args.files_per_batch), args.every).awaitTermination()
+    schema = landed_schema(spark, args.landing) if job_type is RawIngest else PUBLISHED
+    job.start(watch_landing(spark, args.landing, schema, args.files_per_batch), args.every).awaitTermination()
 
 
 def impute(spark: SparkSession, args: argparse.Namespace) -> None:

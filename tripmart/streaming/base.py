@@ -1,17 +1,22 @@
 """What all streaming jobs share: the landing folder, starting and stopping, and tables kept per batch."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmart.functions.names import snake_case
+from tripmart.operators.conform import normalize_columns
 from tripmart.schemas import DELIVERY, LONG, columns
 from tripmart.scratch import scratch_scope
 from tripmart.session import temporary_settings
-from tripmart.sources.monthly import as_delivery, with_file_month
+from tripmart.sources import storage
+from tripmart.sources.monthly import as_delivery, undeclared, with_file_month
 from tripmart.sources.tables import Table
 
 # How the current files spell the columns that are not in snake case.
@@ -25,6 +30,27 @@ _PUBLISHED_NAMES = {
 PUBLISHED = columns(**{_PUBLISHED_NAMES.get(field.name, field.name): field.dataType for field in DELIVERY})
 
 
+def landed_schema(spark: SparkSession, folder: str) -> StructType:
+    """``PUBLISHED`` and the further columns of the files in ``folder``, for a stream that is to lose none of them.
+
+    One footer is read for each file, folder of parts, or set of parts that were written together. A stream
+    has a single schema, so a further column with two types or spellings raises ``ValueError``.
+    """
+    entries = sorted(name for name in storage.child_names(spark, folder) if not name.startswith(("_", ".")))
+    further = {}
+    for entry in {re.sub(r"^part-\d+-", "", name): name for name in entries}.values():
+        reader = spark.read.schema(PUBLISHED).option("recursiveFileLookup", "true")
+        if not (parts := reader.parquet(f"{folder}/{entry}").inputFiles()):
+            continue
+        file = spark.read.parquet(unquote(parts[0]))
+        wanted = undeclared(normalize_columns(file).schema).names
+        for field in (field for field in file.schema if snake_case(field.name) in wanted):
+            known = further.setdefault(snake_case(field.name), field)
+            if (known.name.lower(), known.dataType) != (field.name.lower(), field.dataType):
+                raise ValueError(f"{entry} has {field.simpleString()}, and an earlier file {known.simpleString()}")
+    return StructType([*PUBLISHED, *further.values()])
+
+
 def watch_landing(
     spark: SparkSession, folder: str, schema: StructType = PUBLISHED, files_per_batch: int | None = None
 ) -> DataFrame:

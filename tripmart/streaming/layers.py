@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tripmart.functions.hashing import compact_hash
 from tripmart.operators.conform import union_all
@@ -16,6 +17,7 @@ from tripmart.schemas import BYTES, DELIVERY, FACT, FACT_DEFAULTS, INT, LONG, ME
 from tripmart.scratch import materialize
 from tripmart.session import run_together
 from tripmart.sources.journal import Journal
+from tripmart.sources.monthly import undeclared
 from tripmart.sources.tables import DateClusteredTable, Table
 from tripmart.streaming.base import BatchwiseJob, StreamJob
 
@@ -23,20 +25,37 @@ from tripmart.streaming.base import BatchwiseJob, StreamJob
 class RawIngest(StreamJob):
     """Appends every arriving row to a raw table, by the month of its file, exactly once.
 
-    The file sink logs which files belong to the table, so those of a failed batch are never read.
+    The file sink logs which files belong to the table, so those of a failed batch are never read. Every
+    column of the stream is stored. One that a restart adds is null in the rows before it.
     """
 
+    _PARTITIONS = ("source_year", "source_month")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = Table(spark, f"{root}/raw", RAW, partition_by=("source_year", "source_month"))
+        self._path = f"{root}/raw"
+        self._journal = Journal(spark, f"{root}/_journal")
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        further = undeclared(deliveries.schema)
+        self._add_columns(further)
         utc_now = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(current_timestamp())")
-        rows = deliveries.withColumn("ingested_at", utc_now).selectExpr(*RAW.names)
-        return rows.writeStream.format("parquet").partitionBy(*self.table.partition_by).option("path", self.table.path)
+        rows = deliveries.withColumn("ingested_at", utc_now).select(*RAW.names, *further.names)
+        return rows.writeStream.format("parquet").partitionBy(*self._PARTITIONS).option("path", self._path)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return Table(self.spark, self._path, columns(RAW, self._further_columns())).read()
+
+    def _further_columns(self) -> StructType:
+        return StructType.fromJson(self._journal.read() or StructType().jsonValue())
+
+    def _add_columns(self, further: StructType) -> None:
+        held = self._further_columns()
+        widened = columns(held, further)
+        if changed := [field.name for field in held if field.dataType != widened[field.name].dataType]:
+            raise ValueError(f"{self._path} holds these columns with another type: {changed}")
+        if len(widened) > len(held):
+            self._journal.write(widened.jsonValue())
 
 
 class MonthReplacement(BatchwiseJob):
