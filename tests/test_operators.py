@@ -17,7 +17,7 @@ from tripmart.functions.hashing import fingerprint
 from tripmart.operators import constraints, copies, profile, quantiles
 from tripmart.operators.bloom import BloomTable
 from tripmart.operators.conform import conform, normalize_columns
-from tripmart.operators.numbering import number_rows, rank_ids
+from tripmart.operators.numbering import number_in_place, number_rows, rank_ids
 from tripmart.operators.sampling import stratified_sample
 from tripmart.sources import storage
 from tripmart.session import temporary_settings
@@ -158,6 +158,22 @@ def test_row_numbers_are_dense_repeatable_and_assigned_in_small_blocks(spark, on
         assert max(pq.read_metadata(file).num_rows for file in by_day.inputFiles()) <= 200
 
 
+@pytest.mark.parametrize(
+    "files, left_out, in_place",
+    [([[5, 7], [None, 1, 3]], 9, True), ([[1, 5], [3, 7]], 9, False), ([[1, 3, 5], [7]], 3, False)],
+)
+def test_sorted_files_are_numbered_in_place_unless_runs_overlap_or_have_gaps(
+    spark, tmp_path, files, left_out, in_place
+):
+    for number, ids in enumerate(files):
+        pq.write_table(frame(spark, "day date, id int", [(None, n) for n in ids]).toArrow(), tmp_path / f"run{number}")
+    stored = spark.read.parquet(str(tmp_path)).where(f"id IS DISTINCT FROM {left_out}")
+    numbered = number_in_place(stored, "key", ["id"], "id", "day", start=11)
+    kept = sorted((n for ids in files for n in ids if n != left_out), key=lambda n: n or 0)
+    assert rows(numbered, "key", "id") == list(enumerate(kept, 11))
+    assert (set(stored.inputFiles()) <= set(numbered.inputFiles())) == in_place
+
+
 def test_stratified_sample_has_exact_sizes_and_ignores_order(spark):
     sizes = {"one": 1, "hundred": 100, "over": 101, None: 7, "large": 5000}
     records = [(stratum, n) for stratum, size in sizes.items() for n in range(size)]

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType
 
 from tripmart.functions.names import quoted
 from tripmart.operators.conform import union_all
@@ -69,8 +69,11 @@ def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
 
 
 def require_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
-    """Raise ``ConstraintViolation`` if two rows share the key."""
-    _require_none(repeated_keys(df, key), f"{table} repeats a value of {', '.join(key)}")
+    """Raise ``ConstraintViolation`` if two rows share the key. Texts are shuffled only if their hashes repeat."""
+    keys = df.select(*key)
+    hashes = {field.name: F.xxhash64(quoted(field.name)) for field in keys.schema if field.dataType == StringType()}
+    if not repeated_keys(keys.withColumns(hashes), key).isEmpty():
+        _require_none(repeated_keys(df, key), f"{table} repeats a value of {', '.join(key)}")
 
 
 def require_not_null(df: DataFrame, names: Sequence[str], table: str) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
@@ -37,3 +37,42 @@ def number_rows(df: DataFrame, name: str, order: Sequence[str], identity: str, s
         .selectExpr("_range", f"{start}L + sum(size) OVER (ORDER BY _range) - size - first_id AS _shift")
     )
     return ranges.join(materialize(shifts), "_range").select(*df.columns, F.expr("_id + _shift").alias(name))
+
+
+def number_in_place(
+    df: DataFrame, name: str, order: Sequence[str], identity: str, section: str, start: int = 1
+) -> DataFrame:
+    """Like ``number_rows``, but without moving a row, for rows that are read from sorted Parquet files.
+
+    The rows that share a file and a value of the column ``section`` are a run, and must be stored in ``order``.
+    A key is a row's place in its run plus the size of the runs before it, so rows that tie keep their stored
+    order. If two runs overlap, or ``df`` lacks a row from the middle of one, ``number_rows`` sorts the rows.
+    """
+    run = ["_file", "_section"]
+    placed = df.selectExpr(
+        "*", "_metadata.file_path AS _file", f"struct({quoted(section)}) AS _section", "_metadata.row_index AS _row"
+    )
+
+    def end(pick: str) -> Column:
+        return F.expr(f"struct({', '.join(f'{pick}({quoted(column)}, _row)' for column in order)})")
+
+    # This window has no partitions, but only one row per run.
+    in_order = "OVER (ORDER BY lowest, highest, _file, first_row)"
+    shifts = materialize(
+        placed.groupBy(*run)
+        .agg(
+            F.count("*").alias("size"),
+            F.min("_row").alias("first_row"),
+            F.max("_row").alias("last_row"),
+            end("min_by").alias("lowest"),
+            end("max_by").alias("highest"),
+        )
+        .selectExpr(
+            *run,
+            f"{start}L + sum(size) {in_order} - size - first_row AS _shift",
+            f"last_row - first_row >= size OR lag(highest) {in_order} > lowest AS _broken",
+        )
+    )
+    if not shifts.where("_broken").isEmpty():
+        return number_rows(df, name, order, identity, start)
+    return placed.join(shifts, run).select(*df.columns, F.expr("_row + _shift").alias(name))

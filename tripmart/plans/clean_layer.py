@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.constraints import ConstraintViolation, require_fit, require_not_null, require_unique
+from tripmart.operators.crowding import key_load
 from tripmart.plans import star
 from tripmart.plans.raw_layer import RawLayer
 from tripmart.plans.star import DIMENSIONS, DimensionTables
-from tripmart.plans.trips import VALIDITY_INPUTS, distinct_trips, hash_and_clean, is_fact, valid_trips
+from tripmart.plans.trips import VALIDITY_INPUTS, distinct_trips, hash_and_clean, is_fact, large_facts, valid_trips
 from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_MEASURE, FACT_REQUIRED, MEASURES, STAGING
 from tripmart.scratch import materialize, scratch_scope
 from tripmart.session import run_together
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 # The fact columns that queries filter and join on, whose statistics the planner can use.
 _PLANNING_COLUMNS = ("trip_date", *(dimension.key for dimension in DIMENSIONS))
 
+# Copies agree in these source values, and facts are numbered by them first.
+_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
 
 class _Step(IntEnum):
     STAGING = 1
@@ -51,7 +55,10 @@ class CleanLayer:
         self.spark = spark
         self.namespace = namespace
         self.year = year
-        self.staging = DateClusteredTable(**placed(f"stg_trip_{year}"), schema=STAGING)
+        # Half of a staged row is its hash, whose hex digits Snappy cannot shorten.
+        self.staging = DateClusteredTable(
+            **placed(f"stg_trip_{year}"), schema=STAGING, order=star.STAGING_ORDER, compression="zstd"
+        )
         self.dimensions = {d: Table(**placed(d.table), schema=d.schema()) for d in DIMENSIONS}
         self.fact = DateClusteredTable(**placed("fact_trip"), schema=FACT, defaults=FACT_DEFAULTS)
         self._journal = Journal(spark, f"{folder}/_journal")
@@ -83,7 +90,7 @@ class CleanLayer:
 
     def rebuild(self, raw: RawLayer) -> int:
         """Replace all six tables from the year's raw months, and return the number of facts."""
-        self._journal.write({"raw_loads": self._raw_loads(raw), "finished_steps": 0})
+        self._journal.write({"raw_loads": self._raw_loads(raw), "finished_steps": 0, "presorted": True})
         return self._finish(raw)
 
     def refresh(self, raw: RawLayer) -> int:
@@ -100,10 +107,17 @@ class CleanLayer:
         return "raw_loads" in progress and progress["raw_loads"] == self._raw_loads(raw)
 
     def write_staging(self, raw_rows: DataFrame) -> None:
-        """Replace the staging table, and check that no hash repeats."""
+        """Replace the staging table, and check that no hash repeats.
+
+        One shuffle into ranges of time brings copies together, clusters the days and orders the facts. Rows
+        whose times are too frequent for one task are instead collapsed where they are read, and then spread.
+        """
         with self._step(_Step.STAGING):
-            trips = cluster_by_day(distinct_trips(valid_trips(raw_rows)), "tpep_pickup_datetime")
-            self.staging.replace(hash_and_clean(trips))
+            valid = valid_trips(raw_rows)
+            load = key_load(valid, _TIMES)
+            ranged = distinct_trips(valid.where(~load.crowded).repartitionByRange(load.tasks, *_TIMES))
+            spread = cluster_by_day(distinct_trips(valid.where(load.crowded)), "tpep_pickup_datetime")
+            self.staging.replace(hash_and_clean(ranged.unionByName(spread)))
             require_unique(self.staging.read(), ["trip_hash"], self.staging.name)
 
     def write_dimensions(self, staged: DataFrame) -> None:
@@ -119,12 +133,19 @@ class CleanLayer:
             )
 
     def write_fact(
-        self, staged: DataFrame, dimensions: DimensionTables, analyzed: Sequence[str] = _PLANNING_COLUMNS
+        self,
+        staged: DataFrame,
+        dimensions: DimensionTables,
+        analyzed: Sequence[str] = _PLANNING_COLUMNS,
+        presorted: bool = False,
     ) -> None:
-        """Replace the fact table, check it, and collect its size and the statistics of the ``analyzed`` columns."""
+        """Replace the fact table, check it, and collect its size and the statistics of the ``analyzed`` columns.
+
+        ``presorted`` says that ``staged`` is read from a table that ``write_staging`` has sorted.
+        """
         name = self.fact.name
         with self._step(_Step.FACT):
-            self.fact.replace(star.build_facts(staged, dimensions, self.year))
+            self.fact.replace(star.build_facts(staged, dimensions, self.year, presorted=presorted))
             facts = self.fact.read()
             run_together(
                 self.spark,
@@ -138,13 +159,15 @@ class CleanLayer:
         if self._finished_steps() < _Step.STAGING:
             if lacking := raw.months_lacking(self.year, VALIDITY_INPUTS):
                 raise ConstraintViolation(f"trips cannot be validated: these months' files lack a column: {lacking}")
-            self.write_staging(raw.read(self.year))
+            raw_rows = raw.read(self.year)
+            require_fit(large_facts(raw_rows, self.year), MEASURES, FACT_MEASURE, self.fact.name)
+            self.write_staging(raw_rows)
         staged = self.staging.read()
         if self._finished_steps() < _Step.DIMENSIONS:
             self.write_dimensions(staged)
         if self._finished_steps() < _Step.FACT:
             require_fit(staged.where(is_fact(self.year)), MEASURES, FACT_MEASURE, self.fact.name)
-            self.write_fact(staged, self.read_dimensions())
+            self.write_fact(staged, self.read_dimensions(), presorted=self._journal.read().get("presorted", False))
         return self.fact.read().count()
 
     @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tripmart.functions.labels import location_label, payment_label, vendor_label
 from tripmart.operators.conform import conform, union_all
-from tripmart.operators.numbering import number_rows, rank_ids
+from tripmart.operators.numbering import number_in_place, number_rows, rank_ids
 from tripmart.plans.trips import fact_grain
 from tripmart.schemas import FACT, FACT_DEFAULTS, INT, MEASURES, TEXT, columns
 
@@ -60,6 +60,9 @@ DimensionTables = Mapping[Dimension, DataFrame]
 # Facts are numbered in the order of all their values, so those that tie are interchangeable.
 _KEY_ORDER = ("pickup_datetime", "dropoff_datetime", *(dimension.id for dimension in DIMENSIONS), *MEASURES)
 
+# Staged trips that are stored in this order within each day can be numbered where they lie.
+STAGING_ORDER = ("vendor_id IS NULL", *_KEY_ORDER)
+
 # All that the fact table needs of a staged trip.
 FACT_INPUTS = ("trip_hash", "trip_date", *_KEY_ORDER)
 
@@ -149,14 +152,21 @@ def lookup_ids(facts: DataFrame, dimensions: DimensionTables) -> DataFrame:
     return facts
 
 
-def number_trips(trips: DataFrame, first_key: int = 1) -> DataFrame:
-    """Add ``trip_key``: without gaps, rising with the pickup time, and the same in every build of the same trips."""
+def number_trips(trips: DataFrame, first_key: int = 1, presorted: bool = False) -> DataFrame:
+    """Add ``trip_key``: without gaps, rising with the pickup time, and the same in every build of the same trips.
+
+    Trips are ``presorted`` if they are read from files that hold each day in ``STAGING_ORDER``.
+    """
+    if presorted:
+        return number_in_place(trips, "trip_key", _KEY_ORDER, "trip_hash", "trip_date", first_key)
     return number_rows(trips, "trip_key", _KEY_ORDER, "trip_hash", first_key)
 
 
-def build_facts(staged: DataFrame, dimensions: DimensionTables, year: int, first_key: int = 1) -> DataFrame:
+def build_facts(
+    staged: DataFrame, dimensions: DimensionTables, year: int, first_key: int = 1, presorted: bool = False
+) -> DataFrame:
     """The fact rows of a year, from stored staging and dimensions that hold all of its ids."""
-    numbered = number_trips(fact_grain(staged.select(*FACT_INPUTS), year), first_key)
+    numbered = number_trips(fact_grain(staged.select(*FACT_INPUTS), year), first_key, presorted)
     facts = lookup_keys(numbered, dimensions)
     key_types = {d.key: facts.schema[d.key].dataType for d in dimensions}
     return conform(facts, columns(FACT, **key_types), FACT_DEFAULTS)

@@ -28,6 +28,7 @@ class Table:
     """A folder of Parquet files. Every write is conformed to ``schema``, with ``defaults`` for absent columns.
 
     A table with a ``name`` of the form ``namespace.table`` is published in the catalog after each write.
+    ``compression`` names a Parquet codec to use in place of the session's.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class Table:
         name: str | None = None,
         partition_by: Sequence[str] = (),
         defaults: Mapping[str, object] | None = None,
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -46,6 +48,7 @@ class Table:
         self.name = name
         self.partition_by = tuple(partition_by)
         self.defaults = defaults
+        self.compression = compression
         self._stored_schema = schema
 
     def exists(self) -> bool:
@@ -84,7 +87,7 @@ class Table:
     def _write(self, df: DataFrame, mode: str, overwrite: str) -> None:
         rows = self._arrange(conform(df, self.schema, self.defaults))
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(self.path, compression=self.compression)
         self.publish()
 
 
@@ -112,11 +115,15 @@ class DateClusteredTable(Table):
     It has a partition per calendar month, ``trip_month``, and its files are sorted by date so that
     Parquet statistics skip the other days. Stray years cannot add partitions. A write does not
     shuffle: rows that are not grouped by date yet should pass through ``cluster_by_day``, at the
-    point where they are narrowest, or every task will write a small file for every month.
+    point where they are narrowest, or every task will write a small file for every month. Within a
+    day, each file is sorted by the SQL expressions ``order``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, **options) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, *, order: Sequence[str] = (), **options
+    ) -> None:
         super().__init__(spark, path, schema, **options)
+        self.order = tuple(order)
         self.partition_by = (*self.partition_by, "trip_month")
         self._stored_schema = columns(schema, trip_month=INT)
 
@@ -147,4 +154,5 @@ class DateClusteredTable(Table):
         return self.read_months(months).where(in_period(F.col("trip_date"), start, end))
 
     def _arrange(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("trip_month", F.month("trip_date")).sortWithinPartitions(*self.partition_by, "trip_date")
+        dated = df.withColumn("trip_month", F.month("trip_date"))
+        return dated.sortWithinPartitions(*self.partition_by, "trip_date", *map(F.expr, self.order))
