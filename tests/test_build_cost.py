@@ -62,3 +62,12 @@ def test_trips_at_a_crowded_time_are_all_staged_and_numbered(warehouse, load, so
         clean = warehouse.build_clean("yellow", 2025)
     assert (clean.read_staging().count(), clean.read_facts().count(), sorted_copies()) == (50, 34, 1)
     assert_keys_of_a_full_sort(clean)
+
+
+def test_a_refresh_numbers_the_facts_without_sorting_them_again(warehouse, load, sorted_copies):
+    load([trip()])
+    warehouse.build_clean("yellow", 2025)
+    load(around_new_year() * 2)
+    clean = warehouse.refresh_clean("yellow", 2025)
+    assert (clean.read_facts().count(), sorted_copies()) == (14, 0)
+    assert_keys_of_a_full_sort(clean)
