@@ -12,6 +12,7 @@ from tests.samples import NAN, as_published, deliveries, publish, rows, trip
 from tripmart.plans.star import VENDOR
 from tripmart.plans.trips import stage_trips
 from tripmart.schemas import TEXT, columns
+from tripmart.session import temporary_settings
 from tripmart.streaming.base import PUBLISHED, landed_schema, watch_landing
 from tripmart.streaming.demand import BusyPeriods, HourlyDemand
 from tripmart.streaming.layers import MonthReplacement, RawIngest, Staging, StarUpsert
@@ -166,3 +167,11 @@ def test_each_pair_of_charge_and_reversal_is_stored_once(deliver):
     job = deliver(ReversalMatching, second, crash=True)
     pairs = rows(job.read(), "vendor_id", "amount", "charge_payment_type_id", "reversal_payment_type_id")
     assert pairs == [(1, 15, 1, 4)] * 4 + [(2, 15, 1, 4), (2, 15, 2, 4)]
+
+
+def test_raw_ingest_spreads_one_large_file_over_tasks(spark, deliver):
+    trips = [trip(fare_amount=float(n)) for n in range(4000)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = deliver(RawIngest, trips).read()
+    assert rows(stored, "fare_amount") == [(n,) for n in range(4000)]
+    assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) <= 2000

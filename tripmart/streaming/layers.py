@@ -13,7 +13,19 @@ from tripmart.plans import star
 from tripmart.plans.merges import merge_into_staging
 from tripmart.plans.star import DIMENSIONS
 from tripmart.plans.trips import fact_grain, stage_trips
-from tripmart.schemas import BYTES, DELIVERY, FACT, FACT_DEFAULTS, INT, LONG, MEASURES, RAW, STAGING, columns
+from tripmart.schemas import (
+    BYTES,
+    DELIVERY,
+    FACT,
+    FACT_DEFAULTS,
+    INT,
+    LONG,
+    MEASURES,
+    RAW,
+    SOURCE_VALUES,
+    STAGING,
+    columns,
+)
 from tripmart.scratch import materialize
 from tripmart.session import run_together
 from tripmart.sources.journal import Journal
@@ -27,9 +39,14 @@ class RawIngest(StreamJob):
 
     The file sink logs which files belong to the table, so those of a failed batch are never read. Every
     column of the stream is stored. One that a restart adds is null in the rows before it.
+
+    The sink sorts the rows of each task by month. They are rebalanced first, so that a task sorts a part of
+    Spark's advisory size and not a whole landed file.
     """
 
     _PARTITIONS = ("source_year", "source_month")
+    # Spark cannot split what one task sends to one partition, so each month is sent in shares.
+    _SHARES_PER_MONTH = 16
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -41,7 +58,9 @@ class RawIngest(StreamJob):
         self._add_columns(further)
         utc_now = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(current_timestamp())")
         rows = deliveries.withColumn("ingested_at", utc_now).select(*RAW.names, *further.names)
-        return rows.writeStream.format("parquet").partitionBy(*self._PARTITIONS).option("path", self._path)
+        share = F.pmod(F.hash(*SOURCE_VALUES), F.lit(self._SHARES_PER_MONTH))
+        parts = rows.withColumn("_share", share).hint("rebalance", *self._PARTITIONS, "_share").drop("_share")
+        return parts.writeStream.format("parquet").partitionBy(*self._PARTITIONS).option("path", self._path)
 
     def read(self) -> DataFrame:
         return Table(self.spark, self._path, columns(RAW, self._further_columns())).read()
