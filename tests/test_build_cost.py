@@ -71,3 +71,12 @@ def test_a_refresh_numbers_the_facts_without_sorting_them_again(warehouse, load,
     clean = warehouse.refresh_clean("yellow", 2025)
     assert (clean.read_facts().count(), sorted_copies()) == (14, 0)
     assert_keys_of_a_full_sort(clean)
+
+
+def test_neither_attempt_of_a_restarted_build_sorts_the_facts(warehouse, load, sorted_copies):
+    raw, first = load(around_new_year()), warehouse.builds("yellow", 2025).begin()
+    with patch.object(first.fact, "replace", side_effect=OSError("stopped on purpose")), pytest.raises(OSError):
+        first.rebuild(raw)
+    clean = warehouse.refresh_clean("yellow", 2025)
+    assert (clean.namespace, clean.read_facts().count(), sorted_copies()) == (first.namespace, 14, 0)
+    assert_keys_of_a_full_sort(clean)
