@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.samples import facts, rows, trip
 from tripmart.analytics import queries as analytics
+from tripmart.analytics import timelines
 from tripmart.operators.constraints import check_unique
 from tripmart.operators.copies import keep_keys
 from tripmart.plans import inputs, star
@@ -126,3 +128,10 @@ def test_only_rows_with_a_repeated_key_are_compared_whole(spark, small_data, cap
 @pytest.mark.parametrize("query", [quality.negative_amount_trips, quality.no_passenger_trips])
 def test_the_search_for_low_values_reaches_the_scan(spark, small_data, final_plan, query):
     assert re.search(r"PushedFilters: .*LessThan", final_plan(query(spark, small_data)))
+
+
+def test_slots_are_summarised_from_the_shuffle_that_the_sweep_reads(spark, final_plan):
+    trips = facts(spark, [trip(minutes=10), trip("2025-01-15 10:15", pu_location_id=200, do_location_id=100)])
+    waits = timelines.next_pickup_wait(trips)
+    assert re.search(r"ReusedExchange .*Exchange hashpartitioning\(hash#\w+, slot#", final_plan(waits))
+    assert rows(waits) == [(100, 1, 0, None), (200, 1, 1, 300.0)]

@@ -103,6 +103,7 @@ def next_pickup_wait(trips: DataFrame, max_minutes: int = 60, slot_seconds: int
 
     This is a forward as-of join done as a sweep within slots, whose length does not change the result.
     A dropoff after its slot's last pickup takes the first pickup of a later slot, one summary per slot.
+    The summaries and the sweep read the same shuffle, so no task holds its instants and their slots at once.
     """
     events = "stack(2, dropoff_location_id, dropoff, 1, pickup_location_id, pickup, 0) AS (location_id, time, dropoffs)"
     # As a struct, a slot equals itself even where an id is null. Its hash leads, to make sorting cheap.
@@ -111,15 +112,17 @@ def next_pickup_wait(trips: DataFrame, max_minutes: int = 60, slot_seconds: int
         _in_micros(trips)
         .selectExpr("vendor_id", events)
         .groupBy("vendor_id", "location_id", "time")
-        .agg(F.sum("dropoffs").alias("dropoffs"), F.expr("if(min(dropoffs) = 0, time, NULL) AS pickup"))
-        .select(slot.alias("slot"), "time", "dropoffs", "pickup")
+        .agg(F.sum("dropoffs").alias("dropoffs"), F.expr("min(dropoffs) = 0 AS has_pickup"))
+        .select(slot.alias("slot"), "time", "dropoffs", "has_pickup")
         .withColumn("hash", F.xxhash64("slot"))
+        .repartition("hash", "slot")
     )
+    first_pickup = "min(if(has_pickup, time, NULL))"
     backwards = "PARTITION BY slot.location_id, slot.vendor_id ORDER BY slot.start DESC"
     later_pickup = f"min(first) OVER ({backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carried = (
         instants.groupBy("hash", "slot")
-        .agg(F.min("pickup").alias("first"), F.sum("dropoffs").alias("dropoffs"))
+        .agg(F.expr(first_pickup).alias("first"), F.sum("dropoffs").alias("dropoffs"))
         .withColumn("later_pickup", F.expr(later_pickup))
         .where("dropoffs > 0")
         .drop("first", "dropoffs")
@@ -128,7 +131,7 @@ def next_pickup_wait(trips: DataFrame, max_minutes: int = 60, slot_seconds: int
     matched = f"FILTER (WHERE wait <= {max_minutes * MINUTE})"
     return (
         instants.join(carried.hint("merge"), ["hash", "slot"])
-        .withColumn("wait", F.expr(f"coalesce(min(pickup) OVER ({from_here_on}), later_pickup) - time"))
+        .withColumn("wait", F.expr(f"coalesce({first_pickup} OVER ({from_here_on}), later_pickup) - time"))
         .where("dropoffs > 0")
         .groupBy(F.col("slot.location_id").alias("location_id"))
         .agg(
