@@ -1,14 +1,16 @@
 """The shapes of query plans that decide whether they scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.samples import facts, rows, trip
 from tripmart.analytics import queries as analytics
 from tripmart.analytics import timelines
+from tripmart.operators import crowding
 from tripmart.operators.constraints import check_unique
-from tripmart.operators.copies import keep_keys
+from tripmart.operators.copies import dedup_by_key, keep_keys
 from tripmart.plans import inputs, star
 from tripmart.plans import queries as plans
 from tripmart.plans.trips import distinct_trips, hash_and_clean
@@ -135,3 +137,13 @@ def test_slots_are_summarised_from_the_shuffle_that_the_sweep_reads(spark, final
     waits = timelines.next_pickup_wait(trips)
     assert re.search(r"ReusedExchange .*Exchange hashpartitioning\(hash#\w+, slot#", final_plan(waits))
     assert rows(waits) == [(100, 1, 0, None), (200, 1, 1, 300.0)]
+
+
+def test_only_crowded_keys_are_sorted_in_the_tasks_that_scan(spark, final_plan):
+    versions = spark.range(60).selectExpr("if(id < 30, id div 2, NULL) AS key", "id AS version")
+    with patch.object(crowding, "ROWS_PER_TASK", 10):
+        rare, both = (dedup_by_key(df, ["key"], ["version"]) for df in (versions.where("version < 30"), versions))
+    plan = final_plan(rare)
+    assert re.findall("Sort|Exchange", plan)[-1] == "Exchange" and re.search(r"hashpartitioning\(\S+, 3\)", plan)
+    assert re.findall("Sort|Exchange", final_plan(both))[-1] == "Sort"
+    assert rows(both) == [*((key, 2 * key + 1) for key in range(15)), (None, 59)]

@@ -1,18 +1,31 @@
 """Repeated rows and repeated keys.
 
-Copies are always counted by aggregation, never numbered in a window: each task collapses its own
-copies before the shuffle, so a row that repeats a billion times costs no more than any other.
+Copies are always counted by aggregation, never numbered in a window: each task collapses its own copies
+of a frequent row before the shuffle, so a row that repeats a billion times costs no more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
+from tripmart.operators.conform import union_all
+from tripmart.operators.crowding import key_load
 from tripmart.scratch import materialize
 
 
+def aggregate_by_key(df: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
+    """One row per key with the aggregate ``value``, in tasks of bounded size, for keys that seldom repeat.
+
+    The keys are counted first, right away. Only crowded ones are aggregated before the shuffle.
+    """
+    load = key_load(df, key)
+    rare = df.where(~load.crowded).withColumn("_bucket", load.bucket).repartition(load.tasks, "_bucket")
+    crowded = df.where(load.crowded).withColumn("_bucket", load.bucket)
+    return union_all(rows.groupBy("_bucket", *key).agg(value).drop("_bucket") for rows in (rare, crowded))
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """Each distinct row with its number of ``copies``. Null equals null."""
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
@@ -53,7 +66,7 @@ def dedup_by_key(df: DataFrame, key: Sequence[str], prefer: Sequence[str] = ())
     others = [name for name in df.columns if name not in (*key, *prefer)]
     if not prefer and not others:
         return df.distinct()
-    best = df.groupBy(*key).agg(F.max(F.struct(*prefer, *others)).alias("_best"))
+    best = aggregate_by_key(df, key, F.max(F.struct(*prefer, *others)).alias("_best"))
     return best.select(*key, "_best.*").select(*df.columns)
 
 
