@@ -13,7 +13,7 @@ from tripmart.plans import star
 from tripmart.plans.warehouse import Warehouse
 from tripmart.scratch import materialize
 from tripmart.session import temporary_settings
-from tripmart.sources.monthly import ALL_MONTHS, MonthlyFolder
+from tripmart.sources.monthly import ALL_MONTHS, MonthlyFolder, file_name
 
 
 @pytest.fixture
@@ -80,3 +80,10 @@ def test_neither_attempt_of_a_restarted_build_sorts_the_facts(warehouse, load, s
     clean = warehouse.refresh_clean("yellow", 2025)
     assert (clean.namespace, clean.read_facts().count(), sorted_copies()) == (first.namespace, 14, 0)
     assert_keys_of_a_full_sort(clean)
+
+
+def test_a_backfilled_year_is_numbered_without_sorting_it_again(spark, tmp_path, warehouse, sorted_copies):
+    trips = [row | {"file_name": file_name("yellow", 2024, n % 12 + 1)} for n, row in enumerate(around_new_year(2024))]
+    reports = warehouse.backfill(MonthlyFolder(spark, publish(tmp_path / "published", trips)), "yellow", [2024])
+    assert (reports[2024].fact_rows, sorted_copies()) == (14, 0)
+    assert_keys_of_a_full_sort(warehouse.clean("yellow", 2024))
