@@ -5,12 +5,12 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.samples import facts, rows, trip
+from tests.samples import facts, frame, rows, trip
 from tripmart.analytics import queries as analytics
 from tripmart.analytics import timelines
 from tripmart.operators import crowding
 from tripmart.operators.constraints import check_unique
-from tripmart.operators.copies import dedup_by_key, keep_keys
+from tripmart.operators.copies import dedup_by_key, duplicate_rows, keep_keys
 from tripmart.plans import inputs, star
 from tripmart.plans import queries as plans
 from tripmart.plans.trips import distinct_trips, hash_and_clean
@@ -147,3 +147,12 @@ def test_only_crowded_keys_are_sorted_in_the_tasks_that_scan(spark, final_plan):
     assert re.findall("Sort|Exchange", plan)[-1] == "Exchange" and re.search(r"hashpartitioning\(\S+, 3\)", plan)
     assert re.findall("Sort|Exchange", final_plan(both))[-1] == "Sort"
     assert rows(both) == [*((key, 2 * key + 1) for key in range(15)), (None, 59)]
+
+
+def test_only_crowded_rows_are_counted_in_the_tasks_that_scan(spark, final_plan):
+    values = frame(spark, "value double", [(0.0,), (-0.0,), (1.0,), *[(None,)] * 30])
+    with patch.object(crowding, "ROWS_PER_TASK", 10):
+        rare, both = duplicate_rows(values.dropna()), duplicate_rows(values)
+    assert re.findall("Aggregate|Exchange", final_plan(rare))[-1] == "Exchange"
+    assert re.findall("Aggregate|Exchange", final_plan(both))[-1] == "Aggregate"
+    assert rows(both) == [(0.0,), *[(None,)] * 29]

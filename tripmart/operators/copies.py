@@ -40,7 +40,7 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """The surplus copies: a row that occurs n times is returned n - 1 times."""
-    surplus = count_copies(df).withColumn("copies", F.expr("copies - 1"))
+    surplus = aggregate_by_key(df, df.columns, F.expr("count(*) - 1 AS copies"))
     return repeat_rows(surplus, "copies")
 
 
