@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.constraints import ConstraintViolation, require_fit, require_not_null, require_unique
 from tripmart.operators.crowding import key_load
+from tripmart.operators.narrowing import repartition_in_cents
 from tripmart.plans import star
 from tripmart.plans.raw_layer import RawLayer
 from tripmart.plans.star import DIMENSIONS, DimensionTables
 from tripmart.plans.trips import VALIDITY_INPUTS, distinct_trips, hash_and_clean, is_fact, large_facts, valid_trips
-from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_MEASURE, FACT_REQUIRED, MEASURES, STAGING
+from tripmart.schemas import FACT, FACT_DEFAULTS, FACT_MEASURE, FACT_REQUIRED, MEASURES, SOURCE_VALUES, STAGING
 from tripmart.scratch import materialize, scratch_scope
 from tripmart.session import run_together
 from tripmart.sources import catalog
@@ -29,6 +30,10 @@ _PLANNING_COLUMNS = ("trip_date", *(dimension.key for dimension in DIMENSIONS))
 # Copies agree in these source values, and facts are numbered by them first.
 _TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
+# These differ from trip to trip. Shuffled side by side, they leave the other values as one run that compresses well.
+_VARIED_AMOUNTS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+_SHUFFLE_ORDER = tuple(dict.fromkeys((*_TIMES, "pu_location_id", "do_location_id", *SOURCE_VALUES)))
+
 
 class _Step(IntEnum):
     STAGING = 1
@@ -60,7 +65,7 @@ class CleanLayer:
             **placed(f"stg_trip_{year}"), schema=STAGING, order=star.STAGING_ORDER, compression="zstd"
         )
         self.dimensions = {d: Table(**placed(d.table), schema=d.schema()) for d in DIMENSIONS}
-        self.fact = DateClusteredTable(**placed("fact_trip"), schema=FACT, defaults=FACT_DEFAULTS)
+        self.fact = DateClusteredTable(**placed("fact_trip"), schema=FACT, defaults=FACT_DEFAULTS, compression="zstd")
         self._journal = Journal(spark, f"{folder}/_journal")
 
     @property
@@ -115,7 +120,8 @@ class CleanLayer:
         with self._step(_Step.STAGING):
             valid = valid_trips(raw_rows)
             load = key_load(valid, _TIMES)
-            ranged = distinct_trips(valid.where(~load.crowded).repartitionByRange(load.tasks, *_TIMES))
+            rare = valid.where(~load.crowded).select(*_SHUFFLE_ORDER)
+            ranged = distinct_trips(repartition_in_cents(rare, load.tasks, _TIMES, _VARIED_AMOUNTS))
             spread = cluster_by_day(distinct_trips(valid.where(load.crowded)), "tpep_pickup_datetime")
             self.staging.replace(hash_and_clean(ranged.unionByName(spread)))
             require_unique(self.staging.read(), ["trip_hash"], self.staging.name)
