@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import DecimalType, IntegralType, StringType
 
+from tripmart.functions.bitsets import distinct_in_block, key_block
 from tripmart.functions.names import quoted
 from tripmart.operators.conform import union_all
 from tripmart.operators.copies import count_copies, keep_keys, repeated_keys
@@ -69,10 +70,8 @@ def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
 
 
 def require_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
-    """Raise ``ConstraintViolation`` if two rows share the key. Texts are shuffled only if their hashes repeat."""
-    keys = df.select(*key)
-    hashes = {field.name: F.xxhash64(quoted(field.name)) for field in keys.schema if field.dataType == StringType()}
-    if not repeated_keys(keys.withColumns(hashes), key).isEmpty():
+    """Raise ``ConstraintViolation`` if two rows share the key."""
+    if _may_repeat(df.select(*key)):
         _require_none(repeated_keys(df, key), f"{table} repeats a value of {', '.join(key)}")
 
 
@@ -95,6 +94,16 @@ def require_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame], t
     _require_none(broken, f"{table} has keys without a member")
 
 
+def _may_repeat(keys: DataFrame) -> bool:
+    """A test that misses no repeat, but shuffles a lone integer as one bit and a text as its hash."""
+    if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+        (name,) = keys.columns
+        repeats = F.count(quoted(name)) > distinct_in_block(name)
+        return not keys.groupBy(key_block(name)).agg(repeats.alias("repeats")).where("repeats").isEmpty()
+    hashes = {field.name: F.xxhash64(quoted(field.name)) for field in keys.schema if field.dataType == StringType()}
+    return not repeated_keys(keys.withColumns(hashes), keys.columns).isEmpty()
+
+
 def _require_none(violations: DataFrame, problem: str) -> None:
     count, example = violations.selectExpr("count(*)", "min(to_json(struct(*)))").first()
     if count:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.bitsets import distinct_in_block, key_block
 from tripmart.functions.cleaning import clean_money
 from tripmart.functions.exact import exact_sum
 from tripmart.operators.conform import union_all
@@ -35,12 +36,19 @@ def clean_tables(clean: CleanLayer) -> DataFrame:
 
 def fact_months(facts: DataFrame) -> DataFrame:
     """Per ``trip_month``: the facts, their total, and the range and number of their keys."""
-    return facts.groupBy(F.month("trip_date").alias("trip_month")).agg(
+    blocks = facts.groupBy(F.month("trip_date").alias("trip_month"), key_block("trip_key")).agg(
         F.count("*").alias("trips"),
-        exact_sum("total_amount").alias("total_amount"),
-        F.min("trip_key").alias("first_trip_key"),
-        F.max("trip_key").alias("last_trip_key"),
-        F.count_distinct("trip_key").alias("distinct_keys"),
+        F.sum("total_amount").alias("total"),
+        F.min("trip_key").alias("first_key"),
+        F.max("trip_key").alias("last_key"),
+        distinct_in_block("trip_key").alias("keys"),
+    )
+    return blocks.groupBy("trip_month").agg(
+        F.sum("trips").alias("trips"),
+        exact_sum("total").alias("total_amount"),
+        F.min("first_key").alias("first_trip_key"),
+        F.max("last_key").alias("last_trip_key"),
+        F.sum("keys").alias("distinct_keys"),
     )
 
 
