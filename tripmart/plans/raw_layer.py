@@ -25,7 +25,7 @@ from tripmart.sources.monthly import (
     file_name,
     undeclared,
 )
-from tripmart.sources.tables import Table, swap_partitions
+from tripmart.sources.tables import Table, swap_partition
 
 log = logging.getLogger(__name__)
 
@@ -131,16 +131,16 @@ class RawLayer:
         drifting = {field.name for schema in schemas for field in schema if field != merged[field.name]}
         self._table(StructType([field for field in merged if field.name not in drifting])).publish()
 
-    def write_month(self, rows: DataFrame, month: int) -> int:
+    def write_month(self, rows: DataFrame, year: int, month: int) -> int:
         """Swap in one month's rows, and return their number."""
         log.debug("writing month %d of %s", month, self.name)
-        return swap_partitions(rows, self.path, _PARTITIONS)
+        return swap_partition(rows, self.path, source_year=year, source_month=month)
 
     def _load_month(self, source: MonthlySource, year: int, month: int, force: bool, now: str) -> int:
         file = fetch_file(source, file_name(self.dataset, year, month), force)
         if file is None:
             return 0
-        rows = self.write_month(add_lineage(file, F.lit(now).cast("timestamp_ntz")), month)
+        rows = self.write_month(add_lineage(file, F.lit(now).cast("timestamp_ntz")), year, month)
         if rows:
             layout = normalize_columns(file).schema.jsonValue()
             self._journal(year, month).write({"time": now, "layout": layout, "files": self._files(year, month)})

@@ -91,14 +91,16 @@ class Table:
         self.publish()
 
 
-def swap_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
-    """Replace the partitions for which ``df`` has rows once all are written, and return the number of rows.
+def swap_partition(df: DataFrame, path: str, **partition: object) -> int:
+    """Replace one partition by the rows of ``df``, if it has any, once all are written. Return their number.
 
     Several such writes to different partitions of one folder may run at the same time.
     """
     written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    counted = df.observe(written, F.count("*").alias("rows"))
+    # Unless the partition columns are constants, each task sorts all that it scans by them, and may spill it.
+    writer = counted.withColumns({name: F.lit(value) for name, value in partition.items()}).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path, compression="zstd")
     return written.get.get("rows", 0)
 
 
